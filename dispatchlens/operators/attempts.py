@@ -81,7 +81,7 @@ CAMPAIGN_DAILY_OUTCOMES_SQL = """
 SELECT campaign_id, CAST(timezone('UTC', sent_date) AS DATE) AS date, CAST(count(*) AS BIGINT) AS total_sent,
        CAST(count_if(status = 'sent') AS BIGINT) AS successful, CAST(count_if(status = 'failed') AS BIGINT) AS failed,
        CAST(count_if(status IS NULL OR status NOT IN ('sent', 'failed')) AS BIGINT) AS other_status,
-       CAST(count_if(is_followup) AS BIGINT) AS followups,
+       CAST(count_if(coalesce(is_followup, false)) AS BIGINT) AS followups,
        CAST(count(DISTINCT company_id) AS BIGINT) AS distinct_contacts,
        count_if(status = 'sent')::DOUBLE / count(*) * 100 AS success_rate
 FROM sent_emails GROUP BY 1, 2

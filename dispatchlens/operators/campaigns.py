@@ -62,7 +62,7 @@ CAMPAIGN_STATS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_sent,
        CAST(count_if(status = 'sent') AS BIGINT) AS total_successful,
        CAST(count_if(status = 'failed') AS BIGINT) AS total_failed,
-       CAST(count_if(is_followup) AS BIGINT) AS total_followups,
+       CAST(count_if(coalesce(is_followup, false)) AS BIGINT) AS total_followups,
        CASE WHEN count(*) > 0 THEN count_if(status = 'sent')::DOUBLE / count(*) * 100 ELSE 0.0 END AS success_rate,
        (SELECT CAST(count(DISTINCT name) AS BIGINT) FROM campaigns) AS total_campaigns
 FROM sent_emails
@@ -94,7 +94,7 @@ def campaign_stats_by_campaign(emails: DataFrame, campaigns: DataFrame) -> DataF
 CAMPAIGN_STATS_BY_CAMPAIGN_SQL = """
 WITH per_id AS (
   SELECT campaign_id, count(*) AS t, count_if(status = 'sent') AS s, count_if(status = 'failed') AS f,
-         count_if(is_followup) AS fu
+         count_if(coalesce(is_followup, false)) AS fu
   FROM sent_emails WHERE campaign_id IS NOT NULL GROUP BY campaign_id)
 SELECT c.name AS campaign_name,
        CAST(coalesce(t, 0) AS BIGINT) AS total_sent, CAST(coalesce(s, 0) AS BIGINT) AS total_successful,
