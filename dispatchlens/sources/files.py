@@ -24,6 +24,12 @@ CSV_OPTIONS = {
 }
 
 
+# NULL is written as an unquoted empty field and '' as a quoted one (""). On reading,
+# only the unquoted empty field may become NULL, so the NULL marker is a character
+# that never occurs in text.
+READ_NULL_MARKER = "\u0000"
+
+
 def write_send_log_csv(lines: DataFrame, path: str, mode: str = "append") -> None:
     """Write send-log lines as CSV files with the send-log header."""
     lines.select(*SEND_LOG_HEADER).write.mode(mode).options(**CSV_OPTIONS).csv(path)
@@ -31,7 +37,10 @@ def write_send_log_csv(lines: DataFrame, path: str, mode: str = "append") -> Non
 
 def read_send_log_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read send-log CSV files by header with a declared all-text schema."""
-    return spark.read.schema(SEND_LOG_CSV_SCHEMA).options(**CSV_OPTIONS).csv(paths)
+    return (
+        spark.read.schema(SEND_LOG_CSV_SCHEMA).options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER).option("emptyValue", "").csv(paths)
+    )
 
 
 ACCOUNTS_FILE_SCHEMA = (
