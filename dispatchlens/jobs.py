@@ -21,7 +21,7 @@ from dispatchlens.operators import schedules, senders, sendlog
 from dispatchlens.plans import batch
 from dispatchlens.session import fresh_folder
 from dispatchlens.sources.files import write_send_log_csv
-from dispatchlens.sources.tables import Tables
+from dispatchlens.sources.tables import Tables, table_path
 from dispatchlens.store import VersionedStore, commit_tables
 from dispatchlens.streaming import jobs as streams
 
@@ -36,13 +36,12 @@ def _store(spark: SparkSession, purpose: str) -> VersionedStore:
 def track_emails(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append the ledger's rows, as a batch of fresh attempts, to the attempt log."""
     t = Tables(spark, tables_dir)
-    log = t.sent_emails
-    new = campaigns.track_emails(log, t.ledger, as_of)
+    new = campaigns.track_emails(t.sent_emails, t.ledger, as_of)
     store = _store(spark, "attempt_log")
-    commit_tables(store, {"new_attempts": new})
-    added = store.read("new_attempts")
-    commit_tables(store, {"sent_emails": log.unionByName(added)})
-    return added
+    version = store.next_version()
+    store.append("sent_emails", new, version, base=[table_path(tables_dir, "sent_emails")])
+    store.publish(version)
+    return spark.read.parquet(store.version_path("sent_emails", version))
 
 
 def start_campaigns(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -272,7 +271,11 @@ def consistency_check(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 def ingest_send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the send log, partitioned by day; lines with a bad time are quarantined."""
     t = Tables(spark, tables_dir)
-    typed = sendlog.ingest_send_log(t.send_log).withColumn("day", utc_date("date_sent"))
+    # Range-partition on (day, line_no): each task writes a contiguous run of lines, so a
+    # day spans few files and a busy day is still split over several tasks.
+    typed = sendlog.ingest_send_log(t.send_log).withColumn("day", utc_date("date_sent")).repartitionByRange(
+        "day", "line_no"
+    )
     store = _store(spark, "send_log")
     commit_tables(store, {"send_log": typed, "send_log_rejects": sendlog.send_log_rejects(t.send_log)},
                   partition_by={"send_log": ["day"]})
@@ -439,12 +442,12 @@ def sync_missing_ledger(spark: SparkSession, tables_dir: str, min_id: int = 0) -
     t = Tables(spark, tables_dir)
     store = _store(spark, "ledger")
     version = store.next_version()
-    added_path = store.write("added", ledger.sync_missing_ledger(t.companies, t.ledger, min_id), version)
-    added = spark.read.parquet(added_path)
-    store.write("ledger", t.ledger.unionByName(added), version)
-    store.write("sync_summary", ledger.sync_summary(t.companies, t.ledger, min_id), version)
+    added = ledger.sync_missing_ledger(t.companies, t.ledger, min_id)
+    added_path = store.append("ledger", added, version, base=[table_path(tables_dir, "ledger")])
+    summary = ledger.sync_summary(t.companies, t.ledger, min_id)
+    store.write("sync_summary", summary, version)
     store.publish(version)
-    return store.read("added")
+    return spark.read.parquet(added_path)
 
 
 def sync_summary(spark: SparkSession, tables_dir: str, min_id: int = 0) -> DataFrame:
@@ -459,10 +462,9 @@ def mark_sent_by_name(spark: SparkSession, tables_dir: str, names: list[str] | D
     rows = ledger.mark_sent_by_name(t.companies, t.ledger, names, as_of)
     store = _store(spark, "ledger")
     version = store.next_version()
-    path = store.write("added", rows, version)
-    store.write("ledger", t.ledger.unionByName(spark.read.parquet(path)), version)
+    path = store.append("ledger", rows, version, base=[table_path(tables_dir, "ledger")])
     store.publish(version)
-    return store.read("added")
+    return spark.read.parquet(path)
 
 
 # --- planning ---------------------------------------------------------------

@@ -6,21 +6,20 @@ last, publishes it. Readers only ever see published versions, so a job that fail
 half way leaves the previous version in force, and a replayed job that writes the
 same version again is harmless.
 
+Appends do not copy what is already there: an appended version holds only the new
+rows, plus a manifest naming the folders the whole version is made of.
+
 Layout under ``root``::
 
-    <root>/<table>/v=<n>/...           one folder per version
+    <root>/<table>/v=<n>/...           one folder per version (all rows, or new rows)
+    <root>/<table>/_manifest/<n>       for an appended version: one folder per line
     <root>/_published/<n>              marker: every table of version n is complete
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
 class VersionedStore:
     """Write table versions and publish them together."""
 
@@ -52,6 +51,37 @@ class VersionedStore:
         writer.save(path)
         return path
 
+    def append(self, table: str, new_rows: DataFrame, version: int, base: list[str]) -> str:
+        """Write ``new_rows`` as ``version`` of ``table``, on top of the folders in ``base``.
+
+        ``base`` lists the folders of the previous version (see ``paths``); they are
+        referenced, not copied.
+        """
+        path = self.write(table, new_rows, version)
+        manifest = self._Path(f"{self.root}/{table}/_manifest/{version}")
+        out = self._fs.create(manifest, True)
+        out.write(bytearray("\n".join([*base, path]) + "\n", "utf-8"))
+        out.close()
+        return path
+
+    def paths(self, table: str, version: int) -> list[str]:
+        """Folders that make up ``version`` of ``table``."""
+        manifest = self._Path(f"{self.root}/{table}/_manifest/{version}")
+        if not self._fs.exists(manifest):
+            return [self.version_path(table, version)]
+        stream = self._fs.open(manifest)
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            if line:
+                lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return lines
+
     def publish(self, version: int) -> None:
         """Make every table written for ``version`` visible at once."""
         out = self._fs.create(self._Path(self._marker(version)), True)
@@ -88,7 +118,7 @@ class VersionedStore:
                 reader = self.spark.read.format(fmt).options(**options)
                 if schema:
                     reader = reader.schema(schema)
-                return reader.load(self.version_path(table, v))
+                return reader.load(self.paths(table, v))
         raise FileNotFoundError(f"no published version of {table} under {self.root}")
 
 

@@ -329,3 +329,26 @@ def test_cooldowns_exactly_24_hours_apart_stay_in_one_interval(spark):
     got = sorted((r.start_ts, r.end_ts, r.events) for r in outcomes.sender_cooldowns(outs, AS_OF).collect())
     assert got == [(dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), 2),
                    (dt.datetime(2024, 1, 3, 0, 0, 1), dt.datetime(2024, 1, 4, 0, 0, 1), 1)]
+
+
+def test_iso_times_and_request_rejections(spark):
+    reqs = spark.createDataFrame([
+        (1, ts(2024, 1, 1), '{"name": "a", "scheduled_time": "2024-01-03T09:03:39"}'),
+        (2, ts(2024, 1, 1), '{"name": "b", "scheduled_time": "2024-01-03 09:03:39.5+05:30"}'),
+        (3, ts(2024, 1, 1), '{"name": "c", "scheduled_time": "2024-01-03"}'),
+        (4, ts(2024, 1, 1), '{"name": "d", "scheduled_time": "2024-02-30T00:00:00"}'),
+        (5, ts(2024, 1, 1), '{"name": 5, "scheduled_time": "2024-01-03T09:03:39"}'),
+        (6, ts(2024, 1, 1), '{"name": "f", "scheduled_time": '),
+        (7, ts(2024, 1, 1), '["a"]'),
+        (8, ts(2024, 1, 1), '{"name": "a", "template": "t2", "scheduled_time": "2024-01-04T00:00:00Z"}'),
+    ], schemas.SCHEDULE_REQUESTS)
+    parsed = {r.request_id: r for r in schedules.parse_requests(reqs).collect()}
+    assert parsed[1].scheduled_time == dt.datetime(2024, 1, 3, 9, 3, 39)
+    assert parsed[2].scheduled_time == dt.datetime(2024, 1, 3, 3, 33, 39, 500000)
+    assert parsed[3].scheduled_time == dt.datetime(2024, 1, 3)
+    assert parsed[4].reject_reason == "scheduled_time is not an ISO date-time"
+    assert parsed[5].reject_reason == "missing name"
+    assert parsed[6].reject_reason == "not valid JSON"
+    assert parsed[7].reject_reason == "not a JSON object"
+    kept = {r.name: (r.id, r.template_used) for r in schedules.register_schedules(reqs).collect()}
+    assert kept == {"a": (1, "default"), "b": (2, "default"), "c": (3, "default")}
