@@ -43,6 +43,15 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 
+# All-time form (days NULL): every row counts and NULL dates form their own row.
+DAILY_TRENDS_ALL_SQL = """
+SELECT CAST(timezone('UTC', sent_date) AS DATE) AS date, CAST(count(*) AS BIGINT) AS total_sent,
+       CAST(count_if(status = 'sent') AS BIGINT) AS successful, CAST(count_if(status = 'failed') AS BIGINT) AS failed,
+       count_if(status = 'sent')::DOUBLE / count(*) * 100 AS success_rate
+FROM sent_emails GROUP BY 1
+"""
+
+
 def template_performance(emails: DataFrame) -> DataFrame:
     """Outcome counts and success rate per non-NULL template, busiest first."""
     agg = emails.where(F.col("template_used").isNotNull()).groupBy(F.col("template_used").alias("template")).agg(

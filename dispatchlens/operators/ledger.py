@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.outcomes import attempt_error, attempt_status
+from dispatchlens.functions.outcomes import attempt_error, attempt_status, is_exhausted
 from dispatchlens.functions.text import normalize_key
 from dispatchlens.functions.time import as_utc, utc_text
 from dispatchlens.operators.ordering import assign_dense_ids
@@ -155,7 +155,7 @@ FROM o JOIN companies c ON c.id = o.company_id
 
 def verify_batch(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each processed contact: its status and time, its ledger rows, and whether they agree."""
-    ids = processed_outcomes(outcomes).select(F.col("company_id").alias("id")).distinct()
+    ids = outcomes.where(~is_exhausted()).select(F.col("company_id").alias("id")).distinct()
     processed = contacts.join(ids, "id", "left_semi").select(
         F.col("id").alias("company_id"), F.col("status").alias("contact_status"),
         F.col("sent_timestamp").alias("contact_ts"),

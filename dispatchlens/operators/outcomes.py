@@ -46,15 +46,23 @@ FROM outcomes
 
 
 def processed_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Distinct outcomes that were not quota exhaustion: the ones that touch contacts."""
-    return distinct_outcomes(outcomes).where(~is_exhausted())
+    """Distinct outcomes that were not quota exhaustion: the ones that touch contacts.
+
+    The filter runs before de-duplication (copies are identical), so only the kept
+    rows are shuffled.
+    """
+    return distinct_outcomes(outcomes.where(~is_exhausted()))
 
 
 def resume_checkpoint(outcomes: DataFrame) -> DataFrame:
-    """Contact id of the last recorded (non-exhausted) outcome by seq, or 0, and how many."""
-    return processed_outcomes(outcomes).agg(
+    """Contact id of the last recorded (non-exhausted) outcome by seq, or 0, and how many.
+
+    Replays are identical copies, so ``max_by`` needs no de-duplication; only the
+    count of distinct seqs does.
+    """
+    return outcomes.where(~is_exhausted()).agg(
         F.coalesce(F.max_by("company_id", "seq"), F.lit(0).cast("long")).alias("last_processed_id"),
-        F.count(F.lit(1)).alias("processed"),
+        F.count_distinct("seq").alias("processed"),
     )
 
 
@@ -75,11 +83,10 @@ def sender_cooldowns(outcomes: DataFrame, as_of: dt.datetime | None = None, hold
     """
     as_of = as_utc(as_of)
     hold_us = int(hold.total_seconds()) * MICROS_PER_SECOND
-    ex = distinct_outcomes(outcomes).where(is_exhausted()).select(
-        "sender_email", "seq", F.unix_micros("ts").alias("_us")
-    )
+    # A seq falls in exactly one bucket, so distinct counts per bucket add up per interval.
+    ex = outcomes.where(is_exhausted()).select("sender_email", "seq", F.unix_micros("ts").alias("_us"))
     buckets = ex.groupBy("sender_email", F.floor(F.col("_us") / F.lit(float(hold_us))).alias("_b")).agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n")
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count_distinct("seq").alias("_n")
     )
     w = Window.partitionBy("sender_email").orderBy("_b")
     chained = buckets.withColumn(
@@ -241,9 +248,10 @@ def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per contact, the non-exhausted outcome with the greatest seq (delivery order).
 
     ``max_by`` is partial-aggregated, so a contact with many outcomes is reduced
-    map-side. Columns: company_id, seq, ts, success.
+    map-side; replayed copies are identical, so they need no de-duplication first.
+    Columns: company_id, seq, ts, success.
     """
-    return processed_outcomes(outcomes).groupBy("company_id").agg(
+    return outcomes.where(~is_exhausted()).groupBy("company_id").agg(
         F.max_by(F.struct("seq", "ts", "success"), "seq").alias("_d")
     ).select("company_id", "_d.seq", "_d.ts", "_d.success")
 

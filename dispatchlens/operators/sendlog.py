@@ -77,6 +77,22 @@ def sender_status(accounts: DataFrame, send_log: DataFrame, outcomes: DataFrame,
     )
 
 
+def _sender_status_sql() -> str:
+    from dispatchlens.operators.outcomes import SENDER_COOLDOWNS_SQL
+
+    return f"""
+WITH cd AS (SELECT * FROM ({SENDER_COOLDOWNS_SQL})),
+op AS (SELECT DISTINCT sender_email FROM cd WHERE open_at_as_of),
+n AS (SELECT sender_email, count(*) AS n FROM send_log WHERE starts_with(date_sent, '2024-03-31') GROUP BY 1)
+SELECT a.pos, a.sender_email, CASE WHEN op.sender_email IS NOT NULL THEN 'Yes' ELSE 'No' END AS exhausted,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS sent_today
+FROM sender_accounts a LEFT JOIN op ON op.sender_email = a.sender_email LEFT JOIN n ON n.sender_email = a.sender_email
+"""
+
+
+SENDER_STATUS_SQL = _sender_status_sql()
+
+
 def sender_daily_mix(send_log: DataFrame) -> DataFrame:
     """Each sender's share of a day's valid send-log lines, with successes and failures."""
     valid = ingest_send_log(send_log)

@@ -130,3 +130,30 @@ def personalize(batch: DataFrame, template_body: DataFrame, sender_profile: dict
     return batch.crossJoin(F.broadcast(template_body.select("body"))).withColumn(
         "content", render(F.col("body"), values)
     ).drop("body")
+
+
+def _plan_sql() -> str:
+    from dispatchlens.operators.outcomes import SENDER_COOLDOWNS_SQL
+
+    return f"""
+WITH t AS (SELECT count_if(CAST(timezone('UTC', sent_timestamp) AS DATE) = DATE '2024-03-31') AS st FROM companies),
+p AS (SELECT id, company_name, hr_email, row_number() OVER (ORDER BY id) AS rk FROM companies WHERE sent_timestamp IS NULL),
+q AS (SELECT p.* FROM p, t WHERE p.rk <= greatest(500 - t.st, 0) AND (t.st = 0 OR p.id > 0)),
+b AS (SELECT *, row_number() OVER (ORDER BY id) - 1 AS k FROM q),
+cd AS (SELECT * FROM ({SENDER_COOLDOWNS_SQL})),
+ex AS (SELECT DISTINCT sender_email FROM cd WHERE open_at_as_of),
+s AS (SELECT sender_email, row_number() OVER (ORDER BY pos) - 1 AS slot FROM sender_accounts
+      WHERE coalesce(enabled, true) AND sender_email NOT IN (SELECT sender_email FROM ex)),
+n AS (SELECT count(*) AS n FROM s),
+tpl AS (SELECT subject, body FROM templates WHERE name = 'default')
+SELECT b.id AS company_id, CAST(b.k AS BIGINT) AS seq_in_batch, b.hr_email AS to_email, b.company_name, s.sender_email,
+       replace(replace(coalesce(tpl.subject, ''), '{{company_name}}', coalesce(b.company_name, '')),
+               '{{position}}', 'Software Engineer') AS subject,
+       replace(replace(replace(replace(coalesce(tpl.body, ''), '{{company_name}}', coalesce(b.company_name, '')),
+               '{{hr_email}}', coalesce(b.hr_email, '')), '{{hr_name}}', 'HR Manager'),
+               '{{position}}', 'Software Engineer') AS content
+FROM b CROSS JOIN n CROSS JOIN tpl LEFT JOIN s ON n.n > 0 AND s.slot = b.k % n.n
+"""
+
+
+PLAN_DAILY_BATCH_SQL = _plan_sql()

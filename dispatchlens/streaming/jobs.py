@@ -35,17 +35,30 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
                  pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``folder`` as they arrive.
 
-    ``pattern`` selects files inside the folder (default: every file); a folder of
-    ``<name>.parquet`` files can be streamed with ``pattern=f"{name}.parquet"``.
+    ``pattern`` selects files inside the folder (default: every file). When
+    ``<folder>/<pattern>`` is itself a folder (a dataset written by Spark), that
+    folder is streamed instead.
     """
     reader = spark.readStream.schema(schemas.struct(schemas.TABLES[name]))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if pattern:
+        jvm = spark.sparkContext._jvm
+        candidate = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+        fs = candidate.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(candidate) and fs.getFileStatus(candidate).isDirectory():
+            return reader.parquet(candidate.toString())
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
+def _latest_or_empty(store: VersionedStore, table: str, schema: str) -> DataFrame:
+    """The latest published ``table``, or an empty result when no input has arrived yet."""
+    if store.latest_version() is None:
+        return store.spark.createDataFrame([], schema)
+    return store.read(table)
+
+
 def _merge_by_key(previous: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``changed`` replace rows of ``previous`` with the same key."""
     if previous is None:
@@ -99,7 +112,7 @@ def stream_sender_counts(outcomes: DataFrame, store: VersionedStore, checkpoint:
         return batch.select("sender_email", utc_date(F.col("window.start")).alias("day"), "attempts")
 
     _run(counted, "update", checkpoint, _keyed_sink(store, "sender_counts", ["sender_email", "day"], finish))
-    return store.read("sender_counts")
+    return _latest_or_empty(store, "sender_counts", "sender_email STRING, day DATE, attempts BIGINT")
 
 
 def stream_daily_trends(emails: DataFrame, store: VersionedStore, checkpoint: str) -> DataFrame:
@@ -110,7 +123,8 @@ def stream_daily_trends(emails: DataFrame, store: VersionedStore, checkpoint: st
         return batch.select("date", "total_sent", "successful", "failed")
 
     _run(counted, "update", checkpoint, _keyed_sink(store, "daily_counts", ["date"], finish))
-    counts = store.read("daily_counts")
+    counts = _latest_or_empty(store, "daily_counts",
+                              "date DATE, total_sent BIGINT, successful BIGINT, failed BIGINT")
     return counts.select(
         "date", "total_sent", "successful", "failed",
         rate(F.col("successful"), F.col("total_sent")).alias("success_rate"),
@@ -151,4 +165,6 @@ def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, s
         store.publish(batch_id)
 
     _run(outcomes, "append", checkpoint, on_batch)
+    if store.latest_version() is None:
+        return ledger
     return store.read("ledger")
