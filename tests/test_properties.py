@@ -112,3 +112,34 @@ def test_load_contacts_is_idempotent_on_its_output_keys(spark, sf0001):
     assert loaded.count() == loaded.select("company_name", "hr_email").distinct().count()
     ids = [r.id for r in loaded.select("id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_start_campaigns_twice_adds_nothing(spark, sf001):
+    from dispatchlens.operators import schedules
+
+    t = Tables(spark, sf001)
+    once = schedules.start_campaigns(t.campaigns, t.schedule_requests)
+    once_rows = norm_rows(once.collect())
+    again = schedules.start_campaigns(spark.createDataFrame(once.collect(), once.schema), t.schedule_requests)
+    assert norm_rows(again.collect()) == once_rows
+    assert len(once_rows) > t.campaigns.count()
+
+
+def test_ledger_sync_leaves_nothing_missing(spark, sf001):
+    from dispatchlens.operators import ledger
+
+    t = Tables(spark, sf001)
+    added = ledger.sync_missing_ledger(t.companies, t.ledger)
+    assert added.count() > 0
+    synced = t.ledger.unionByName(spark.createDataFrame(added.collect(), added.schema))
+    assert ledger.missing_from_ledger(t.companies, synced).count() == 0
+    assert ledger.sync_missing_ledger(t.companies, synced).count() == 0
+
+
+def test_sender_loads_differ_by_at_most_one(spark, sf001):
+    from dispatchlens.plans import batch
+
+    t = Tables(spark, sf001)
+    plan = batch.plan_daily_batch(t.companies, t.outcomes, t.sender_accounts, t.templates)
+    loads = [r["count"] for r in plan.groupBy("sender_email").count().collect()]
+    assert loads and max(loads) - min(loads) <= 1
