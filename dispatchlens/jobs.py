@@ -479,6 +479,14 @@ def plan_daily_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return store.read("planned_messages")
 
 
+def personalized_messages(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          daily_limit: int = 500, template: str = "default") -> DataFrame:
+    """Today's plan rendered with the full personalisation (industry wording, sender fields)."""
+    t = Tables(spark, tables_dir)
+    return batch.personalized_messages(t.companies, t.outcomes, t.sender_accounts, t.templates, as_of,
+                                       daily_limit, template)
+
+
 # --- streams ----------------------------------------------------------------
 def stream_sender_counts(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
     """Stream the outcomes table through the per-sender daily count."""

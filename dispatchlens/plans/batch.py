@@ -50,9 +50,16 @@ def pick_batch(contacts: DataFrame, as_of: dt.datetime | None = None, daily_limi
     )
 
 
-def available_senders(accounts: DataFrame, outcomes: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Enabled accounts not in a cooldown at ``as_of``, numbered from 0 in rotation order."""
+def available_senders(accounts: DataFrame, outcomes: DataFrame, as_of: dt.datetime | None = None,
+                      exhausted: DataFrame | None = None) -> DataFrame:
+    """Enabled accounts not in a cooldown at ``as_of``, numbered from 0 in rotation order.
+
+    ``exhausted`` optionally adds senders known to be exhausted from elsewhere (for
+    example the exhausted-senders file), as a one-column ``sender_email`` DataFrame.
+    """
     tired = exhausted_senders(outcomes, as_of)
+    if exhausted is not None:
+        tired = tired.unionByName(exhausted.select("sender_email"))
     free = enabled_accounts(accounts).select("pos", "sender_email").join(tired, "sender_email", "left_anti")
     # Sender accounts are a settings table of a few rows.
     return free.withColumn("_slot", (F.row_number().over(Window.orderBy("pos")) - 1).cast("long"))
@@ -60,13 +67,13 @@ def available_senders(accounts: DataFrame, outcomes: DataFrame, as_of: dt.dateti
 
 def plan_daily_batch(contacts: DataFrame, outcomes: DataFrame, accounts: DataFrame, templates: DataFrame,
                      as_of: dt.datetime | None = None, daily_limit: int = 500, checkpoint: int = 0,
-                     template: str = "default") -> DataFrame:
+                     template: str = "default", exhausted: DataFrame | None = None) -> DataFrame:
     """Today's planned messages: one row per planned contact."""
     chosen = templates.where(F.col("name") == F.lit(template)).select("subject", "body")
     if chosen.isEmpty():
         raise UnknownTemplateError(f"unknown template: {template}")
     batch = pick_batch(contacts, as_of, daily_limit, checkpoint)
-    senders = available_senders(accounts, outcomes, as_of)
+    senders = available_senders(accounts, outcomes, as_of, exhausted)
     n = senders.agg(F.count(F.lit(1)).alias("_n"))
     with_n = batch.crossJoin(F.broadcast(n)).withColumn(
         "_slot", F.when(F.col("_n") > 0, F.pmod(F.col("seq_in_batch"), F.col("_n")))
@@ -125,13 +132,33 @@ def personalize(batch: DataFrame, template_body: DataFrame, sender_profile: dict
     for key, default in CONTACT_FIELDS.items():
         col = F.col(key) if key in batch.columns else F.lit(None).cast("string")
         values.append((key, F.coalesce(col, F.lit(default))))
-    values += [(k, F.lit(v)) for k, v in profile.items()]
+    # A sender column on the batch (such as the rotated sender_email) wins over the profile.
+    values += [(k, F.coalesce(F.col(k), F.lit(v)) if k in batch.columns else F.lit(v)) for k, v in profile.items()]
     values += [("industry_note", note), ("role_interest", role)]
     return batch.crossJoin(F.broadcast(template_body.select("body"))).withColumn(
         "content", render(F.col("body"), values)
     ).drop("body")
 
 
+def personalized_messages(contacts: DataFrame, outcomes: DataFrame, accounts: DataFrame, templates: DataFrame,
+                          as_of: dt.datetime | None = None, daily_limit: int = 500, template: str = "default",
+                          sender_profile: dict[str, str] | None = None) -> DataFrame:
+    """Today's planned messages with the full personalisation of the template body.
+
+    Beyond the plan's four placeholders, the body may use the contact's industry and
+    location, sender profile fields (the rotated sender address among them) and two
+    phrases chosen by the contact's industry key.
+    """
+    plan = plan_daily_batch(contacts, outcomes, accounts, templates, as_of, daily_limit, template=template)
+    enriched = plan.join(
+        contacts.select(F.col("id").alias("company_id"), "industry", "location",
+                        F.col("hr_email").alias("_hr_email")), "company_id", "left"
+    ).withColumnRenamed("_hr_email", "hr_email")
+    body = templates.where(F.col("name") == F.lit(template)).select("body")
+    out = personalize(enriched.drop("content"), body, sender_profile)
+    return out.select("company_id", "seq_in_batch", "to_email", "sender_email", "subject", "content")
+
+
 def _plan_sql() -> str:
     from dispatchlens.operators.outcomes import SENDER_COOLDOWNS_SQL
 

@@ -352,3 +352,32 @@ def test_iso_times_and_request_rejections(spark):
     assert parsed[7].reject_reason == "not a JSON object"
     kept = {r.name: (r.id, r.template_used) for r in schedules.register_schedules(reqs).collect()}
     assert kept == {"a": (1, "default"), "b": (2, "default"), "c": (3, "default")}
+
+
+def test_personalized_messages_fill_every_placeholder(spark):
+    cs = companies_df(spark, [
+        {"id": 1, "company_name": "Acme", "hr_email": "a@example.com", "industry": "Retail Technology",
+         "location": None},
+        {"id": 2, "company_name": "Beta", "hr_email": "b@example.com", "industry": "Fintech", "location": ""},
+    ])
+    accounts = spark.createDataFrame([(0, "a", None, None, "s@example.org", None, None, None, None, True)],
+                                     schemas.SENDER_ACCOUNTS)
+    body = "{company_name}|{location}|{industry_note}|{role_interest}|{sender_email}|{sender_name}|{other}"
+    templates = spark.createDataFrame([("default", "Hi", body, False, None)], schemas.TEMPLATES)
+    outs = spark.createDataFrame([], schemas.OUTCOMES)
+    rows = {r.company_id: r.content for r in batch.personalized_messages(
+        cs, outs, accounts, templates, AS_OF, sender_profile={"sender_name": "Sam"}).collect()}
+    assert rows[1] == "Acme|your location|your engineering work|software development|s@example.org|Sam|{other}"
+    assert rows[2] == "Beta||your organisation|software engineering|s@example.org|Sam|{other}"
+
+
+def test_exhausted_file_removes_sender_from_rotation(spark):
+    cs = companies_df(spark, [{"id": i, "company_name": f"C{i}", "hr_email": f"c{i}@example.com"} for i in (1, 2)])
+    accounts = spark.createDataFrame(
+        [(0, "a", None, None, "a@example.org", None, None, None, None, True),
+         (1, "b", None, None, "b@example.org", None, None, None, None, True)], schemas.SENDER_ACCOUNTS)
+    templates = spark.createDataFrame([("default", "s", "b", False, None)], schemas.TEMPLATES)
+    outs = spark.createDataFrame([], schemas.OUTCOMES)
+    tired = spark.createDataFrame([("a@example.org",)], "sender_email string")
+    plan = batch.plan_daily_batch(cs, outs, accounts, templates, AS_OF, exhausted=tired)
+    assert {r.sender_email for r in plan.collect()} == {"b@example.org"}
