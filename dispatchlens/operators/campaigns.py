@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import as_utc, day_start, whole_seconds_between, utc_date
+from dispatchlens.functions.time import as_utc, day_start, utc_text, whole_seconds_between
 from dispatchlens.operators.ordering import assign_dense_ids
 from dispatchlens.schemas import ATTEMPT_COLUMNS, CAMPAIGN_COLUMNS
 
@@ -351,8 +351,6 @@ def percent_text(c: Column) -> Column:
 
 def summary_report(campaigns: DataFrame, n: int = 5) -> DataFrame:
     """Recent completed campaigns formatted as text for the summary report."""
-    from dispatchlens.functions.time import utc_text
-
     recent = recent_campaigns(campaigns, n)
     return recent.select(
         F.coalesce("name", F.lit("Unknown")).alias("name"),
@@ -399,5 +397,5 @@ __all__ = [
     "campaign_stats", "campaign_stats_by_campaign", "campaigns_summary", "recent_campaigns",
     "campaign_emails", "failed_emails", "complete_campaigns", "apply_retention", "retention_split",
     "run_progress", "track_emails", "campaign_report", "summary_report", "overall_summary",
-    "export_attempts", "campaigns_newest_first", "utc_date",
+    "export_attempts", "campaigns_newest_first",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.outcomes import EXHAUSTION_PATTERN, error_label, is_exhausted
 from dispatchlens.functions.text import address_domain, provider_daily_cap
 from dispatchlens.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, as_utc, utc_date, whole_seconds_between,
+    MICROS_PER_SECOND, as_utc, utc_date, whole_seconds_between,
 )
 from dispatchlens.operators.ordering import running_aggregate
 
@@ -259,5 +259,5 @@ def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
 __all__ = [
     "classify_outcomes", "resume_checkpoint", "sender_cooldowns", "exhausted_senders",
     "sender_cap_breaches", "send_gap_quantiles", "late_outcomes", "outcome_replays",
-    "deciding_outcomes", "processed_outcomes", "distinct_outcomes", "MICROS_PER_DAY", "MICROS_PER_HOUR",
+    "deciding_outcomes", "processed_outcomes", "distinct_outcomes",
 ]

@@ -11,9 +11,6 @@ from dispatchlens.functions.text import normalize_key_nonempty
 from dispatchlens.functions.time import as_utc, parse_wall_time, utc_date
 from dispatchlens.operators.outcomes import exhausted_senders
 
-SEND_LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def typed_send_log(send_log: DataFrame) -> DataFrame:
     """Send-log lines with ``_ts`` parsed from date_sent (NULL when not a valid UTC time)."""
     return send_log.withColumn("_ts", parse_wall_time(F.col("date_sent"), "UTC"))
