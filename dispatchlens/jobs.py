@@ -86,43 +86,52 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 
 # --- campaign reports -----------------------------------------------------
 def campaign_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall attempt statistics across all campaigns, and how many campaign names exist."""
     t = Tables(spark, tables_dir)
     return campaigns.campaign_stats(t.sent_emails, t.campaigns)
 
 
 def campaign_stats_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt statistics for every campaign by name; campaigns without attempts show zeros."""
     t = Tables(spark, tables_dir)
     return campaigns.campaign_stats_by_campaign(t.sent_emails, t.campaigns)
 
 
 def campaigns_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 'All Campaigns' row: date span, summed totals and the plain mean success rate."""
     return campaigns.campaigns_summary(Tables(spark, tables_dir).campaigns)
 
 
 def recent_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most recently started completed campaigns."""
     return campaigns.recent_campaigns(Tables(spark, tables_dir).campaigns)
 
 
 def campaign_emails(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Newest attempts with their campaign name (all of one campaign when ``name`` is given)."""
     t = Tables(spark, tables_dir)
     return campaigns.campaign_emails(t.sent_emails, t.campaigns, name)
 
 
 def failed_emails(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Newest failed attempts with their error and campaign name."""
     t = Tables(spark, tables_dir)
     return campaigns.failed_emails(t.sent_emails, t.campaigns, name)
 
 
 def run_progress(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Percent done, elapsed and estimated remaining time of every active campaign."""
     t = Tables(spark, tables_dir)
     return campaigns.run_progress(t.campaigns, t.sent_emails, as_of)
 
 
 def send_schedule(spark: SparkSession, tables_dir: str, daily_limit: int = 500) -> DataFrame:
+    """Pacing plan per campaign under a daily limit: days, per-day volume, batches, spacing."""
     return schedules.send_schedule(Tables(spark, tables_dir).campaigns, daily_limit)
 
 
 def next_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next daily scheduler slot after each request time, and the wait until it."""
     return schedules.next_run_times(Tables(spark, tables_dir).schedule_requests)
 
 
@@ -163,26 +172,32 @@ def export_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- attempt-log analytics ------------------------------------------------
 def daily_trends(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                  days: int | None = 30) -> DataFrame:
+    """Outcome counts and success rate per UTC date over a trailing period (all time with days=None)."""
     return attempts.daily_trends(Tables(spark, tables_dir).sent_emails, as_of, days)
 
 
 def template_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts and success rate per template, busiest first."""
     return attempts.template_performance(Tables(spark, tables_dir).sent_emails)
 
 
 def campaign_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts per campaign per day across the whole attempt log."""
     return attempts.campaign_daily_outcomes(Tables(spark, tables_dir).sent_emails)
 
 
 def repeat_contact_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts attempted more than once, with counts and first and last attempt."""
     return attempts.repeat_contact_attempts(Tables(spark, tables_dir).sent_emails)
 
 
 def approx_daily_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and approximate distinct recipients per day."""
     return attempts.approx_daily_recipients(Tables(spark, tables_dir).sent_emails)
 
 
 def send_window_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each attempt time fell in an optimal hour, an avoided hour and on a best day."""
     return attempts.send_window_flags(Tables(spark, tables_dir).sent_emails)
 
 
@@ -203,31 +218,38 @@ def loaded_row_count(spark: SparkSession, store_root: str) -> int:
 
 
 def conform_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contacts table brought to the current schema with defaults."""
     return contacts.conform_contacts(Tables(spark, tables_dir).companies)
 
 
 def profile_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality profile of uncleaned sheet rows: missing fields, bad and repeated addresses."""
     return contacts.profile_contacts(Tables(spark, tables_dir).raw_contacts)
 
 
 def email_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw address flagged as well-formed or not."""
     return contacts.email_validity(Tables(spark, tables_dir).raw_contacts)
 
 
 def pending_contacts(spark: SparkSession, tables_dir: str, limit: int = 0) -> DataFrame:
+    """Contacts never attempted, in send order."""
     return contacts.pending_contacts(Tables(spark, tables_dir).companies, limit)
 
 
 def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline counts of attempted and pending contacts."""
     return contacts.dashboard_totals(Tables(spark, tables_dir).companies)
 
 
 def daily_quota(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                 daily_limit: int = 500) -> DataFrame:
+    """Today's attempts, the allowance left and whether the limit is reached."""
     return contacts.daily_quota(Tables(spark, tables_dir).companies, as_of, daily_limit)
 
 
 def industry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The industry key that selects each contact's tailored wording."""
     return contacts.industry_profile(Tables(spark, tables_dir).companies)
 
 
@@ -241,28 +263,34 @@ def mark_sent_through(spark: SparkSession, tables_dir: str, target_id: int = DEF
 
 
 def contact_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts grouped into clusters linked by a shared normalized name or address."""
     from dispatchlens.operators.identity import contact_identity_clusters as clusters
 
     return clusters(Tables(spark, tables_dir).companies)
 
 
 def sent_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Successful sends all-time and today, the last one, and all-time failures."""
     return contacts.sent_summary(Tables(spark, tables_dir).companies, as_of)
 
 
 def attempted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attempted contact with time, status and error, newest first."""
     return contacts.attempted_report(Tables(spark, tables_dir).companies)
 
 
 def sent_report(spark: SparkSession, tables_dir: str, date: dt.date | None = None) -> DataFrame:
+    """Successfully sent contacts, optionally for one day, newest first."""
     return contacts.sent_report(Tables(spark, tables_dir).companies, date)
 
 
 def daily_series(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Attempts per day for the ten days ending on the as-of date, zero-filled."""
     return contacts.daily_series(Tables(spark, tables_dir).companies, as_of)
 
 
 def consistency_check(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Headline counts of contacts and ledger, and whether they agree."""
     t = Tables(spark, tables_dir)
     return contacts.consistency_check(t.companies, t.ledger, as_of)
 
@@ -285,19 +313,23 @@ def ingest_send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tail_send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last twenty send-log lines, oldest first."""
     return sendlog.tail_send_log(Tables(spark, tables_dir).send_log)
 
 
 def sender_status(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For every sender account: exhausted or not, and today's send-log lines."""
     t = Tables(spark, tables_dir)
     return sendlog.sender_status(t.sender_accounts, t.send_log, t.outcomes, as_of)
 
 
 def sender_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sender's share of a day's valid send-log lines, for rotation fairness."""
     return sendlog.sender_daily_mix(Tables(spark, tables_dir).send_log)
 
 
 def reconcile_send_log_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients found in only one of the send log and the ledger."""
     t = Tables(spark, tables_dir)
     return sendlog.reconcile_send_log_ledger(t.send_log, t.ledger)
 
@@ -320,62 +352,76 @@ def parse_login_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduler runs reconstructed from the run log: start, end, error and duration."""
     return runlog.run_history(Tables(spark, tables_dir).audit_lines)
 
 
 def tail_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last ten lines of each scheduler log, oldest first."""
     return runlog.tail_run_log(Tables(spark, tables_dir).audit_lines)
 
 
 # --- senders, attachments ---------------------------------------------------
 def sender_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled sender accounts with each setting resolved against the defaults."""
     return senders.sender_roster(Tables(spark, tables_dir).sender_accounts)
 
 
 def sender_daily_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily send cap of every sender account by its mail provider."""
     return senders.sender_daily_caps(Tables(spark, tables_dir).sender_accounts)
 
 
 def validate_attachments(spark: SparkSession, tables_dir: str, max_mb: float = 5) -> DataFrame:
+    """Every template attachment checked for presence, size and file type."""
     t = Tables(spark, tables_dir)
     return attachments.validate_attachments(t.templates, t.attachment_files, max_mb)
 
 
 def format_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human-readable size label of every file in the manifest."""
     return attachments.format_sizes(Tables(spark, tables_dir).attachment_files)
 
 
 def sanitize_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Safe file names for attachment paths and campaign report names."""
     t = Tables(spark, tables_dir)
     return attachments.sanitize_filenames(t.attachment_files, t.campaigns)
 
 
 # --- outcomes ---------------------------------------------------------------
 def classify_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery outcome labelled success, exhausted sender or plain failure."""
     return outcomes.classify_outcomes(Tables(spark, tables_dir).outcomes)
 
 
 def resume_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to resume sending after a stop: the last recorded contact, and how many were recorded."""
     return outcomes.resume_checkpoint(Tables(spark, tables_dir).outcomes)
 
 
 def sender_cooldowns(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Intervals during which each sender counts as exhausted after quota failures."""
     return outcomes.sender_cooldowns(Tables(spark, tables_dir).outcomes, as_of)
 
 
 def sender_cap_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender-days whose attempts exceed the provider's daily cap."""
     return outcomes.sender_cap_breaches(Tables(spark, tables_dir).outcomes)
 
 
 def send_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median and 90th percentile spacing between a sender's consecutive sends."""
     return outcomes.send_gap_quantiles(Tables(spark, tables_dir).outcomes)
 
 
 def late_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes that arrived after newer events had already been seen, and by how much."""
     return outcomes.late_outcomes(Tables(spark, tables_dir).outcomes)
 
 
 def outcome_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes delivered more than once, and whether the copies agree."""
     return outcomes.outcome_replays(Tables(spark, tables_dir).outcomes)
 
 
@@ -433,6 +479,7 @@ def append_send_log(spark: SparkSession, tables_dir: str, store_root: str | None
 
 
 def verify_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read-back after recording: do contacts and ledger agree on status and time?"""
     t = Tables(spark, tables_dir)
     return ledger.verify_batch(t.outcomes, t.companies, t.ledger)
 
@@ -451,6 +498,7 @@ def sync_missing_ledger(spark: SparkSession, tables_dir: str, min_id: int = 0) -
 
 
 def sync_summary(spark: SparkSession, tables_dir: str, min_id: int = 0) -> DataFrame:
+    """Processed, added and skipped counts of a ledger sync, and whether counts then agree."""
     t = Tables(spark, tables_dir)
     return ledger.sync_summary(t.companies, t.ledger, min_id)
 

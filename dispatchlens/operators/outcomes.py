@@ -148,12 +148,13 @@ FROM c WHERE attempts > daily_cap
 """
 
 
-def send_gaps(outcomes: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def send_gaps(outcomes: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Seconds between consecutive distinct outcomes of each sender, by (ts, seq).
 
-    Ordering happens inside (sender, hour) buckets; the first event of a bucket takes
+    Ordering happens inside (sender, ten-minute) buckets, so even the busiest sender
+    is spread over many small window partitions; the first event of a bucket takes
     its predecessor from the last event of the sender's nearest earlier bucket, found
-    on the small per-bucket table.
+    on the much smaller per-bucket table.
     """
     width = int(bucket.total_seconds()) * MICROS_PER_SECOND
     ev = distinct_outcomes(outcomes).select(
