@@ -55,3 +55,12 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small tables with NULLs, repeated rows and repeated keys, when present."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
