@@ -100,19 +100,21 @@ def utc_text(col: Column | str) -> Column:
 def parse_wall_time(text: Column | str, zone: str = "UTC") -> Column:
     """Parse exactly 'yyyy-MM-dd HH:mm:ss' read as wall time in ``zone``.
 
-    Anything else, and impossible dates such as February 30, give NULL.
+    Anything else, and impossible dates such as February 30, give NULL. One regex
+    validates the shape; the fields then sit at fixed positions.
     """
     t = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, STRICT_DATETIME, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
 
-    well_formed = t.rlike(STRICT_DATETIME)
+    hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
     # make_timestamp rolls second 60 over to the next minute; a log line cannot say that.
-    in_range = (part(4) < 24) & (part(5) < 60) & (part(6) < 60)
+    valid = t.rlike(STRICT_DATETIME) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
-        well_formed & in_range,
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"), F.lit(zone)),
+        valid,
+        F.try_make_timestamp(field(1, 4), field(6, 2), field(9, 2), hour, minute, second.cast("decimal(8,6)"),
+                             F.lit(zone)),
     )
 
 

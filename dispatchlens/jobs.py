@@ -299,11 +299,9 @@ def consistency_check(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 def ingest_send_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the send log, partitioned by day; lines with a bad time are quarantined."""
     t = Tables(spark, tables_dir)
-    # Range-partition on (day, line_no): each task writes a contiguous run of lines, so a
-    # day spans few files and a busy day is still split over several tasks.
-    typed = sendlog.ingest_send_log(t.send_log).withColumn("day", utc_date("date_sent")).repartitionByRange(
-        "day", "line_no"
-    )
+    # Rebalance by day: one shuffle that gathers each day into few files, with adaptive
+    # execution splitting a day that is too big for one task and merging small ones.
+    typed = sendlog.ingest_send_log(t.send_log).withColumn("day", utc_date("date_sent")).hint("rebalance", "day")
     store = _store(spark, "send_log")
     commit_tables(store, {"send_log": typed, "send_log_rejects": sendlog.send_log_rejects(t.send_log)},
                   partition_by={"send_log": ["day"]})

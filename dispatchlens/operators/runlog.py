@@ -6,7 +6,7 @@ default); parsed times are UTC instants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import parse_wall_time, whole_seconds_between
@@ -16,23 +16,30 @@ LOG_ZONE = "Asia/Kolkata"
 RUN_LOG_SUFFIX = "scheduler_audit.log"
 LOGIN_LOG_SUFFIX = "login_audit.log"
 
-RUN_LINE = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - Campaign (STARTED|ENDED|ERROR: (.*))$"
-LOGIN_LINE = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - (.*) - (SUCCESS|FAIL)$"
-
 
 def _one_row_per_line(lines: DataFrame) -> DataFrame:
     """Copies of a (log_name, line_no) are identical; keep one."""
     return lines.dropDuplicates(["log_name", "line_no"])
 
 
+def _after_time(line: Column) -> tuple[Column, Column]:
+    """(time text, rest of the line) when the line starts with a time and ' - '."""
+    head = F.substring(line, 1, 19)
+    rest = F.when(F.substring(line, 20, 3) == " - ", F.expr("substring(line, 23)"))
+    return head, rest
+
+
 def _run_fields(lines: DataFrame, zone: str) -> DataFrame:
-    body = F.regexp_extract("line", RUN_LINE, 2)
-    matched = F.col("line").rlike(RUN_LINE)
-    ts = parse_wall_time(F.regexp_extract("line", RUN_LINE, 1), zone)
-    event = F.when(body.startswith("ERROR: "), F.lit("ERROR")).otherwise(body)
-    detail = F.when(body.startswith("ERROR: "), F.regexp_extract("line", RUN_LINE, 3))
+    head, rest = _after_time(F.col("line"))
+    event = (
+        F.when(rest == "Campaign STARTED", F.lit("STARTED"))
+        .when(rest == "Campaign ENDED", F.lit("ENDED"))
+        .when(rest.startswith("Campaign ERROR: "), F.lit("ERROR"))
+    )
+    detail = F.when(event == "ERROR", F.expr("substring(substring(line, 23), 17)"))
+    ts = F.when(event.isNotNull(), parse_wall_time(head, zone))
     return lines.where(F.col("log_name").endswith(RUN_LOG_SUFFIX)).select(
-        "log_name", "line_no", "line", F.when(matched, ts).alias("ts"), event.alias("event"), detail.alias("detail")
+        "log_name", "line_no", "line", ts.alias("ts"), event.alias("event"), detail.alias("detail")
     )
 
 
@@ -63,13 +70,14 @@ FROM m WHERE t <> '' AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 
 
 def _login_fields(lines: DataFrame, zone: str) -> DataFrame:
-    matched = F.col("line").rlike(LOGIN_LINE)
-    ts = parse_wall_time(F.regexp_extract("line", LOGIN_LINE, 1), zone)
-    return lines.where(F.col("log_name").endswith(LOGIN_LOG_SUFFIX)).select(
-        "log_name", "line_no", "line",
-        F.when(matched, ts).alias("ts"),
-        F.regexp_extract("line", LOGIN_LINE, 2).alias("user"),
-        (F.regexp_extract("line", LOGIN_LINE, 3) == "SUCCESS").alias("success"),
+    head, rest = _after_time(F.col("line"))
+    result = F.when(rest.endswith(" - SUCCESS"), F.lit("SUCCESS")).when(rest.endswith(" - FAIL"), F.lit("FAIL"))
+    user = F.expr("substring(substring(line, 23), 1, length(line) - 22 - length(_result) - 3)")
+    ts = F.when(result.isNotNull(), parse_wall_time(head, zone))
+    fields = lines.where(F.col("log_name").endswith(LOGIN_LOG_SUFFIX)).withColumn("_result", result)
+    return fields.select(
+        "log_name", "line_no", "line", ts.alias("ts"),
+        user.alias("user"), (F.col("_result") == "SUCCESS").alias("success"),
     )
 
 
