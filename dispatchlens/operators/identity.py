@@ -11,10 +11,13 @@ propagation with pointer jumping:
 3. every contact follows its label's own label (pointer jumping), which halves the
    remaining distance each round.
 
-Rounds repeat until no label changes. Each round's labels are written with a
-reliable checkpoint to the session's checkpoint folder, so lineage stays short and
-a lost executor recomputes at most one round. Joins on a hot key or hot label are
-split by adaptive skew-join handling.
+Only keys shared by two or more contacts can link anything, so the rounds run on
+those edges alone; every other contact is a cluster of one. Rounds repeat until no
+label changes. Each round's labels are written as Parquet
+to a fresh folder under the session's shared folder and read back, so lineage stays
+one round long and a lost executor recomputes at most one round; earlier rounds'
+folders, which this run made, are removed as it goes. Joins on a hot key or hot
+label are split by adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.text import normalize_key_nonempty
-from dispatchlens.session import shared_folder
+from dispatchlens.session import fresh_folder
 
 
 def contact_keys(contacts: DataFrame) -> DataFrame:
@@ -33,31 +36,58 @@ def contact_keys(contacts: DataFrame) -> DataFrame:
     return names.unionByName(emails).where(F.col("key").isNotNull())
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _remove(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> DataFrame:
     """One row per contact: id, cluster_id (smallest id of its component), cluster_size."""
-    shared_folder(contacts.sparkSession)  # reliable checkpoints need the shared folder
-    edges = contact_keys(contacts).checkpoint()
-    labels = contacts.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    spark = contacts.sparkSession
+    work = fresh_folder(spark, "identity_clusters")
+    keys = contact_keys(contacts)
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
+    edges = _materialize(keys.join(shared, "key", "left_semi"), f"{work}/edges")
+    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
+    previous = None
+    for round_no in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("cand"))
         stepped = labels.join(via_keys, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+            "id", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
         )
         parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        path = f"{work}/round={round_no}"
+        jumped = _materialize(
+            stepped.join(parent, "label", "left").select(
+                "id", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            ),
+            path,
+        )
+        if previous is not None:
+            _remove(spark, previous)
+        previous = path
+        # The previous label rides along, so the change test reads this round's files only.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    linked = labels.join(sizes, "label")
+    return contacts.select("id").join(linked, "id", "left").select(
+        "id",
+        F.coalesce(F.col("label"), F.col("id")).alias("cluster_id"),
+        F.coalesce(F.col("_size"), F.lit(1).cast("long")).alias("cluster_size"),
+    )
 
 
 def _identity_sql() -> str:
