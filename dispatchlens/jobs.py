@@ -205,16 +205,20 @@ def send_window_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the contacts table with cleaned sheet rows and start an empty ledger."""
     t = Tables(spark, tables_dir)
-    loaded = contacts.load_contacts(t.raw_contacts)
-    empty_ledger = t.ledger.limit(0)
     store = _store(spark, "contacts")
-    commit_tables(store, {"companies": loaded, "ledger": empty_ledger})
+    version = store.next_version()
+    path = store.write("companies", contacts.load_contacts(t.raw_contacts), version)
+    store.write("ledger", t.ledger.limit(0), version)
+    # The row count comes from the written files' footers, not from a second pass.
+    loaded = spark.read.parquet(path).count()
+    store.write("load_report", spark.createDataFrame([(loaded,)], "loaded_rows BIGINT"), version)
+    store.publish(version)
     return store.read("companies")
 
 
 def loaded_row_count(spark: SparkSession, store_root: str) -> int:
-    """Rows in the published contacts snapshot (Parquet footers only)."""
-    return VersionedStore(spark, store_root).read("companies").count()
+    """Rows loaded by the latest published contact load under ``store_root``."""
+    return VersionedStore(spark, store_root).read("load_report").first()["loaded_rows"]
 
 
 def conform_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
