@@ -1,7 +1,7 @@
 """Campaign statistics, detail views and campaign table updates.
 
 Attempts are rows of the attempt log (``sent_emails`` schema). Outcome counts
-follow the application's definitions: ``total_sent`` counts every attempt,
+are defined as: ``total_sent`` counts every attempt,
 ``successful`` only status exactly 'sent' (so 'success' and 'SENT' do not count),
 ``failed`` only 'failed', and ``success_rate = successful / total_sent * 100``.
 Every aggregate is a single pass whose partial aggregation runs before the shuffle,
@@ -146,7 +146,7 @@ def campaign_emails(emails: DataFrame, campaigns: DataFrame, name: str | None =
     """Attempts with their campaign name, newest first.
 
     With ``name``: every attempt of that campaign. Without: the ``limit`` newest of all,
-    computed as a per-partition top-k merged on the driver side of the plan.
+    computed as a per-partition top-k that Spark merges into the final ``limit`` rows.
     """
     joined = with_campaign_name(emails, campaigns)
     if name is not None:

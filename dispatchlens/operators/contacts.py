@@ -1,8 +1,8 @@
 """Contact table jobs: loading raw sheet rows, schema conformance, profiling and reports.
 
 A contact is *attempted* once ``sent_timestamp`` is set, whether the attempt
-succeeded or failed; *successful* means status exactly 'sent'. Both meanings are
-used by the application and both are kept.
+succeeded or failed; *successful* means status exactly 'sent'. Quota and dashboard
+figures count attempts; send summaries count successes.
 """
 
 from __future__ import annotations
@@ -277,7 +277,7 @@ def industry_wording(key: Column) -> tuple[Column, Column]:
 
 
 # Contact id the bulk repair marks through when no target is given: the resume
-# position saved by the application's last recorded run.
+# position saved by the last recorded sending run.
 DEFAULT_REPAIR_TARGET_ID = 1378
 
 

@@ -1,4 +1,4 @@
-"""Side files of the application: the CSV send log, account and exhausted-sender JSON,
+"""Side files of a sending setup: the CSV send log, account and exhausted-sender JSON,
 and plain-text audit logs."""
 
 from __future__ import annotations
