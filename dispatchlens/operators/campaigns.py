@@ -44,8 +44,15 @@ def with_campaign_name(emails: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-def campaign_stats(emails: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Overall attempt statistics across all campaigns, plus the number of campaign names."""
+def campaign_stats(emails: DataFrame, campaigns: DataFrame, name: str | None = None) -> DataFrame:
+    """Overall attempt statistics, plus the number of campaign names.
+
+    With ``name``, only the attempts of that campaign (exact name) count; attempts
+    without a campaign are then left out.
+    """
+    if name is not None:
+        ids = campaigns.where(F.col("name") == F.lit(name)).select(F.col("id").alias("campaign_id"))
+        emails = emails.join(ids, "campaign_id", "left_semi")
     stats = emails.agg(
         *outcome_aggs("total_sent", "total_successful", "total_failed"),
         F.count_if(F.col("is_followup")).alias("total_followups"),
@@ -104,8 +111,15 @@ FROM campaigns c LEFT JOIN per_id p ON p.campaign_id = c.id
 """
 
 
-def campaigns_summary(campaigns: DataFrame) -> DataFrame:
-    """One 'All Campaigns' row: date span, summed totals and the unweighted mean rate."""
+def campaigns_summary(campaigns: DataFrame, name: str | None = None) -> DataFrame:
+    """One 'All Campaigns' row: date span, summed totals and the unweighted mean rate.
+
+    With ``name``, that campaign's own row in the same columns instead.
+    """
+    if name is not None:
+        return campaigns.where(F.col("name") == F.lit(name)).select(
+            "name", "start_date", "end_date", "total_companies", "total_sent", "total_failed", "success_rate"
+        )
     return campaigns.agg(
         F.min("start_date").alias("start_date"),
         F.max("end_date").alias("end_date"),
@@ -186,8 +200,13 @@ ORDER BY e.sent_date DESC NULLS LAST, e.id DESC LIMIT 500
 """
 
 
-def complete_campaigns(campaigns: DataFrame, emails: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Close every active campaign with totals and rate computed from its attempts."""
+def complete_campaigns(campaigns: DataFrame, emails: DataFrame, as_of: dt.datetime | None = None,
+                       totals: DataFrame | None = None) -> DataFrame:
+    """Close every active campaign with totals and rate computed from its attempts.
+
+    ``totals`` (id, total_sent, total_failed, success_rate) lets a caller supply the
+    figures instead; active campaigns it does not list are computed as usual.
+    """
     as_of = as_utc(as_of)
     per_id = (
         emails.where(F.col("campaign_id").isNotNull())
@@ -198,13 +217,23 @@ def complete_campaigns(campaigns: DataFrame, emails: DataFrame, as_of: dt.dateti
     active = F.col("status") == "active"
     zero = F.lit(0).cast("long")
     n, s, f = (F.coalesce(c, zero) for c in ("_n", "_s", "_f"))
-    return campaigns.join(per_id, "id", "left").select(
+    joined = campaigns.join(per_id, "id", "left")
+    new_sent, new_failed, new_rate = n, f, rate(s, n)
+    if totals is not None:
+        given = totals.select("id", F.col("total_sent").alias("_ts"), F.col("total_failed").alias("_tf"),
+                              F.col("success_rate").alias("_tr"), F.lit(True).alias("_given"))
+        joined = joined.join(given, "id", "left")
+        supplied = F.coalesce(F.col("_given"), F.lit(False))
+        new_sent = F.when(supplied, F.col("_ts")).otherwise(new_sent)
+        new_failed = F.when(supplied, F.col("_tf")).otherwise(new_failed)
+        new_rate = F.when(supplied, F.col("_tr")).otherwise(new_rate)
+    return joined.select(
         "id", "name", "template_used", "start_date",
         F.when(active, F.lit(as_of)).otherwise(F.col("end_date")).alias("end_date"),
         "total_companies",
-        F.when(active, n).otherwise(F.col("total_sent")).alias("total_sent"),
-        F.when(active, f).otherwise(F.col("total_failed")).alias("total_failed"),
-        F.when(active, rate(s, n)).otherwise(F.col("success_rate")).alias("success_rate"),
+        F.when(active, new_sent).otherwise(F.col("total_sent")).alias("total_sent"),
+        F.when(active, new_failed).otherwise(F.col("total_failed")).alias("total_failed"),
+        F.when(active, new_rate).otherwise(F.col("success_rate")).alias("success_rate"),
         F.when(active, F.lit("completed")).otherwise(F.col("status")).alias("status"),
     )
 

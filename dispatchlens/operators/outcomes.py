@@ -54,16 +54,26 @@ def processed_outcomes(outcomes: DataFrame) -> DataFrame:
     return distinct_outcomes(outcomes.where(~is_exhausted()))
 
 
-def resume_checkpoint(outcomes: DataFrame) -> DataFrame:
+def resume_checkpoint(outcomes: DataFrame, finished_batch: DataFrame | None = None) -> DataFrame:
     """Contact id of the last recorded (non-exhausted) outcome by seq, or 0, and how many.
 
     Replays are identical copies, so ``max_by`` needs no de-duplication; only the
-    count of distinct seqs does.
+    count of distinct seqs does. When a run finished its planned batch
+    (``finished_batch``, with ``company_id``) having recorded anything, the position
+    moves to the batch's last contact.
     """
-    return outcomes.where(~is_exhausted()).agg(
+    point = outcomes.where(~is_exhausted()).agg(
         F.coalesce(F.max_by("company_id", "seq"), F.lit(0).cast("long")).alias("last_processed_id"),
         F.count_distinct("seq").alias("processed"),
     )
+    if finished_batch is None:
+        return point
+    last = finished_batch.agg(F.max("company_id").alias("_batch_last"))
+    moved = (F.col("processed") > 0) & F.col("_batch_last").isNotNull()
+    return point.crossJoin(last).select(
+        F.when(moved, F.col("_batch_last")).otherwise(F.col("last_processed_id")).alias("last_processed_id"),
+        "processed",
+    )
 
 
 RESUME_CHECKPOINT_SQL = f"""

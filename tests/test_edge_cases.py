@@ -381,3 +381,29 @@ def test_exhausted_file_removes_sender_from_rotation(spark):
     tired = spark.createDataFrame([("a@example.org",)], "sender_email string")
     plan = batch.plan_daily_batch(cs, outs, accounts, templates, AS_OF, exhausted=tired)
     assert {r.sender_email for r in plan.collect()} == {"b@example.org"}
+
+
+def test_named_stats_summary_and_supplied_totals(spark):
+    camps = spark.createDataFrame(
+        [(1, "a", None, ts(2024, 1, 1), None, 10, 0, 0, 0.0, "active"),
+         (2, "b", None, ts(2024, 1, 2), ts(2024, 1, 3), 5, 4, 1, 75.0, "completed")], schemas.CAMPAIGNS)
+    emails = attempts_df(spark, [
+        {"id": 1, "campaign_id": 1, "company_name": "x", "hr_email": "x", "status": "sent"},
+        {"id": 2, "campaign_id": 2, "company_name": "x", "hr_email": "x", "status": "failed"},
+        {"id": 3, "campaign_id": None, "company_name": "x", "hr_email": "x", "status": "sent"},
+    ])
+    r = campaigns.campaign_stats(emails, camps, name="a").first()
+    assert (r.total_sent, r.total_successful, r.success_rate, r.total_campaigns) == (1, 1, 100.0, 2)
+    assert campaigns.campaigns_summary(camps, name="b").first().success_rate == 75.0
+    totals = spark.createDataFrame([(1, 9, 2, 50.0)], "id long, total_sent long, total_failed long, success_rate double")
+    done = {r.id: r for r in campaigns.complete_campaigns(camps, emails, AS_OF, totals).collect()}
+    assert (done[1].total_sent, done[1].total_failed, done[1].success_rate, done[1].status) == (9, 2, 50.0, "completed")
+    assert done[2].total_sent == 4
+
+
+def test_finished_batch_moves_resume_point(spark):
+    outs = outcomes_df(spark, [(1, ts(2024, 1, 1), 7, "s", True, None)])
+    batch_rows = spark.createDataFrame([(7,), (9,)], "company_id long")
+    assert outcomes.resume_checkpoint(outs, batch_rows).first().last_processed_id == 9
+    none = outcomes_df(spark, [(1, ts(2024, 1, 1), 7, "s", False, "quota")])
+    assert outcomes.resume_checkpoint(none, batch_rows).first().last_processed_id == 0
