@@ -201,6 +201,11 @@ def send_window_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attempts.send_window_flags(Tables(spark, tables_dir).sent_emails)
 
 
+def recipient_domain_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts and success rate per recipient mail domain."""
+    return attempts.recipient_domain_outcomes(Tables(spark, tables_dir).sent_emails)
+
+
 # --- contacts --------------------------------------------------------------
 def load_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the contacts table with cleaned sheet rows and start an empty ledger."""
@@ -417,6 +422,11 @@ def send_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.send_gap_quantiles(Tables(spark, tables_dir).outcomes)
 
 
+def sender_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender: outcomes, successes, plain failures, quota exhaustions and first and last time."""
+    return outcomes.sender_outcome_summary(Tables(spark, tables_dir).outcomes)
+
+
 def late_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes that arrived after newer events had already been seen, and by how much."""
     return outcomes.late_outcomes(Tables(spark, tables_dir).outcomes)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.text import normalize_key_nonempty
+from dispatchlens.functions.text import address_domain, normalize_key_nonempty
 from dispatchlens.functions.time import as_utc, day_start, utc_date, utc_hour, utc_weekday
 from dispatchlens.operators.campaigns import outcome_aggs, rate
 
@@ -155,3 +155,37 @@ SELECT id, sent_date,
        wd IN (1, 2, 3) AS best_day
 FROM h
 """
+
+
+def recipient_domain_outcomes(emails: DataFrame) -> DataFrame:
+    """Outcome counts per recipient mail domain, to spot providers that turn sends away.
+
+    The domain is the lower-cased text after the last '@' of the stripped address;
+    attempts whose address has no '@' are grouped under a NULL domain.
+    """
+    dom = address_domain(normalize_key_nonempty("hr_email"))
+    agg = emails.groupBy(dom.alias("domain")).agg(
+        *outcome_aggs(),
+        F.count_distinct(normalize_key_nonempty("hr_email")).alias("recipients"),
+    )
+    return agg.select(
+        "domain", "total_sent", "successful", "failed", "recipients",
+        rate(F.col("successful"), F.col("total_sent")).alias("success_rate"),
+    )
+
+
+def _domain_sql() -> str:
+    from dispatchlens.operators.contacts import strip_sql
+
+    addr = f"nullif(lower({strip_sql('hr_email')}), '')"
+    return f"""
+WITH a AS (SELECT {addr} AS addr, status FROM sent_emails)
+SELECT CASE WHEN contains(addr, '@') THEN split_part(addr, '@', -1) END AS domain,
+       CAST(count(*) AS BIGINT) AS total_sent, CAST(count_if(status = 'sent') AS BIGINT) AS successful,
+       CAST(count_if(status = 'failed') AS BIGINT) AS failed, CAST(count(DISTINCT addr) AS BIGINT) AS recipients,
+       count_if(status = 'sent')::DOUBLE / count(*) * 100 AS success_rate
+FROM a GROUP BY 1
+"""
+
+
+RECIPIENT_DOMAIN_OUTCOMES_SQL = _domain_sql()

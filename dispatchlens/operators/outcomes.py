@@ -255,6 +255,38 @@ FROM outcomes GROUP BY seq HAVING count(*) > 1
 """
 
 
+def sender_outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Per sender: distinct outcomes, successes, plain failures, quota exhaustions and span.
+
+    One grouped pass; the distinct count is partially aggregated per (sender, seq), so
+    the busiest sender is spread over many tasks.
+    """
+    seen = outcomes.select(
+        "sender_email", "seq", "ts", "success", is_exhausted().alias("_ex")
+    ).dropDuplicates(["seq"])
+    agg = seen.groupBy("sender_email").agg(
+        F.count(F.lit(1)).alias("outcomes"),
+        F.count_if(F.col("success")).alias("successes"),
+        F.count_if(~F.col("success") & ~F.col("_ex")).alias("failures"),
+        F.count_if(F.col("_ex")).alias("exhausted"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return agg.withColumn(
+        "success_rate", F.col("successes").cast("double") / F.col("outcomes") * F.lit(100.0)
+    )
+
+
+SENDER_OUTCOME_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT seq, sender_email, ts, success, {EXHAUSTED_SQL} AS ex FROM outcomes)
+SELECT sender_email, CAST(count(*) AS BIGINT) AS outcomes, CAST(count_if(success) AS BIGINT) AS successes,
+       CAST(count_if(NOT success AND NOT ex) AS BIGINT) AS failures, CAST(count_if(ex) AS BIGINT) AS exhausted,
+       timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts,
+       count_if(success)::DOUBLE / count(*) * 100 AS success_rate
+FROM d GROUP BY sender_email
+"""
+
+
 def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per contact, the non-exhausted outcome with the greatest seq (delivery order).
 
