@@ -80,15 +80,22 @@ def test_stream_daily_trends_equals_batch(spark, sf0001):
 
 
 def test_stream_sender_counts_within_bounds(spark, sf0001):
+    import datetime as dt
+
+    import pandas as pd
+
     t = Tables(spark, sf0001)
     work = _work(spark, "counts")
     _chunked(spark, t.outcomes, work + "/in", 3, "seq")
     src = streams.table_stream(spark, work + "/in", "outcomes", files_per_trigger=1)
     got = {(r.sender_email, r.day): r.attempts
            for r in streams.stream_sender_counts(src, VersionedStore(spark, work + "/out"), work + "/cp").collect()}
-    from dispatchlens.functions.time import utc_date
-
-    full = {(r.sender_email, r.day): r.n for r in t.outcomes.groupBy("sender_email", utc_date("ts").alias("day"))
-            .agg(F.count_distinct("seq").alias("n")).collect()}
-    assert got and all(got[k] <= full[k] for k in got)
-    assert sum(got.values()) >= 0.9 * sum(full.values())
+    pdf = t.outcomes.select("seq", "ts", "sender_email").toPandas().drop_duplicates("seq").sort_values("seq")
+    pdf["day"] = pd.to_datetime(pdf["ts"]).dt.date
+    prior = pdf["ts"].cummax().shift(1)
+    pdf["on_time"] = prior.isna() | (pdf["ts"] >= prior - dt.timedelta(days=1))
+    full = pdf.groupby(["sender_email", "day"])["seq"].nunique().to_dict()
+    on_time = pdf[pdf["on_time"]].groupby(["sender_email", "day"])["seq"].nunique().to_dict()
+    assert got
+    for key, n in full.items():
+        assert on_time.get(key, 0) <= got.get(key, 0) <= n
