@@ -555,6 +555,14 @@ def stream_sender_counts(spark: SparkSession, tables_dir: str, lateness: str = "
     return streams.stream_sender_counts(source, VersionedStore(spark, root + "/out"), root + "/checkpoint", lateness)
 
 
+def stream_sender_cooldowns(spark: SparkSession, tables_dir: str, lateness: str = "3 days") -> DataFrame:
+    """Stream the outcomes table into sender cooldown intervals, emitted as they close."""
+    root = fresh_folder(spark, "stream_sender_cooldowns")
+    source = streams.table_stream(spark, tables_dir, "outcomes", pattern="outcomes.parquet")
+    return streams.stream_closed_cooldowns(source, VersionedStore(spark, root + "/out"), root + "/checkpoint",
+                                           lateness)
+
+
 def stream_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the attempt log through the daily outcome counts."""
     root = fresh_folder(spark, "stream_daily_trends")

@@ -11,6 +11,8 @@ applied exactly once across stops and restarts.
   dropped; state stays bounded by the watermark.
 * ``stream_daily_trends``: outcome counts per UTC date of the attempt log, no row
   dropped for lateness (state is one row per date).
+* ``stream_closed_cooldowns``: quota-exhaustion outcomes grouped into per-sender
+  session windows, appended once the watermark closes them.
 * ``stream_ledger``: the deciding outcome per contact is kept as state; each
   micro-batch derives contacts and ledger from the base tables plus that state, so
   the result does not depend on where batch boundaries fall.
@@ -115,6 +117,42 @@ def stream_sender_counts(outcomes: DataFrame, store: VersionedStore, checkpoint:
     return _latest_or_empty(store, "sender_counts", "sender_email STRING, day DATE, attempts BIGINT")
 
 
+def stream_closed_cooldowns(outcomes: DataFrame, store: VersionedStore, checkpoint: str,
+                            lateness: str = "3 days", hold: str = "24 hours") -> DataFrame:
+    """Stream quota-exhaustion outcomes into sender cooldown intervals as they close.
+
+    A session window of ``hold`` per sender is exactly one cooldown interval (events
+    ``hold`` apart stay together). Append mode emits an interval once the watermark
+    passes its end, so the result holds closed intervals only; intervals still open
+    come from the batch ``sender_cooldowns``. Replays are dropped within the watermark.
+    """
+    intervals = (
+        outcomes.where(is_exhausted())
+        .withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .groupBy("sender_email", F.session_window("ts", hold))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(
+            "sender_email",
+            F.col("session_window.start").alias("start_ts"),
+            F.col("session_window.end").alias("end_ts"),
+            "events",
+        )
+    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if store.is_published(batch_id):
+            return
+        earlier = [v for v in store.published_versions() if v < batch_id]
+        base = store.paths("cooldowns", earlier[-1]) if earlier else []
+        store.append("cooldowns", batch, batch_id, base=base)
+        store.publish(batch_id)
+
+    _run(intervals, "append", checkpoint, on_batch)
+    return _latest_or_empty(store, "cooldowns",
+                            "sender_email STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, events BIGINT")
+
+
 def stream_daily_trends(emails: DataFrame, store: VersionedStore, checkpoint: str) -> DataFrame:
     """Run the daily outcome counts over an attempt-log stream to the end of input."""
     counted = emails.groupBy(utc_date("sent_date").alias("date")).agg(*outcome_aggs())

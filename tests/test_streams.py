@@ -99,3 +99,17 @@ def test_stream_sender_counts_within_bounds(spark, sf0001):
     assert got
     for key, n in full.items():
         assert on_time.get(key, 0) <= got.get(key, 0) <= n
+
+
+def test_streamed_cooldowns_are_the_closed_batch_intervals(spark, sf0001):
+    from dispatchlens.operators import outcomes
+
+    t = Tables(spark, sf0001)
+    work = _work(spark, "cooldowns")
+    _chunked(spark, t.outcomes, work + "/in", 3, "seq")
+    src = streams.table_stream(spark, work + "/in", "outcomes", files_per_trigger=1)
+    got = streams.stream_closed_cooldowns(src, VersionedStore(spark, work + "/out"), work + "/cp", lateness="7 days")
+    streamed = {(r.sender_email, r.start_ts): (r.end_ts, r.events) for r in got.collect()}
+    batch = {(r.sender_email, r.start_ts): (r.end_ts, r.events) for r in outcomes.sender_cooldowns(t.outcomes).collect()}
+    assert streamed
+    assert all(batch.get(k) == v for k, v in streamed.items())
