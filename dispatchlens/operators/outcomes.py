@@ -184,7 +184,7 @@ def send_gaps(outcomes: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=1
     )
 
 
-def send_gap_quantiles(outcomes: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def send_gap_quantiles(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Mean (exact), median and 90th percentile (sketch) of each sender's send gaps."""
     gaps = send_gaps(outcomes)
     q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
