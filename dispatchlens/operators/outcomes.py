@@ -180,29 +180,40 @@ def send_gaps(outcomes: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=1
     joined = ev.join(carry, ["sender_email", "_b"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.where(prev.isNotNull()).select(
-        "sender_email", ((F.col("_us") - prev) / F.lit(float(MICROS_PER_SECOND))).alias("gap")
+        "sender_email", (F.col("_us") - prev).alias("gap_us"),
+        ((F.col("_us") - prev) / F.lit(float(MICROS_PER_SECOND))).alias("gap"),
     )
 
 
 def send_gap_quantiles(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Mean (exact), median and 90th percentile (sketch) of each sender's send gaps."""
+    """Mean (exact), median and 90th percentile (sketch) of each sender's send gaps.
+
+    Gaps are whole microseconds, so the mean sums them as integers and divides once:
+    exact, and independent of the order partial sums are combined in.
+    """
     gaps = send_gaps(outcomes)
-    q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
+    q = F.percentile_approx("gap_us", [0.5, 0.9], accuracy)
+    us = F.lit(float(MICROS_PER_SECOND))
     return gaps.groupBy("sender_email").agg(
-        F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap"), q.alias("_q")
+        F.count(F.lit(1)).alias("gaps"), F.sum("gap_us").alias("_sum"), q.alias("_q")
     ).select(
-        "sender_email", "gaps", "mean_gap",
-        F.col("_q")[0].cast("double").alias("median_gap"), F.col("_q")[1].cast("double").alias("p90_gap"),
+        "sender_email", "gaps",
+        (F.col("_sum").cast("double") / F.col("gaps") / us).alias("mean_gap"),
+        (F.col("_q")[0].cast("double") / us).alias("median_gap"),
+        (F.col("_q")[1].cast("double") / us).alias("p90_gap"),
     )
 
 
 SEND_GAP_QUANTILES_SQL = """
 WITH d AS (SELECT DISTINCT seq, sender_email, ts FROM outcomes),
-g AS (SELECT sender_email, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY sender_email ORDER BY ts, seq))) / 1000000.0 AS gap FROM d),
-v AS (SELECT sender_email, gap, row_number() OVER (PARTITION BY sender_email ORDER BY gap) AS rn,
-             count(*) OVER (PARTITION BY sender_email) AS n FROM g WHERE gap IS NOT NULL)
-SELECT sender_email, CAST(max(n) AS BIGINT) AS gaps, avg(gap) AS mean_gap,
-       min(gap) FILTER (WHERE rn >= 0.5 * n) AS median_gap, min(gap) FILTER (WHERE rn >= 0.9 * n) AS p90_gap
+g AS (SELECT sender_email, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY sender_email ORDER BY ts, seq)) AS gap_us
+      FROM d),
+v AS (SELECT sender_email, gap_us, row_number() OVER (PARTITION BY sender_email ORDER BY gap_us) AS rn,
+             count(*) OVER (PARTITION BY sender_email) AS n FROM g WHERE gap_us IS NOT NULL)
+SELECT sender_email, CAST(max(n) AS BIGINT) AS gaps,
+       CAST(sum(gap_us) AS DOUBLE) / count(*) / 1000000.0 AS mean_gap,
+       CAST(min(gap_us) FILTER (WHERE rn >= 0.5 * n) AS DOUBLE) / 1000000.0 AS median_gap,
+       CAST(min(gap_us) FILTER (WHERE rn >= 0.9 * n) AS DOUBLE) / 1000000.0 AS p90_gap
 FROM v GROUP BY sender_email
 """
 
