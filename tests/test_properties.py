@@ -143,3 +143,19 @@ def test_sender_loads_differ_by_at_most_one(spark, sf001):
     plan = batch.plan_daily_batch(t.companies, t.outcomes, t.sender_accounts, t.templates)
     loads = [r["count"] for r in plan.groupBy("sender_email").count().collect()]
     assert loads and max(loads) - min(loads) <= 1
+
+
+def test_approx_daily_recipients_within_five_percent(spark, sf001):
+    from dispatchlens.functions.text import normalize_key_nonempty
+    from dispatchlens.functions.time import utc_date
+    from dispatchlens.operators import attempts
+
+    emails = Tables(spark, sf001).sent_emails
+    got = {r.date: (r.attempts, r.recipients) for r in attempts.approx_daily_recipients(emails).collect()}
+    exact = {r.date: (r.n, r.d) for r in emails.where(F.col("sent_date").isNotNull()).groupBy(
+        utc_date("sent_date").alias("date")).agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count_distinct(normalize_key_nonempty("hr_email")).alias("d")).collect()}
+    assert set(got) == set(exact)
+    for day, (n, d) in exact.items():
+        assert got[day][0] == n
+        assert abs(got[day][1] - d) <= 0.05 * d
