@@ -37,11 +37,6 @@ def day_start(value: dt.datetime | dt.date) -> dt.datetime:
     return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
 
 
-def ts_lit(value: dt.datetime) -> Column:
-    """A timestamp literal for an aware datetime."""
-    return F.lit(as_utc(value))
-
-
 def on_utc_day(col: Column | str, day: dt.datetime | dt.date) -> Column:
     """True when ``col`` falls on the UTC date of ``day``.
 

@@ -39,6 +39,7 @@ SENDER_ACCOUNTS = (
 )
 ATTACHMENT_FILES = "path STRING, length BIGINT"
 SCHEDULE_REQUESTS = "request_id BIGINT, requested_at TIMESTAMP, config_json STRING"
+# Output of register_schedules.
 SCHEDULED_CAMPAIGNS = (
     "id BIGINT, name STRING, template_used STRING, scheduled_time TIMESTAMP, config_json STRING, "
     "created_date TIMESTAMP, status STRING"
