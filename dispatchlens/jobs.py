@@ -20,7 +20,7 @@ from dispatchlens.operators import attachments, attempts, campaigns, contacts, l
 from dispatchlens.operators import schedules, senders, sendlog
 from dispatchlens.plans import batch
 from dispatchlens.session import fresh_folder
-from dispatchlens.sources.files import write_send_log_csv
+from dispatchlens.sources.files import read_exhausted_senders, read_send_log_csv, write_send_log_csv
 from dispatchlens.sources.tables import Tables, table_path
 from dispatchlens.store import VersionedStore, commit_tables
 from dispatchlens.streaming import jobs as streams
@@ -221,6 +221,39 @@ def load_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("companies")
 
 
+def load_contact_workbooks(spark: SparkSession, workbook_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Load contacts straight from a folder of .xlsx workbooks (first sheet of each).
+
+    Writes the contacts snapshot, an empty ledger (shaped like the one in
+    ``ledger_dir`` when given) and the loaded row count as one published version.
+    """
+    from dispatchlens.schemas import ATTEMPTS
+    from dispatchlens.sources.workbooks import read_contact_workbooks
+
+    raw = read_contact_workbooks(spark, workbook_dir)
+    store = _store(spark, "contacts")
+    version = store.next_version()
+    path = store.write("companies", contacts.load_contacts(raw), version)
+    empty = Tables(spark, ledger_dir).ledger.limit(0) if ledger_dir else spark.createDataFrame([], ATTEMPTS)
+    store.write("ledger", empty, version)
+    loaded = spark.read.parquet(path).count()
+    store.write("load_report", spark.createDataFrame([(loaded,)], "loaded_rows BIGINT"), version)
+    store.publish(version)
+    return store.read("companies")
+
+
+def ingest_send_log_csv(spark: SparkSession, csv_paths: str | list[str]) -> DataFrame:
+    """Type CSV send-log files directly: lines numbered in file order, bad times quarantined."""
+    lines = read_send_log_csv(spark, csv_paths, numbered=True)
+    typed = sendlog.ingest_send_log(lines).withColumn("day", utc_date("date_sent")).hint("rebalance", "day")
+    store = _store(spark, "send_log")
+    commit_tables(store, {"send_log": typed, "send_log_rejects": sendlog.send_log_rejects(lines)},
+                  partition_by={"send_log": ["day"]})
+    return store.read("send_log").select(
+        "line_no", "sender_email", "recipient_email", "date_sent", "status", "company_name"
+    )
+
+
 def loaded_row_count(spark: SparkSession, store_root: str) -> int:
     """Rows loaded by the latest published contact load under ``store_root``."""
     return VersionedStore(spark, store_root).read("load_report").first()["loaded_rows"]
@@ -529,11 +562,17 @@ def mark_sent_by_name(spark: SparkSession, tables_dir: str, names: list[str] | D
 
 # --- planning ---------------------------------------------------------------
 def plan_daily_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                     daily_limit: int = 500, checkpoint: int = 0, template: str = "default") -> DataFrame:
-    """Plan today's messages and write them as a dataset."""
+                     daily_limit: int = 500, checkpoint: int = 0, template: str = "default",
+                     exhausted_file: str | None = None) -> DataFrame:
+    """Plan today's messages and write them as a dataset.
+
+    ``exhausted_file`` optionally names a JSON list of sender addresses to leave out
+    as well as those in a cooldown.
+    """
     t = Tables(spark, tables_dir)
+    exhausted = read_exhausted_senders(spark, exhausted_file) if exhausted_file else None
     plan = batch.plan_daily_batch(t.companies, t.outcomes, t.sender_accounts, t.templates, as_of, daily_limit,
-                                  checkpoint, template)
+                                  checkpoint, template, exhausted)
     store = _store(spark, "plans")
     commit_tables(store, {"planned_messages": plan})
     return store.read("planned_messages")

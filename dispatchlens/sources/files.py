@@ -35,12 +35,34 @@ def write_send_log_csv(lines: DataFrame, path: str, mode: str = "append") -> Non
     lines.select(*SEND_LOG_HEADER).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_send_log_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read send-log CSV files by header with a declared all-text schema."""
-    return (
+def read_send_log_csv(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
+    """Read send-log CSV files by header with a declared all-text schema.
+
+    With ``numbered``, adds ``line_no``: the record's number in file order (files by
+    name, then read position), the header being 1, so the first record is 2. A record
+    whose text holds line breaks counts once.
+    """
+    lines = (
         spark.read.schema(SEND_LOG_CSV_SCHEMA).options(**CSV_OPTIONS)
         .option("nullValue", READ_NULL_MARKER).option("emptyValue", "").csv(paths)
     )
+    if not numbered:
+        return lines
+    return number_in_file_order(lines, "line_no", first=2).select("line_no", *SEND_LOG_HEADER)
+
+
+def number_in_file_order(df: DataFrame, col: str, first: int = 1) -> DataFrame:
+    """Add ``col`` numbering rows of each input file in read order, from ``first``.
+
+    Rows are tagged with their file and read position, numbered densely across
+    partitions, and rebased per file; no step gathers a file into one task.
+    """
+    tagged = df.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    numbered = assign_dense_ids(tagged, ["_file", "_pos"], "_n")
+    starts = numbered.groupBy("_file").agg(F.min("_n").alias("_first"))
+    return numbered.join(starts, "_file").withColumn(
+        col, F.col("_n") - F.col("_first") + F.lit(first)
+    ).drop("_file", "_pos", "_n", "_first")
 
 
 ACCOUNTS_FILE_SCHEMA = (
@@ -80,11 +102,5 @@ def read_text_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Files are split across tasks; line numbers come from dense numbering in
     (file, read position) order rather than from one task per file.
     """
-    lines = spark.read.text(paths).select(
-        F.input_file_name().alias("log_name"), F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
-    )
-    numbered = assign_dense_ids(lines, ["log_name", "_pos"], "_n")
-    first = numbered.groupBy("log_name").agg(F.min("_n").alias("_first"))
-    return numbered.join(first, "log_name").select(
-        "log_name", (F.col("_n") - F.col("_first") + 1).alias("line_no"), "line"
-    )
+    lines = spark.read.text(paths).select(F.input_file_name().alias("log_name"), F.col("value").alias("line"))
+    return number_in_file_order(lines, "line_no").select("log_name", "line_no", "line")

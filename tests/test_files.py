@@ -87,3 +87,20 @@ def test_text_log_numbers_lines_per_file(spark):
     want = sorted([("x_scheduler_audit.log", i, f"line {i}") for i in range(1, 6)]
                   + [("y_login_audit.log", i, f"line {i}") for i in range(1, 4)])
     assert got == want
+
+
+def test_csv_send_log_ingest_numbers_lines_in_file_order(spark, sf0001):
+    from dispatchlens import jobs
+
+    t = Tables(spark, sf0001)
+    log = t.send_log.orderBy("line_no")
+    path = _work(spark, "csvlog")
+    # One file in line order, so line numbers from the file match the table's order.
+    write_send_log_csv(log.coalesce(1), path)
+    typed = jobs.ingest_send_log_csv(spark, path)
+    want = jobs.ingest_send_log(spark, sf0001)
+    n = t.send_log.count()
+    got_lines = sorted(r.line_no for r in read_send_log_csv(spark, path, numbered=True).select("line_no").collect())
+    assert got_lines == list(range(2, n + 2))
+    cols = ["sender_email", "recipient_email", "date_sent", "status", "company_name"]
+    assert sorted(map(tuple, typed.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))

@@ -47,3 +47,18 @@ def test_first_sheet_rows_with_sparse_cells(spark):
     loaded = {r.company_name: r for r in contacts.load_contacts(raw).collect()}
     assert loaded["Acme Ltd"].hr_email == "hr@example.com" and loaded["Beta & Co"].founded_year == 1999
     assert set(loaded) == {"Acme Ltd", "Beta & Co"}
+
+
+def test_contacts_load_straight_from_workbooks(spark):
+    from dispatchlens import jobs
+
+    folder = f"{shared_folder(spark)}/tests/xlsx-{uuid.uuid4().hex[:8]}"
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    rows = ('<row r="1"><c r="A1" t="inlineStr"><is><t>company_name</t></is></c>'
+            '<c r="B1" t="inlineStr"><is><t>hr_email</t></is></c></row>'
+            '<row r="2"><c r="A2" t="inlineStr"><is><t>Gamma</t></is></c>'
+            '<c r="B2" t="inlineStr"><is><t> G@Example.org</t></is></c></row>')
+    _write_xlsx(os.path.join(local, "one.xlsx"), [], rows)
+    loaded = jobs.load_contact_workbooks(spark, folder)
+    assert [(r.id, r.company_name, r.hr_email) for r in loaded.collect()] == [(1, "Gamma", "g@example.org")]
