@@ -20,7 +20,7 @@ from dispatchlens.operators import attachments, attempts, campaigns, contacts, l
 from dispatchlens.operators import schedules, senders, sendlog
 from dispatchlens.plans import batch
 from dispatchlens.session import fresh_folder
-from dispatchlens.sources.files import read_exhausted_senders, read_send_log_csv, write_send_log_csv
+from dispatchlens.sources.files import read_exhausted_senders, read_send_log_csv, read_text_log, write_send_log_csv
 from dispatchlens.sources.tables import Tables, table_path
 from dispatchlens.store import VersionedStore, commit_tables
 from dispatchlens.streaming import jobs as streams
@@ -396,6 +396,11 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.run_history(Tables(spark, tables_dir).audit_lines)
 
 
+def run_history_from_files(spark: SparkSession, log_paths: str | list[str]) -> DataFrame:
+    """Scheduler runs reconstructed straight from run-log text files (numbered per file)."""
+    return runlog.run_history(read_text_log(spark, log_paths))
+
+
 def tail_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last ten lines of each scheduler log, oldest first."""
     return runlog.tail_run_log(Tables(spark, tables_dir).audit_lines)

@@ -104,3 +104,17 @@ def test_csv_send_log_ingest_numbers_lines_in_file_order(spark, sf0001):
     assert got_lines == list(range(2, n + 2))
     cols = ["sender_email", "recipient_email", "date_sent", "status", "company_name"]
     assert sorted(map(tuple, typed.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+def test_run_history_straight_from_log_files(spark):
+    from dispatchlens import jobs
+
+    folder = _local(_work(spark, "runlogs"))
+    os.makedirs(os.path.join(folder, "host1"))
+    lines = ["2024-01-01 10:00:00 - Campaign STARTED", "", "2024-01-01 10:00:30 - Campaign ENDED",
+             "2024-01-01 11:00:00 - Campaign STARTED"]
+    with open(os.path.join(folder, "host1", "scheduler_audit.log"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    runs = sorted((r.start_line_no, r.duration_seconds) for r in jobs.run_history_from_files(
+        spark, os.path.join(folder, "host1", "scheduler_audit.log")).collect())
+    assert runs == [(1, 30), (4, None)]
