@@ -61,15 +61,18 @@ FROM companies c LEFT JOIN d ON d.company_id = c.id
 """
 
 
-def apply_decisions_to_ledger(ledger: DataFrame, decisions: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The next ledger: every row of a decided contact updated, unseen contacts inserted."""
-    known = decisions.join(
+def known_decisions(decisions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Deciding outcomes of contacts that exist, with the contact's name and address."""
+    return decisions.join(
         contacts.select(F.col("id").alias("company_id"), F.col("company_name").alias("_name"),
                         F.col("hr_email").alias("_email")),
         "company_id", "inner",
     ).select("company_id", "_name", "_email", F.col("ts").alias("_ts"), F.col("success").alias("_ok"))
-    tagged = known.withColumn("_hit", F.lit(True))
-    updated = ledger.join(tagged, "company_id", "left")
+
+
+def ledger_updates(ledger: DataFrame, known: DataFrame) -> DataFrame:
+    """Every ledger row of a decided contact updated; other rows unchanged."""
+    updated = ledger.join(known.withColumn("_hit", F.lit(True)), "company_id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     new_values = {
         "company_name": F.col("_name"),
@@ -78,14 +81,15 @@ def apply_decisions_to_ledger(ledger: DataFrame, decisions: DataFrame, contacts:
         "status": attempt_status("_ok"),
         "error_message": attempt_error("_ok"),
     }
-    kept = updated.select(
+    return updated.select(
         *[F.when(hit, new_values[c]).otherwise(F.col(c)).alias(c) if c in new_values else F.col(c)
           for c in ATTEMPT_COLUMNS]
     )
-    fresh = known.join(ledger.select("company_id").where(F.col("company_id").isNotNull()).distinct(),
-                       "company_id", "left_anti")
-    base = ledger.agg(F.max("id").alias("base"))
-    inserted = assign_dense_ids(fresh, ["company_id"], "id", base).select(
+
+
+def ledger_inserts(fresh: DataFrame, base: DataFrame) -> DataFrame:
+    """New ledger rows for decided contacts without one, numbered after ``base`` by company_id."""
+    return assign_dense_ids(fresh, ["company_id"], "id", base).select(
         "id",
         F.lit(None).cast("long").alias("campaign_id"),
         "company_id",
@@ -97,7 +101,15 @@ def apply_decisions_to_ledger(ledger: DataFrame, decisions: DataFrame, contacts:
         attempt_error("_ok").alias("error_message"),
         F.lit(False).alias("is_followup"),
     )
-    return kept.unionByName(inserted)
+
+
+def apply_decisions_to_ledger(ledger: DataFrame, decisions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The next ledger: every row of a decided contact updated, unseen contacts inserted."""
+    known = known_decisions(decisions, contacts)
+    fresh = known.join(ledger.select("company_id").where(F.col("company_id").isNotNull()).distinct(),
+                       "company_id", "left_anti")
+    base = ledger.agg(F.max("id").alias("base"))
+    return ledger_updates(ledger, known).unionByName(ledger_inserts(fresh, base))
 
 
 def upsert_ledger(ledger: DataFrame, outcomes: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -13,23 +13,24 @@ applied exactly once across stops and restarts.
   dropped for lateness (state is one row per date).
 * ``stream_closed_cooldowns``: quota-exhaustion outcomes grouped into per-sender
   session windows, appended once the watermark closes them.
-* ``stream_ledger``: the deciding outcome per contact is kept as state; each
-  micro-batch derives contacts and ledger from the base tables plus that state, so
-  the result does not depend on where batch boundaries fall.
+* ``stream_ledger``: the deciding outcome per contact is kept as state, in segments
+  of contact ids; each micro-batch rewrites only the segments its outcomes touch,
+  deriving their contacts and ledger rows from a one-time copy of the base tables
+  plus that state, so the result does not depend on where batch boundaries fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens import schemas
 from dispatchlens.functions.outcomes import is_exhausted
 from dispatchlens.functions.time import utc_date
 from dispatchlens.operators.campaigns import outcome_aggs, rate
-from dispatchlens.operators.ledger import apply_decisions_to_contacts, apply_decisions_to_ledger
+from dispatchlens.operators.ledger import apply_decisions_to_contacts, ledger_inserts, ledger_updates
 from dispatchlens.store import VersionedStore
 
 
@@ -169,40 +170,154 @@ def stream_daily_trends(emails: DataFrame, store: VersionedStore, checkpoint: st
     )
 
 
+def _segment(col: str) -> Column:
+    return F.floor(F.col(col) / F.lit(float(SEGMENT_IDS))).cast("long")
+
+
+# Width of a contact-id segment of the ledger stream's table layout.
+SEGMENT_IDS = 1 << 16
+
+
+class _SegmentMap:
+    """Which folder holds the current rows of each (table, segment), per published version."""
+
+    def __init__(self, store: VersionedStore):
+        self.store = store
+
+    def _path(self, version: int):
+        return self.store._Path(f"{self.store.root}/_segments/{version}")
+
+    def load(self, version: int | None) -> dict[tuple[str, int], str]:
+        if version is None:
+            return {}
+        jvm = self.store.spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(self.store._fs.open(self._path(version)), "UTF-8"))
+        out = {}
+        line = reader.readLine()
+        while line is not None:
+            if line:
+                table, seg, path = line.split("\t")
+                out[(table, int(seg))] = path
+            line = reader.readLine()
+        reader.close()
+        return out
+
+    def save(self, version: int, mapping: dict[tuple[str, int], str]) -> None:
+        out = self.store._fs.create(self._path(version), True)
+        text = "".join(f"{t}\t{seg}\t{path}\n" for (t, seg), path in sorted(mapping.items()))
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+
+
+def _current(spark: SparkSession, base: str, mapping: dict[tuple[str, int], str], table: str) -> DataFrame:
+    """Rows of ``table``: the base copy of untouched segments plus the latest touched ones."""
+    touched = sorted(seg for (t, seg) in mapping if t == table)
+    rows = spark.read.parquet(base)
+    if touched:
+        rows = rows.where(~F.col("_seg").isin(touched))
+    rows = rows.drop("_seg")
+    if touched:
+        rows = rows.unionByName(spark.read.parquet(*[mapping[(table, seg)] for seg in touched]))
+    return rows
+
+
 def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, store: VersionedStore,
                   checkpoint: str) -> DataFrame:
     """Apply an outcome stream to contacts and ledger; returns the final ledger.
 
-    State is the deciding (greatest-seq, non-exhausted) outcome per contact. Each
-    micro-batch folds its outcomes into that state and rewrites contacts and ledger
-    from the base tables, then publishes state, contacts and ledger together.
+    Contacts and ledger are copied once into segments of contact ids; a version then
+    names, per segment, the folder holding its current rows. Planned batches go out
+    in id order, so a micro-batch's outcomes fall in few segments, and only those are
+    rewritten: their deciding outcomes (state) are merged, and their contacts and
+    ledger rows are derived again from the base copy plus that state. Ledger rows for
+    contacts that had none are numbered over the whole state and rewritten each time;
+    they are few next to the ledger. State, contacts and ledger of a micro-batch are
+    published together.
     """
+    spark = outcomes.sparkSession
+    segments = _SegmentMap(store)
+    base_contacts, base_ledger = f"{store.root}/base/contacts", f"{store.root}/base/ledger"
+    base_max = f"{store.root}/base/ledger_max"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if store.is_published(batch_id):
             return
+        earlier = [v for v in store.published_versions() if v < batch_id]
+        if not earlier:
+            contacts.withColumn("_seg", _segment("id")).write.mode("overwrite").partitionBy("_seg").parquet(base_contacts)
+            ledger.withColumn("_seg", F.coalesce(_segment("company_id"), F.lit(-1).cast("long"))).write.mode(
+                "overwrite").partitionBy("_seg").parquet(base_ledger)
+            ledger.agg(F.max("id").alias("base")).write.mode("overwrite").parquet(base_max)
+        mapping = segments.load(earlier[-1] if earlier else None)
         fresh = (
             batch.where(~is_exhausted())
             .groupBy("company_id")
             .agg(F.max_by(F.struct("seq", "ts", "success"), "seq").alias("_d"))
             .select("company_id", "_d.seq", "_d.ts", "_d.success")
+            .withColumn("_seg", _segment("company_id"))
         )
-        earlier = [v for v in store.published_versions() if v < batch_id]
-        if earlier:
-            state = store.read("decisions", earlier[-1]).unionByName(fresh)
-            state = state.groupBy("company_id").agg(
-                F.max_by(F.struct("seq", "ts", "success"), "seq").alias("_d")
-            ).select("company_id", "_d.seq", "_d.ts", "_d.success")
-        else:
-            state = fresh
-        path = store.write("decisions", state, batch_id)
-        # Read the written state back so contacts and ledger do not recompute the merge.
-        decided = batch.sparkSession.read.parquet(path)
-        store.write("contacts", apply_decisions_to_contacts(contacts, decided), batch_id)
-        store.write("ledger", apply_decisions_to_ledger(ledger, decided, contacts), batch_id)
+        touched = sorted(r[0] for r in fresh.select("_seg").distinct().collect())
+        if not touched:
+            segments.save(batch_id, mapping)
+            store.publish(batch_id)
+            return
+        old_state = [mapping[("decisions", seg)] for seg in touched if ("decisions", seg) in mapping]
+        merged = fresh.drop("_seg")
+        if old_state:
+            merged = spark.read.parquet(*old_state).select("company_id", "seq", "ts", "success").unionByName(merged)
+        state = merged.groupBy("company_id").agg(
+            F.max_by(F.struct("seq", "ts", "success"), "seq").alias("_d")
+        ).select("company_id", "_d.seq", "_d.ts", "_d.success")
+        seg_contacts = spark.read.parquet(base_contacts).where(F.col("_seg").isin(touched)).drop("_seg")
+        seg_ledger = spark.read.parquet(base_ledger).where(F.col("_seg").isin(touched)).drop("_seg")
+        in_ledger = seg_ledger.select("company_id").distinct().withColumn("_in_ledger", F.lit(True))
+        names = seg_contacts.select(F.col("id").alias("company_id"), F.col("company_name").alias("_name"),
+                                    F.col("hr_email").alias("_email"))
+        enriched = state.join(names, "company_id", "left").join(in_ledger, "company_id", "left").select(
+            "company_id", "seq", "ts", "success", "_name", "_email",
+            F.col("_name").isNotNull().alias("_known"),
+            F.coalesce(F.col("_in_ledger"), F.lit(False)).alias("_in_ledger"),
+            _segment("company_id").alias("_seg"),
+        )
+        state_root = store.write("decisions", enriched, batch_id, partition_by=["_seg"])
+        decided = spark.read.parquet(state_root).where(F.col("_seg").isin(touched))
+        known = decided.where("_known").select(
+            "company_id", "_name", "_email", F.col("ts").alias("_ts"), F.col("success").alias("_ok"))
+        new_contacts = apply_decisions_to_contacts(seg_contacts, decided.select("company_id", "ts", "success"))
+        contacts_root = store.write("contacts", new_contacts.withColumn("_seg", _segment("id")), batch_id,
+                                    partition_by=["_seg"])
+        ledger_root = store.write("ledger", ledger_updates(seg_ledger, known).withColumn(
+            "_seg", F.coalesce(_segment("company_id"), F.lit(-1).cast("long"))), batch_id, partition_by=["_seg"])
+        for table, root in (("decisions", state_root), ("contacts", contacts_root), ("ledger", ledger_root)):
+            for seg in touched:
+                leaf = f"{root}/_seg={seg}"
+                if store._fs.exists(store._Path(leaf)):
+                    mapping[(table, seg)] = leaf
+        all_state = spark.read.parquet(*sorted({p for (t, _), p in mapping.items() if t == "decisions"}))
+        fresh_rows = all_state.where(F.col("_known") & ~F.col("_in_ledger")).select(
+            "company_id", "_name", "_email", F.col("ts").alias("_ts"), F.col("success").alias("_ok"))
+        store.write("inserted", ledger_inserts(fresh_rows, spark.read.parquet(base_max)), batch_id)
+        segments.save(batch_id, mapping)
         store.publish(batch_id)
 
     _run(outcomes, "append", checkpoint, on_batch)
-    if store.latest_version() is None:
+    latest = store.latest_version()
+    if latest is None:
         return ledger
-    return store.read("ledger")
+    return ledger_as_of(store, latest)
+
+
+def contacts_as_of(store: VersionedStore, version: int) -> DataFrame:
+    """The contacts table published by ``stream_ledger`` at ``version``."""
+    mapping = _SegmentMap(store).load(version)
+    return _current(store.spark, f"{store.root}/base/contacts", mapping, "contacts")
+
+
+def ledger_as_of(store: VersionedStore, version: int) -> DataFrame:
+    """The ledger published by ``stream_ledger`` at ``version``."""
+    mapping = _SegmentMap(store).load(version)
+    rows = _current(store.spark, f"{store.root}/base/ledger", mapping, "ledger")
+    inserted = [v for v in store.published_versions() if v <= version and store.has_table("inserted", v)]
+    if inserted:
+        rows = rows.unionByName(store.spark.read.parquet(store.version_path("inserted", inserted[-1])))
+    return rows

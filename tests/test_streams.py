@@ -51,7 +51,7 @@ def test_stream_ledger_equals_batch_after_restart(spark, sf0001):
     assert len(store.published_versions()) == 4
     want = ledger.upsert_ledger(t.ledger, t.outcomes, t.companies)
     assert norm_rows(final.collect()) == norm_rows(want.collect())
-    contacts_now = store.read("contacts")
+    contacts_now = streams.contacts_as_of(store, store.latest_version())
     assert norm_rows(contacts_now.collect()) == norm_rows(ledger.record_outcomes(t.companies, t.outcomes).collect())
 
 
@@ -113,3 +113,20 @@ def test_streamed_cooldowns_are_the_closed_batch_intervals(spark, sf0001):
     batch = {(r.sender_email, r.start_ts): (r.end_ts, r.events) for r in outcomes.sender_cooldowns(t.outcomes).collect()}
     assert streamed
     assert all(batch.get(k) == v for k, v in streamed.items())
+
+
+def test_stream_ledger_with_many_segments_equals_batch(spark, sf0001, monkeypatch):
+    # Narrow segments so micro-batches touch different subsets of many segments.
+    monkeypatch.setattr(streams, "SEGMENT_IDS", 8)
+    t = Tables(spark, sf0001)
+    work = _work(spark, "segments")
+    store = VersionedStore(spark, work + "/out")
+    for chunk in _chunks(t.outcomes, 5, "seq"):
+        chunk.coalesce(1).write.mode("append").parquet(work + "/in")
+    src = streams.table_stream(spark, work + "/in", "outcomes", files_per_trigger=1)
+    final = streams.stream_ledger(src, t.companies, t.ledger, store, work + "/cp")
+    assert len(store.published_versions()) == 5
+    want = ledger.upsert_ledger(t.ledger, t.outcomes, t.companies)
+    assert norm_rows(final.collect()) == norm_rows(want.collect())
+    contacts_now = streams.contacts_as_of(store, store.latest_version())
+    assert norm_rows(contacts_now.collect()) == norm_rows(ledger.record_outcomes(t.companies, t.outcomes).collect())
