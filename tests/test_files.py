@@ -118,3 +118,14 @@ def test_run_history_straight_from_log_files(spark):
     runs = sorted((r.start_line_no, r.duration_seconds) for r in jobs.run_history_from_files(
         spark, os.path.join(folder, "host1", "scheduler_audit.log")).collect())
     assert runs == [(1, 30), (4, None)]
+
+
+def test_send_log_csv_keeps_null_apart_from_empty(spark):
+    df = spark.createDataFrame([("s@example.org", None, "2024-01-01 00:00:01", "success", ""),
+                                ("s@example.org", "", "", "failed", None)],
+                               "sender_email string, recipient_email string, date_sent string, status string, "
+                               "company_name string")
+    path = _work(spark, "csvnull")
+    write_send_log_csv(df, path)
+    back = {r.status: (r.recipient_email, r.date_sent, r.company_name) for r in read_send_log_csv(spark, path).collect()}
+    assert back == {"success": (None, "2024-01-01 00:00:01", ""), "failed": ("", "", None)}

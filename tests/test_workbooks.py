@@ -62,3 +62,22 @@ def test_contacts_load_straight_from_workbooks(spark):
     _write_xlsx(os.path.join(local, "one.xlsx"), [], rows)
     loaded = jobs.load_contact_workbooks(spark, folder)
     assert [(r.id, r.company_name, r.hr_email) for r in loaded.collect()] == [(1, "Gamma", "g@example.org")]
+
+
+def test_several_workbooks_with_other_column_orders(spark):
+    folder = f"{shared_folder(spark)}/tests/xlsx-{uuid.uuid4().hex[:8]}"
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+
+    def cell(ref, text):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+
+    _write_xlsx(os.path.join(local, "a.xlsx"), [],
+                '<row r="1">' + cell("A1", "hr_email") + cell("B1", "notes") + cell("C1", "company_name") + '</row>'
+                '<row r="2">' + cell("A2", "x@example.com") + cell("B2", "ignored") + cell("C2", "Xeno") + '</row>')
+    _write_xlsx(os.path.join(local, "b.xlsx"), [],
+                '<row r="1">' + cell("A1", "company_name") + cell("B1", "hr_email") + cell("C1", "position") + '</row>'
+                '<row r="2">' + cell("A2", "Yotta") + cell("B2", "y@example.com") + cell("C2", "Analyst") + '</row>')
+    raw = read_contact_workbooks(spark, folder)
+    got = sorted((os.path.basename(r.src_file), r.src_row, r.company_name, r.hr_email, r.position) for r in raw.collect())
+    assert got == [("a.xlsx", 2, "Xeno", "x@example.com", None), ("b.xlsx", 2, "Yotta", "y@example.com", "Analyst")]
