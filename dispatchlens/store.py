@@ -58,21 +58,28 @@ class VersionedStore:
         referenced, not copied.
         """
         path = self.write(table, new_rows, version)
-        manifest = self._Path(f"{self.root}/{table}/_manifest/{version}")
-        out = self._fs.create(manifest, True)
-        out.write(bytearray("\n".join([*base, path]) + "\n", "utf-8"))
-        out.close()
+        self.write_lines(f"{table}/_manifest/{version}", [*base, path])
         return path
 
     def paths(self, table: str, version: int) -> list[str]:
         """Folders that make up ``version`` of ``table``."""
-        manifest = self._Path(f"{self.root}/{table}/_manifest/{version}")
-        if not self._fs.exists(manifest):
+        manifest = f"{table}/_manifest/{version}"
+        if not self.exists(f"{self.root}/{manifest}"):
             return [self.version_path(table, version)]
-        stream = self._fs.open(manifest)
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
+        return self.read_lines(manifest)
+
+    # -- small text files (manifests, maps) ----------------------------------
+    def write_lines(self, relative: str, lines: list[str]) -> None:
+        """Write a small text file under the store root, one entry per line."""
+        out = self._fs.create(self._Path(f"{self.root}/{relative}"), True)
+        out.write(bytearray("".join(f"{line}\n" for line in lines), "utf-8"))
+        out.close()
+
+    def read_lines(self, relative: str) -> list[str]:
+        """Non-empty lines of a small text file under the store root."""
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._Path(f"{self.root}/{relative}"))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
         line = reader.readLine()
         while line is not None:
@@ -82,6 +89,9 @@ class VersionedStore:
         reader.close()
         return lines
 
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
     def publish(self, version: int) -> None:
         """Make every table written for ``version`` visible at once."""
         out = self._fs.create(self._Path(self._marker(version)), True)

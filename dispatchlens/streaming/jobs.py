@@ -170,43 +170,32 @@ def stream_daily_trends(emails: DataFrame, store: VersionedStore, checkpoint: st
     )
 
 
-def _segment(col: str) -> Column:
-    return F.floor(F.col(col) / F.lit(float(SEGMENT_IDS))).cast("long")
-
-
 # Width of a contact-id segment of the ledger stream's table layout.
 SEGMENT_IDS = 1 << 16
 
 
+def _segment(col: str) -> Column:
+    return F.floor(F.col(col) / F.lit(float(SEGMENT_IDS))).cast("long")
+
+
 class _SegmentMap:
     """Which folder holds the current rows of each (table, segment), per published version."""
 
     def __init__(self, store: VersionedStore):
         self.store = store
 
-    def _path(self, version: int):
-        return self.store._Path(f"{self.store.root}/_segments/{version}")
-
     def load(self, version: int | None) -> dict[tuple[str, int], str]:
         if version is None:
             return {}
-        jvm = self.store.spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(self.store._fs.open(self._path(version)), "UTF-8"))
         out = {}
-        line = reader.readLine()
-        while line is not None:
-            if line:
-                table, seg, path = line.split("\t")
-                out[(table, int(seg))] = path
-            line = reader.readLine()
-        reader.close()
+        for line in self.store.read_lines(f"_segments/{version}"):
+            table, seg, path = line.split("\t")
+            out[(table, int(seg))] = path
         return out
 
     def save(self, version: int, mapping: dict[tuple[str, int], str]) -> None:
-        out = self.store._fs.create(self._path(version), True)
-        text = "".join(f"{t}\t{seg}\t{path}\n" for (t, seg), path in sorted(mapping.items()))
-        out.write(bytearray(text, "utf-8"))
-        out.close()
+        lines = [f"{t}\t{seg}\t{path}" for (t, seg), path in sorted(mapping.items())]
+        self.store.write_lines(f"_segments/{version}", lines)
 
 
 def _current(spark: SparkSession, base: str, mapping: dict[tuple[str, int], str], table: str) -> DataFrame:
@@ -291,7 +280,7 @@ def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, s
         for table, root in (("decisions", state_root), ("contacts", contacts_root), ("ledger", ledger_root)):
             for seg in touched:
                 leaf = f"{root}/_seg={seg}"
-                if store._fs.exists(store._Path(leaf)):
+                if store.exists(leaf):
                     mapping[(table, seg)] = leaf
         all_state = spark.read.parquet(*sorted({p for (t, _), p in mapping.items() if t == "decisions"}))
         fresh_rows = all_state.where(F.col("_known") & ~F.col("_in_ledger")).select(
