@@ -3,21 +3,24 @@
 Parquet has no UPDATE or MERGE, and overwriting a path while reading it loses data.
 Every change therefore writes a new version folder, and a small marker file, written
 last, publishes it. Readers only ever see published versions, so a job that fails
-half way leaves the previous version in force, and a replayed job that writes the
-same version again is harmless.
+half way leaves the previous version in force. Each run writes into its own attempt
+folder inside a version and the marker names the attempt that completed, so a run
+that repeats a version never touches files another run wrote.
 
 Appends do not copy what is already there: an appended version holds only the new
 rows, plus a manifest naming the folders the whole version is made of.
 
 Layout under ``root``::
 
-    <root>/<table>/v=<n>/...           one folder per version (all rows, or new rows)
-    <root>/<table>/_manifest/<n>       for an appended version: one folder per line
-    <root>/_published/<n>              marker: every table of version n is complete
+    <root>/<table>/v=<n>/a=<run>/...   one folder per version and run (all rows, or new rows)
+    <root>/<table>/_manifest/<n>.<run> for an appended version: one folder per line
+    <root>/_published/<n>              marker naming the run whose tables of version n are complete
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 class VersionedStore:
@@ -30,10 +33,20 @@ class VersionedStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self.attempt = uuid.uuid4().hex[:12]
 
     # -- paths -------------------------------------------------------------
+    def attempt_of(self, version: int) -> str:
+        """The run whose files make up ``version``: the published one, else this run."""
+        marker = self._marker(version)
+        if self.exists(marker):
+            lines = self.read_lines(marker[len(self.root) + 1:])
+            if lines:
+                return lines[0]
+        return self.attempt
+
     def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+        return f"{self.root}/{table}/v={version}/a={self.attempt_of(version)}"
 
     def _marker(self, version: int) -> str:
         return f"{self.root}/_published/{version}"
@@ -44,7 +57,7 @@ class VersionedStore:
         """Write ``df`` as ``version`` of ``table``; replaces an unpublished attempt."""
         if self.is_published(version):
             raise ValueError(f"version {version} is already published")
-        path = self.version_path(table, version)
+        path = f"{self.root}/{table}/v={version}/a={self.attempt}"
         writer = df.write.mode("overwrite").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -58,12 +71,12 @@ class VersionedStore:
         referenced, not copied.
         """
         path = self.write(table, new_rows, version)
-        self.write_lines(f"{table}/_manifest/{version}", [*base, path])
+        self.write_lines(f"{table}/_manifest/{version}.{self.attempt}", [*base, path])
         return path
 
     def paths(self, table: str, version: int) -> list[str]:
         """Folders that make up ``version`` of ``table``."""
-        manifest = f"{table}/_manifest/{version}"
+        manifest = f"{table}/_manifest/{version}.{self.attempt_of(version)}"
         if not self.exists(f"{self.root}/{manifest}"):
             return [self.version_path(table, version)]
         return self.read_lines(manifest)
@@ -93,9 +106,10 @@ class VersionedStore:
         return bool(self._fs.exists(self._Path(path)))
 
     def publish(self, version: int) -> None:
-        """Make every table written for ``version`` visible at once."""
-        out = self._fs.create(self._Path(self._marker(version)), True)
-        out.close()
+        """Make every table this run wrote for ``version`` visible at once."""
+        if self.is_published(version):
+            raise ValueError(f"version {version} is already published")
+        self.write_lines(f"_published/{version}", [self.attempt])
 
     # -- reading -----------------------------------------------------------
     def is_published(self, version: int) -> bool:

@@ -188,14 +188,14 @@ class _SegmentMap:
         if version is None:
             return {}
         out = {}
-        for line in self.store.read_lines(f"_segments/{version}"):
+        for line in self.store.read_lines(f"_segments/{version}.{self.store.attempt_of(version)}"):
             table, seg, path = line.split("\t")
             out[(table, int(seg))] = path
         return out
 
     def save(self, version: int, mapping: dict[tuple[str, int], str]) -> None:
         lines = [f"{t}\t{seg}\t{path}" for (t, seg), path in sorted(mapping.items())]
-        self.store.write_lines(f"_segments/{version}", lines)
+        self.store.write_lines(f"_segments/{version}.{self.store.attempt}", lines)
 
 
 def _current(spark: SparkSession, base: str, mapping: dict[tuple[str, int], str], table: str) -> DataFrame:
@@ -225,19 +225,24 @@ def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, s
     """
     spark = outcomes.sparkSession
     segments = _SegmentMap(store)
-    base_contacts, base_ledger = f"{store.root}/base/contacts", f"{store.root}/base/ledger"
-    base_max = f"{store.root}/base/ledger_max"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if store.is_published(batch_id):
             return
         earlier = [v for v in store.published_versions() if v < batch_id]
+        mapping = segments.load(earlier[-1] if earlier else None)
         if not earlier:
-            contacts.withColumn("_seg", _segment("id")).write.mode("overwrite").partitionBy("_seg").parquet(base_contacts)
+            # The one-time segmented copy of the base tables, in this run's own folder.
+            base = f"{store.root}/base/a={store.attempt}"
+            contacts.withColumn("_seg", _segment("id")).write.mode("overwrite").partitionBy("_seg").parquet(
+                f"{base}/contacts")
             ledger.withColumn("_seg", F.coalesce(_segment("company_id"), F.lit(-1).cast("long"))).write.mode(
-                "overwrite").partitionBy("_seg").parquet(base_ledger)
-            ledger.agg(F.max("id").alias("base")).write.mode("overwrite").parquet(base_max)
-        mapping = segments.load(earlier[-1] if earlier else None)
+                "overwrite").partitionBy("_seg").parquet(f"{base}/ledger")
+            ledger.agg(F.max("id").alias("base")).write.mode("overwrite").parquet(f"{base}/ledger_max")
+            for name in ("contacts", "ledger", "ledger_max"):
+                mapping[(f"base_{name}", -1)] = f"{base}/{name}"
+        base_contacts, base_ledger = mapping[("base_contacts", -1)], mapping[("base_ledger", -1)]
+        base_max = mapping[("base_ledger_max", -1)]
         fresh = (
             batch.where(~is_exhausted())
             .groupBy("company_id")
@@ -299,13 +304,13 @@ def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, s
 def contacts_as_of(store: VersionedStore, version: int) -> DataFrame:
     """The contacts table published by ``stream_ledger`` at ``version``."""
     mapping = _SegmentMap(store).load(version)
-    return _current(store.spark, f"{store.root}/base/contacts", mapping, "contacts")
+    return _current(store.spark, mapping[("base_contacts", -1)], mapping, "contacts")
 
 
 def ledger_as_of(store: VersionedStore, version: int) -> DataFrame:
     """The ledger published by ``stream_ledger`` at ``version``."""
     mapping = _SegmentMap(store).load(version)
-    rows = _current(store.spark, f"{store.root}/base/ledger", mapping, "ledger")
+    rows = _current(store.spark, mapping[("base_ledger", -1)], mapping, "ledger")
     inserted = [v for v in store.published_versions() if v <= version and store.has_table("inserted", v)]
     if inserted:
         rows = rows.unionByName(store.spark.read.parquet(store.version_path("inserted", inserted[-1])))

@@ -25,3 +25,17 @@ def test_versions_publish_append_and_replay(spark):
     assert store.paths("t", 1)[0] == store.version_path("t", 0)
     with pytest.raises(ValueError):
         store.write("t", base, 1)
+
+
+def test_repeating_a_version_never_touches_another_runs_files(spark):
+    import os
+
+    root = f"{shared_folder(spark)}/tests/store-{uuid.uuid4().hex[:8]}"
+    first, second = VersionedStore(spark, root), VersionedStore(spark, root)
+    first.write("t", spark.createDataFrame([(1,)], "id long"), 0)  # this run stops before publishing
+    left = first.version_path("t", 0)
+    second.write("t", spark.createDataFrame([(2,)], "id long"), 0)
+    second.publish(0)
+    local = left[len("file:"):] if left.startswith("file:") else left
+    assert os.path.isdir(local) and os.listdir(local)
+    assert [r.id for r in VersionedStore(spark, root).read("t").collect()] == [2]
