@@ -407,3 +407,43 @@ def test_finished_batch_moves_resume_point(spark):
     assert outcomes.resume_checkpoint(outs, batch_rows).first().last_processed_id == 9
     none = outcomes_df(spark, [(1, ts(2024, 1, 1), 7, "s", False, "quota")])
     assert outcomes.resume_checkpoint(none, batch_rows).first().last_processed_id == 0
+
+
+def test_send_window_flags_at_boundaries(spark):
+    from dispatchlens.operators import attempts
+
+    rows = attempts_df(spark, [
+        {"id": 1, "company_name": "x", "hr_email": "x", "status": "sent", "sent_date": ts(2024, 3, 30, 10, 30)},  # Sat
+        {"id": 2, "company_name": "x", "hr_email": "x", "status": "sent", "sent_date": ts(2024, 3, 26, 9, 0)},  # Tue
+        {"id": 3, "company_name": "x", "hr_email": "x", "status": "sent", "sent_date": ts(2024, 3, 25, 11, 0)},  # Mon
+        {"id": 4, "company_name": "x", "hr_email": "x", "status": "sent", "sent_date": ts(2024, 3, 28, 18, 0)},  # Thu
+        {"id": 5, "company_name": "x", "hr_email": "x", "status": "sent", "sent_date": None},
+    ])
+    got = {r.id: (r.optimal_hour, r.avoided_hour, r.best_day) for r in attempts.send_window_flags(rows).collect()}
+    assert got == {1: (True, False, False), 2: (True, False, True), 3: (False, False, False),
+                   4: (False, True, True), 5: (None, None, None)}
+
+
+def test_provider_caps_for_odd_addresses(spark):
+    from dispatchlens.operators import senders
+
+    accounts = spark.createDataFrame(
+        [(0, "a", None, None, "Someone@GMAIL.com", None, None, None, None, True),
+         (1, "b", None, None, "a@b@hotmail.com", None, None, None, None, True),
+         (2, "c", None, None, "no-at-sign", None, None, None, None, True),
+         (3, "d", None, None, "x@outlook.com.example.org", None, None, None, None, True)], schemas.SENDER_ACCOUNTS)
+    got = {r.pos: (r.domain, r.daily_cap) for r in senders.sender_daily_caps(accounts).collect()}
+    assert got == {0: ("gmail.com", 500), 1: ("hotmail.com", 300), 2: (None, 100), 3: ("outlook.com.example.org", 100)}
+
+
+def test_reconcile_ignores_case_and_outer_spaces(spark):
+    from dispatchlens.operators import sendlog
+
+    log = spark.createDataFrame([(2, "s", " A@Example.com", "2024-01-01 00:00:00", "success", "A"),
+                                 (3, "s", "b@example.com", "2024-01-01 00:00:00", "failed", "B"),
+                                 (4, "s", "   ", "", "failed", "C")], schemas.SEND_LOG)
+    led = attempts_df(spark, [{"id": 1, "company_name": "A", "hr_email": "a@example.COM\t", "status": "sent"},
+                              {"id": 2, "company_name": "D", "hr_email": "d@example.com", "status": "sent"},
+                              {"id": 3, "company_name": "D", "hr_email": "D@example.com", "status": "failed"}])
+    got = {r.address: (r.log_lines, r.ledger_rows, r.side) for r in sendlog.reconcile_send_log_ledger(log, led).collect()}
+    assert got == {"b@example.com": (1, 0, "log_only"), "d@example.com": (0, 2, "ledger_only")}
