@@ -447,3 +447,32 @@ def test_reconcile_ignores_case_and_outer_spaces(spark):
                               {"id": 3, "company_name": "D", "hr_email": "D@example.com", "status": "failed"}])
     got = {r.address: (r.log_lines, r.ledger_rows, r.side) for r in sendlog.reconcile_send_log_ledger(log, led).collect()}
     assert got == {"b@example.com": (1, 0, "log_only"), "d@example.com": (0, 2, "ledger_only")}
+
+
+def test_report_parameters(spark):
+    cs = companies_df(spark, [
+        {"id": 1, "company_name": "A", "status": "sent", "sent_timestamp": ts(2024, 3, 31, 8)},
+        {"id": 2, "company_name": "B", "status": "failed", "sent_timestamp": ts(2024, 3, 31, 9)},
+        {"id": 3, "company_name": "C", "status": "sent", "sent_timestamp": ts(2024, 3, 30, 9)},
+        {"id": 4, "company_name": "D", "status": "pending"},
+        {"id": 5, "company_name": "E", "status": "pending"},
+    ])
+    q = contacts.daily_quota(cs, AS_OF, daily_limit=2).first()
+    assert (q.sent_today, q.remaining, q.limit_reached) == (2, 0, True)
+    assert [r.id for r in contacts.pending_contacts(cs, limit=1).collect()] == [4]
+    assert [r.id for r in contacts.sent_report(cs, dt.date(2024, 3, 30)).collect()] == [3]
+    assert [r.id for r in contacts.attempted_report(cs).collect()] == [2, 1, 3]
+
+
+def test_named_campaign_view_and_tail_with_copies(spark):
+    camps = spark.createDataFrame([(1, "a", None, ts(2024, 1, 1), None, 1, 0, 0, 0.0, "active"),
+                                   (2, "b", None, ts(2024, 1, 2), None, 1, 0, 0, 0.0, "active")], schemas.CAMPAIGNS)
+    emails = attempts_df(spark, [
+        {"id": i, "campaign_id": 1 + i % 2, "company_name": "x", "hr_email": "x", "status": "failed",
+         "sent_date": ts(2024, 1, 1, i)} for i in range(6)])
+    assert sorted(r.id for r in campaigns.campaign_emails(emails, camps, name="b").collect()) == [1, 3, 5]
+    assert [r.id for r in campaigns.failed_emails(emails, camps, limit=2).collect()] == [5, 4]
+    lines = spark.createDataFrame([("h/x.log", i, f"l{i}") for i in range(1, 15)] + [("h/x.log", 14, "l14")],
+                                  schemas.AUDIT_LINES)
+    tail = [r.line_no for r in runlog.tail_run_log(lines).collect()]
+    assert tail == list(range(5, 15))
