@@ -476,3 +476,27 @@ def test_named_campaign_view_and_tail_with_copies(spark):
                                   schemas.AUDIT_LINES)
     tail = [r.line_no for r in runlog.tail_run_log(lines).collect()]
     assert tail == list(range(5, 15))
+
+
+def test_more_parameters_and_empty_inputs(spark):
+    cs = companies_df(spark, [
+        {"id": 1, "company_name": "A", "hr_email": "a@example.com", "status": "sent", "sent_timestamp": ts(2024, 3, 1)},
+        {"id": 7, "company_name": "B", "hr_email": "b@example.com", "status": "sent", "sent_timestamp": ts(2024, 3, 2)},
+    ])
+    empty_ledger = spark.createDataFrame([], schemas.ATTEMPTS)
+    names = spark.createDataFrame([(0, "B"), (1, "A")], "pos long, name string")
+    rows = ledger.mark_sent_by_name(cs, empty_ledger, names, AS_OF).orderBy("id").collect()
+    assert [(r.id, r.company_id) for r in rows] == [(1, 7), (2, 1)]
+    assert [r.company_id for r in ledger.sync_missing_ledger(cs, empty_ledger, min_id=5).collect()] == [7]
+
+    camps = spark.createDataFrame(
+        [(1, "old", None, ts(2023, 1, 1), ts(2023, 1, 2), 1, 1, 0, 100.0, "completed"),
+         (2, "open", None, ts(2023, 1, 1), None, 1, 0, 0, 0.0, "completed"),
+         (3, "live", None, ts(2023, 1, 1), ts(2023, 1, 2), 1, 0, 0, 0.0, "active")], schemas.CAMPAIGNS)
+    r = campaigns.apply_retention(empty_ledger, camps, AS_OF, 30).first()
+    assert (r.deleted_campaigns, r.kept_campaigns, r.deleted_emails, r.kept_emails) == (1, 2, 0, 0)
+
+    prof = contacts.profile_contacts(raw_df(spark, [])).first()
+    assert prof.total_rows == 0 and prof.completion_rate is None
+    summary = campaigns.campaigns_summary(spark.createDataFrame([], schemas.CAMPAIGNS)).first()
+    assert summary.name == "All Campaigns" and summary.total_sent is None and summary.success_rate is None
