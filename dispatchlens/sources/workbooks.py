@@ -13,11 +13,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens import schemas
@@ -124,6 +126,9 @@ def read_contact_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx")
     Sheets without a company_name or hr_email header give NULLs there; the contact
     load then drops those rows.
     """
+    # Ship this module's decoding functions with the task, so executors need not have
+    # the package installed; they only use the standard library and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # binaryFile never splits a file and packs whole files into partitions of at most
     # spark.sql.files.maxPartitionBytes, which bounds the bytes a task decodes at once.
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
