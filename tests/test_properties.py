@@ -159,3 +159,26 @@ def test_approx_daily_recipients_within_five_percent(spark, sf001):
     for day, (n, d) in exact.items():
         assert got[day][0] == n
         assert abs(got[day][1] - d) <= 0.05 * d
+
+
+def _python_label(n: int) -> str:
+    # Divide by 1024 while at least 1024 and below GB; one decimal as Python prints it.
+    if n == 0:
+        return "0 B"
+    value, units = float(n), ["B", "KB", "MB", "GB"]
+    i = 0
+    while value >= 1024 and i < len(units) - 1:
+        value /= 1024
+        i += 1
+    return f"{value:.1f} {units[i]}"
+
+
+def test_size_labels_round_like_python(spark):
+    from dispatchlens.functions.text import format_size
+
+    rnd = random.Random(13)
+    sizes = [rnd.randint(0, 10 ** rnd.randint(1, 13)) for _ in range(3000)]
+    sizes += [1023, 1024, 1075, 1126, 1177, 1024 ** 2 - 1, 1024 ** 3, 1024 ** 4, 5 * 1024 ** 5]
+    df = spark.createDataFrame([(s,) for s in sizes], "n long")
+    got = [r.s for r in df.select(format_size("n").alias("s")).collect()]
+    assert got == [_python_label(s) for s in sizes]
