@@ -1,4 +1,5 @@
-"""Scale-out building blocks checked against brute-force Python on small made-up rows."""
+"""Properties checked against brute-force Python on small made-up rows, and invariants of the jobs
+(idempotent get-or-create and ledger sync, balanced sender rotation, sketch error bounds)."""
 
 from __future__ import annotations
 
