@@ -19,7 +19,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # The moment all reports are taken at unless a caller passes another one.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 
-STRICT_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+STRICT_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def as_utc(value: dt.datetime | None) -> dt.datetime:

@@ -85,10 +85,10 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 
 
 # --- campaign reports -----------------------------------------------------
-def campaign_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overall attempt statistics across all campaigns, and how many campaign names exist."""
+def campaign_stats(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Attempt statistics across all campaigns, or of the one called ``name``."""
     t = Tables(spark, tables_dir)
-    return campaigns.campaign_stats(t.sent_emails, t.campaigns)
+    return campaigns.campaign_stats(t.sent_emails, t.campaigns, name)
 
 
 def campaign_stats_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,9 +97,9 @@ def campaign_stats_by_campaign(spark: SparkSession, tables_dir: str) -> DataFram
     return campaigns.campaign_stats_by_campaign(t.sent_emails, t.campaigns)
 
 
-def campaigns_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One 'All Campaigns' row: date span, summed totals and the plain mean success rate."""
-    return campaigns.campaigns_summary(Tables(spark, tables_dir).campaigns)
+def campaigns_summary(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """One 'All Campaigns' row (date span, summed totals, plain mean success rate), or the row called ``name``."""
+    return campaigns.campaigns_summary(Tables(spark, tables_dir).campaigns, name)
 
 
 def recent_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
 
 def year_from_text(c: Column) -> Column:
     """A year cell as an integer: '1999' and '1999.0' give 1999; blank or text gives NULL."""
-    number = c.try_cast("double")
+    number = F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*\z"), c.try_cast("double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(2.0**31))
     return F.when(finite, number.cast("int"))
 

@@ -16,8 +16,9 @@ those edges alone; every other contact is a cluster of one. Rounds repeat until
 label changes. Each round's labels are written as Parquet
 to a fresh folder under the session's shared folder and read back, so lineage stays
 one round long and a lost executor recomputes at most one round; earlier rounds'
-folders, which this run made, are removed as it goes. Joins on a hot key or hot
-label are split by adaptive skew-join handling.
+folders, which this run made, are removed as it goes. Labels of keys and sizes of
+clusters are written before they are joined: adaptive skew handling splits a hot key in
+a join of two plain tables, but not in a join to an aggregate on the same key.
 """
 
 from __future__ import annotations
@@ -57,7 +58,9 @@ def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> Dat
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
     previous = None
     for round_no in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
+        # Written, so the join below is between plain tables: only then is a hot key split.
+        key_label = _materialize(
+            edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label")), f"{work}/keys={round_no}")
         via_keys = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("cand"))
         stepped = labels.join(via_keys, "id", "left").select(
             "id", F.col("label").alias("old"),
@@ -81,7 +84,7 @@ def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> Dat
             break
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = _materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size")), f"{work}/sizes")
     linked = labels.join(sizes, "label")
     return contacts.select("id").join(linked, "id", "left").select(
         "id",

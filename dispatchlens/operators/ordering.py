@@ -4,8 +4,9 @@ A global ``row_number()`` or an unpartitioned running window runs on a single
 partition. These helpers give the same results with the work spread out:
 
 * ``assign_dense_ids`` numbers rows 1..n in a given order: range-partition, sort
-  within partitions, count per partition, and add the broadcast running offsets
-  (the offsets table has one row per partition).
+  within partitions, write the rows with their partition and position, count the
+  written rows per partition, and add the broadcast running offsets (the offsets
+  table has one row per partition).
 * ``running_aggregate`` computes a running sum or max along an ordered column by
   cutting the order into fixed-width blocks: one small table of block totals gives
   each block its starting value, and a window inside each block does the rest. A hot
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchlens.session import fresh_folder
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -32,6 +35,9 @@ def assign_dense_ids(
     ``base`` is an int or a one-row DataFrame with a single numeric column (for
     example the largest id already in a table). Ties in ``order_cols`` are numbered
     in an unspecified order.
+
+    The ordered rows are written once to the shared folder. Counts and numbers must come
+    from the same partitions: a range shuffle that runs twice draws its borders anew.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,7 +47,11 @@ def assign_dense_ids(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _PART_SHIFT))
         .withColumn("_pos", F.col("_mid") - F.shiftleft("_part", _PART_SHIFT))
+        .drop("_mid")
     )
+    path = fresh_folder(spark, "ordered_rows")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -53,7 +63,7 @@ def assign_dense_ids(
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(id_col, (F.col("_base") + F.col("_before") + F.col("_pos") + F.lit(1)).cast("long"))
-        .drop("_mid", "_part", "_pos", "_before", "_base")
+        .drop("_part", "_pos", "_before", "_base")
     )
 
 

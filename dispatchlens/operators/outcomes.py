@@ -129,8 +129,14 @@ FROM i GROUP BY sender_email, iv
 
 
 def exhausted_senders(outcomes: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Senders with a cooldown interval open at ``as_of`` (one column, distinct)."""
-    return sender_cooldowns(outcomes, as_of).where("open_at_as_of").select("sender_email").distinct()
+    """Senders with a cooldown interval open at ``as_of`` (one column, distinct).
+
+    An interval is open exactly when the sender had an exhausted outcome in the hold time
+    up to ``as_of``, so only that stretch of the outcomes is read.
+    """
+    as_of = as_utc(as_of)
+    recent = (F.col("ts") > F.lit(as_of - COOLDOWN)) & (F.col("ts") <= F.lit(as_of))
+    return outcomes.where(recent & is_exhausted()).select("sender_email").distinct()
 
 
 def sender_cap_breaches(outcomes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ and plain-text audit logs."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,11 +87,14 @@ def read_sender_accounts(spark: SparkSession, path: str) -> DataFrame:
 def read_exhausted_senders(spark: SparkSession, path: str) -> DataFrame:
     """The exhausted-sender file (a JSON array of addresses) as a distinct set.
 
-    A missing, empty or corrupt file gives no rows.
+    A missing, empty or corrupt file gives no rows. Any other failure to read is raised.
     """
     try:
         text = spark.read.text(path, wholetext=True)
-    except Exception:  # a missing file means nobody is exhausted
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # A missing file means that nobody is exhausted.
         return spark.createDataFrame([], "sender_email STRING")
     arr = F.from_json(F.col("value"), "ARRAY<STRING>")
     return text.select(F.explode(arr).alias("sender_email")).where(F.col("sender_email").isNotNull()).distinct()

@@ -29,6 +29,7 @@ _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
+REQUIRED_COLUMNS = ["company_name", "hr_email"]
 SHEET_COLUMNS = [f.split()[0] for f in schemas.RAW_CONTACTS.split(", ")][2:]
 
 
@@ -110,6 +111,9 @@ def _sheet_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             header = [(h or "").strip() for h in rows[0][1]]
             index = {name: i for i, name in enumerate(header) if name}
+            missing = [c for c in REQUIRED_COLUMNS if c not in index]
+            if missing:
+                raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
             for row_no, values in rows[1:]:
                 out["src_file"].append(path)
                 out["src_row"].append(row_no)
@@ -123,8 +127,8 @@ def _sheet_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_contact_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Raw contact rows of every workbook under ``path`` matching ``glob``.
 
-    Sheets without a company_name or hr_email header give NULLs there; the contact
-    load then drops those rows.
+    A sheet whose header lacks company_name or hr_email fails the read with an error
+    that names the file and the column. An empty sheet has no rows.
     """
     # Ship this module's decoding functions with the task, so executors need not have
     # the package installed; they only use the standard library and pandas.

@@ -22,6 +22,7 @@ applied exactly once across stops and restarts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +64,12 @@ def _latest_or_empty(store: VersionedStore, table: str, schema: str) -> DataFram
 
 
 def _merge_by_key(previous: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``changed`` replace rows of ``previous`` with the same key."""
+    """Rows of ``changed`` replace rows of ``previous`` with the same key; NULL keys match."""
     if previous is None:
         return changed
-    return previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+    renewed = changed.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+    return previous.join(renewed, same, "left_anti").unionByName(changed)
 
 
 def _run(query_df: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
@@ -92,6 +95,9 @@ def _keyed_sink(store: VersionedStore, table: str, keys: list[str],
         if earlier:
             previous = store.read(table, earlier[-1])
         rows = finish(batch) if finish else batch
+        # Written first: the merge uses the rows twice, and the stream's state must run once.
+        changes = store.write(f"{table}_changes", rows, batch_id)
+        rows = store.spark.read.schema(rows.schema).parquet(changes)
         store.write(table, _merge_by_key(previous, rows, keys), batch_id)
         store.publish(batch_id)
 
@@ -198,10 +204,16 @@ class _SegmentMap:
         self.store.write_lines(f"_segments/{version}.{self.store.attempt}", lines)
 
 
+def _read_segments(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A segmented base copy with its segment column; an empty table has no files to infer from."""
+    ddl = {"contacts": "companies", "ledger": "ledger"}[table]
+    return spark.read.schema(schemas.struct(schemas.TABLES[ddl]).add("_seg", "long")).parquet(base)
+
+
 def _current(spark: SparkSession, base: str, mapping: dict[tuple[str, int], str], table: str) -> DataFrame:
     """Rows of ``table``: the base copy of untouched segments plus the latest touched ones."""
     touched = sorted(seg for (t, seg) in mapping if t == table)
-    rows = spark.read.parquet(base)
+    rows = _read_segments(spark, base, table)
     if touched:
         rows = rows.where(~F.col("_seg").isin(touched))
     rows = rows.drop("_seg")
@@ -262,14 +274,14 @@ def stream_ledger(outcomes: DataFrame, contacts: DataFrame, ledger: DataFrame, s
         state = merged.groupBy("company_id").agg(
             F.max_by(F.struct("seq", "ts", "success"), "seq").alias("_d")
         ).select("company_id", "_d.seq", "_d.ts", "_d.success")
-        seg_contacts = spark.read.parquet(base_contacts).where(F.col("_seg").isin(touched)).drop("_seg")
-        seg_ledger = spark.read.parquet(base_ledger).where(F.col("_seg").isin(touched)).drop("_seg")
+        seg_contacts = _read_segments(spark, base_contacts, "contacts").where(F.col("_seg").isin(touched)).drop("_seg")
+        seg_ledger = _read_segments(spark, base_ledger, "ledger").where(F.col("_seg").isin(touched)).drop("_seg")
         in_ledger = seg_ledger.select("company_id").distinct().withColumn("_in_ledger", F.lit(True))
         names = seg_contacts.select(F.col("id").alias("company_id"), F.col("company_name").alias("_name"),
-                                    F.col("hr_email").alias("_email"))
+                                    F.col("hr_email").alias("_email"), F.lit(True).alias("_found"))
         enriched = state.join(names, "company_id", "left").join(in_ledger, "company_id", "left").select(
             "company_id", "seq", "ts", "success", "_name", "_email",
-            F.col("_name").isNotNull().alias("_known"),
+            F.coalesce("_found", F.lit(False)).alias("_known"),
             F.coalesce(F.col("_in_ledger"), F.lit(False)).alias("_in_ledger"),
             _segment("company_id").alias("_seg"),
         )

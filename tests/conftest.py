@@ -22,7 +22,6 @@ def spark():
     session = local_session(8)
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
