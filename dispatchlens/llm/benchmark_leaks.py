@@ -103,8 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, wi
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Texts that hold a benchmark item: id, item, similarity, and the passage's start and end.
 
-    One row for each pair of a text and an item in it, with its most similar passage; positions
-    count characters, and the end is exclusive. Whole texts are searched. NULL and empty texts or
+    One row for each pair of a text and an item in it, with its most similar passage, the
+    first of equals; positions count characters, and the end is exclusive. Whole texts are searched. NULL and empty texts or
     items match nothing; repeated rows repeat their finds. The benchmark is searched for in
     passes of about ``ITEMS_A_PASS`` items, so a task never holds more of them.
     """

@@ -9,9 +9,13 @@ characters. All of it runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchlens.llm.spark_io import written
+
 SCOPE = 160
 
 #: Certain findings: kind, part, pattern, group whose length counts, least length.
@@ -26,6 +30,9 @@ WEAK = (
     ("blob", "secret", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{39,}[A-Za-z0-9+/=](?![A-Za-z0-9+/])", 0, 40),
     ("endpoint", "endpoint", r"""(?:https?|s3|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp)://[^\s"'<>]+""", 0, 8),
 )
+#: A text can only hold a finding if it has one of these in lower case, or a run of key characters.
+_HINTS = ("passw", "secret", "token", "api", "user", "login", "client", "account", "akia", "://")
+_RUNS = (r"[0-9a-f]{24}", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{39}")
 _KINDS = [k[0] for k in (*CERTAIN, *WEAK)]
 
 
@@ -54,7 +61,10 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     kinds = [(i, *k) for i, k in enumerate((*CERTAIN, *WEAK))]
     text = F.col("text")
-    found = docs.select(*_key(id_col, text_col)).select("id", "text_hash", F.explode(F.concat(*(_matches(text, *k) for k in kinds))).alias("m")).select("id", "text_hash", "m.*").distinct()
+    low = F.lower("text")
+    likely = reduce(Column.__or__, [*(low.contains(hint) for hint in _HINTS), *(text.rlike(run) for run in _RUNS)])
+    found = docs.select(*_key(id_col, text_col)).where(likely).select("id", "text_hash", F.explode(F.concat(*(_matches(text, *k) for k in kinds))).alias("m")).select("id", "text_hash", "m.*").distinct()
+    found = written(found, "credential_matches")  # used three times below
     until = Window.partitionBy("id", "text_hash", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     spans = (found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(until).cast("long")).where("counts")
              .select("id", "text_hash", "kind", "part", (F.col("end") - F.col("size")).alias("start"), "end", (F.col("kind") < len(CERTAIN)).alias("certain")))
