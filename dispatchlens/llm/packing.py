@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dispatchlens.llm.tokens import word_slices
 
 GROUP_BYTES = 24 << 20
+SLICE_BYTES = 2 << 20
 _KEPT_WORDS = 400_000
 
 
@@ -81,16 +82,29 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_str(definition)
+        self.border = next(((i, t.content) for i, t in self.encoder.get_added_tokens_decoder().items() if t.special), None)
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
         self.begins, self.sizes, self.pool, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32), 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and how many each has.
+
+        A special token between words keeps them apart, which is faster than a call for each.
+        """
+        if self.border and not any(self.border[1] in w for w in words):
+            mark, text = self.border
+            runs = [text.join([*words[i:i + 2000], ""]) for i in range(0, len(words), 2000)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.encoder.encode_batch_fast(runs, add_special_tokens=False)])
+            marks = np.flatnonzero(ids == mark)
+            return ids[ids != mark], np.diff(marks, prepend=-1) - 1
         encoded = [e.ids for e in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+        return np.array([i for e in encoded for i in e], np.uint32), np.array([len(e) for e in encoded], np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        ids, sizes = self._encoded(words)
         known, first = len(self.slots), self.used
         self.slots.update(zip(hashes, range(known, known + len(hashes)), strict=True))
         self.begins = _with_room(self.begins, known + len(hashes))
@@ -102,7 +116,7 @@ class WordTokenizer:
         self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for words in word_slices(texts):
+        for words in word_slices(texts, SLICE_BYTES):
             if len(self.slots) > _KEPT_WORDS:
                 self._forget()
             distinct, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
