@@ -555,8 +555,12 @@ def sync_summary(spark: SparkSession, tables_dir: str, min_id: int = 0) -> DataF
 
 def mark_sent_by_name(spark: SparkSession, tables_dir: str, names: list[str] | DataFrame | None = None,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Append 'success' ledger rows for listed company names as a new ledger version."""
+    """Append 'success' ledger rows for listed company names as a new ledger version.
+
+    ``names`` defaults to the ``names_to_mark`` table.
+    """
     t = Tables(spark, tables_dir)
+    names = t.names_to_mark if names is None else names
     rows = ledger.mark_sent_by_name(t.companies, t.ledger, names, as_of)
     store = _store(spark, "ledger")
     version = store.next_version()

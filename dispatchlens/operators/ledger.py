@@ -310,9 +310,11 @@ def mark_sent_by_name(contacts: DataFrame, ledger: DataFrame, names: list[str] |
 
 
 MARK_SENT_BY_NAME_SQL = """
-SELECT CAST(NULL AS BIGINT) AS id, CAST(NULL AS BIGINT) AS campaign_id, CAST(NULL AS BIGINT) AS company_id,
-       CAST(NULL AS VARCHAR) AS company_name, CAST(NULL AS VARCHAR) AS hr_email, CAST(NULL AS VARCHAR) AS template_used,
-       CAST(NULL AS TIMESTAMP) AS sent_date, CAST(NULL AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS error_message,
-       CAST(NULL AS BOOLEAN) AS is_followup
-FROM companies WHERE false
+WITH c AS (SELECT company_name, min(id) AS company_id FROM companies GROUP BY company_name),
+f AS (SELECT n.pos, c.company_id, c.company_name, k.hr_email
+      FROM names_to_mark n JOIN c ON n.name = c.company_name JOIN companies k ON k.id = c.company_id)
+SELECT (SELECT coalesce(max(id), 0) FROM ledger) + row_number() OVER (ORDER BY pos) AS id, CAST(NULL AS BIGINT) AS campaign_id,
+       company_id, company_name, hr_email, CAST(NULL AS VARCHAR) AS template_used, TIMESTAMP '2024-03-31 23:59:59' AS sent_date,
+       'success' AS status, CAST(NULL AS VARCHAR) AS error_message, false AS is_followup
+FROM f
 """

@@ -14,7 +14,7 @@ import pytest
 from dispatchlens.session import local_session
 
 TABLES = ["companies", "raw_contacts", "sent_emails", "ledger", "outcomes", "send_log", "audit_lines", "campaigns",
-          "templates", "sender_accounts", "attachment_files", "schedule_requests"]
+          "templates", "sender_accounts", "attachment_files", "schedule_requests", "names_to_mark"]
 
 
 @pytest.fixture(scope="session")
