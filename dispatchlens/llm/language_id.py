@@ -9,6 +9,7 @@ have not seen, then makes the probabilities honest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,7 +122,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000) -> Langua
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [gram_counts(t.as_py()).astype(np.uint32).tobytes() for t in batch["text"]]
+            counts = [zlib.compress(gram_counts(t.as_py()).astype(np.uint32).tobytes(), 1) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch["lang"]], names=["counts", "lang"])
 
     frequency, texts = document_frequencies(rows)
@@ -132,12 +133,13 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000) -> Langua
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return LanguageModel([UNKNOWN], idf, np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32))
-    counts = np.stack([np.frombuffer(r["counts"], np.uint32) for r in sample])
-    labels = np.array([languages.index(r["lang"]) for r in sample])
-    held = np.arange(len(counts)) % 5 == 4
-    model = LanguageModel(languages, idf, *fit_ftrl(counts[~held], labels[~held], len(languages), idf))
-    if held.any():
-        model.temperature = fit_temperature(model, counts[held], labels[held])
+
+    def unpacked(rows: list) -> tuple[np.ndarray, np.ndarray]:
+        return np.stack([np.frombuffer(zlib.decompress(r["counts"]), np.uint32) for r in rows]), np.array([languages.index(r["lang"]) for r in rows])
+
+    model = LanguageModel(languages, idf, *fit_ftrl(*unpacked([r for i, r in enumerate(sample) if i % 5 < 4]), len(languages), idf))
+    if held := sample[4::5]:
+        model.temperature = fit_temperature(model, *unpacked(held))
     return model
 
 
