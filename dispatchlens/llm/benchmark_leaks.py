@@ -42,37 +42,55 @@ class ItemGroup:
             near = (values[:, None] ^ _NEAR).ravel()
             order = np.argsort(near, kind="stable")
             first = np.searchsorted(near[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.index.append((np.diff(first) > 0, first, np.repeat(np.arange(len(members)), len(_NEAR))[order]))
+            listed = np.repeat(np.arange(len(members)), len(_NEAR))[order]
+            self.index.append((np.diff(first) > 0, first[:-1], np.diff(first), listed))
 
     def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, member) of every pair within ``RADIUS`` bits."""
         windows, members = [], []
-        values = fingerprints.view("<u2").reshape(-1, BLOCKS)
-        for block, (used, first, listed) in enumerate(self.index):
-            hit = np.flatnonzero(used[values[:, block]])
-            value = values[hit, block].astype(np.int64)
-            begin, size = first[value], first[value + 1] - first[value]
-            window = np.repeat(hit, size)
-            member = listed[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(len(window))]
-            near = np.bitwise_count(fingerprints[window] ^ self.fingerprints[member]) <= RADIUS
+        for block, (used, first, sizes, listed) in enumerate(self.index):
+            values = (fingerprints >> np.uint64(block * BLOCK_BITS)).astype(np.uint16).astype(np.intp)
+            window = np.flatnonzero(used.take(values))
+            values = values.take(window)
+            size = sizes.take(values)
+            window = np.repeat(window, size)
+            member = listed.take(np.repeat(first.take(values) - np.cumsum(size) + size, size) + np.arange(len(window)))
+            near = np.flatnonzero(np.bitwise_count(fingerprints.take(window) ^ self.fingerprints.take(member)) <= RADIUS)
             windows.append(window[near])
             members.append(member[near])
         pairs = np.unique(np.concatenate(windows) * len(self.members) + np.concatenate(members))
         return pairs // len(self.members), pairs % len(self.members)
 
 
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running sums, from 0, of each bit of the hashes; they wrap, and differences do not mind."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.zeros((len(hashes) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
-    return sums
+class BitSums:
+    """Running sums of each bit of some hashes, several counters to a 64-bit lane.
 
+    Counters spill into their neighbours as they grow, but the difference of two lanes is right
+    as long as its own counters are: those of a window stay below half of a counter's range.
+    """
 
-def window_fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of ``size`` words."""
-    majority = (sums[size:] - sums[:-size]) > size // 2
-    return np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.lanes = hashes, {}
+
+    def fingerprints(self, size: int) -> np.ndarray:
+        """SimHash of each run of ``size`` words."""
+        width = next(w for w in (8, 16, 32) if size < 1 << w - 1)
+        ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
+        if width not in self.lanes:
+            self.lanes[width] = np.zeros((width, len(self.hashes) + 1), dtype=np.uint64)
+            for bit, lane in enumerate(self.lanes[width]):
+                np.cumsum(self.hashes >> np.uint64(bit) & ones, out=lane[1:])
+        # With this added, a counter's top bit is set when most words of the window have the bit.
+        lift = ones * np.uint64((1 << width - 1) - 1 - size // 2)
+        top = ones << np.uint64(width - 1)
+        out = np.zeros(len(self.hashes) + 1 - size, dtype=np.uint64)
+        for bit, lane in enumerate(self.lanes[width]):
+            most = lane[size:] - lane[:-size]
+            most += lift
+            most &= top
+            most >>= np.uint64(width - 1 - bit)
+            out |= most
+        return out
 
 
 def group_items(items: list[np.ndarray]) -> list[ItemGroup]:
@@ -84,7 +102,7 @@ def group_items(items: list[np.ndarray]) -> list[ItemGroup]:
             groups.append([])
         groups[-1].append(i)
     sizes = [len(items[g[0]]) for g in groups]
-    return [ItemGroup(n, g, np.array([window_fingerprints(bit_sums(items[i][:n]), n)[0] for i in g], dtype=np.uint64)) for n, g in zip(sizes, groups, strict=True)]
+    return [ItemGroup(n, g, np.array([BitSums(items[i][:n]).fingerprints(n)[0] for i in g], dtype=np.uint64)) for n, g in zip(sizes, groups, strict=True)]
 
 
 def weighted_shingles(hashes: np.ndarray, width: int) -> Counter:
@@ -99,6 +117,32 @@ def similarity(a: Counter, b: Counter) -> float:
     return common / max(1, a.total() + b.total() - common)
 
 
+class ShingleBound:
+    """A quick upper limit of the similarity of a passage to an item.
+
+    It counts the passage's shingles that any item holds, which are never fewer than those
+    that the one item shares with it.
+    """
+
+    def __init__(self, items: list[np.ndarray], width: int, threshold: float):
+        self.width, self.threshold = width, threshold
+        self.held = np.zeros(1 << 20, dtype=bool)
+        for item in items:
+            self.held[self._slots(item)] = True
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        none = np.zeros(0, np.int64)
+        return (shingles(Words(0, np.array([0, len(hashes)]), hashes, none, none, none, none), self.width)[0] >> np.uint64(44)).astype(np.intp)
+
+    def possible(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, item_words: np.ndarray) -> np.ndarray:
+        """Which passages, from word ``start`` to ``end``, can reach the threshold."""
+        known = np.concatenate([[0], np.cumsum(self.held.take(self._slots(hashes)))])
+        own = end - start - self.width + 1
+        common = known[np.maximum(end - self.width + 1, start)] - known[start]
+        total = own + np.maximum(item_words - self.width + 1, 1)
+        return (own < 1) | (common * (1 + self.threshold) >= self.threshold * total - 1e-6)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Texts that hold a benchmark item: id, item, similarity, and the passage's start and end.
@@ -119,21 +163,24 @@ def _search(rows: DataFrame, items: list, threshold: float, width: int) -> DataF
     names = [r["item"] for r in items]
     hashes = [w.hashes[a:b] for w in word_slices(pa.array([r["text"] for r in items], pa.large_string())) for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
     groups, weights = group_items(hashes), [weighted_shingles(h, width) for h in hashes]
+    bound, lengths = ShingleBound(hashes, width, threshold), np.array([len(h) for h in hashes], dtype=np.int64)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for words in word_slices(batch["text"], SLICE_BYTES):
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                sums = bit_sums(words.hashes)
+                sums = BitSums(words.hashes)
                 for group in groups:
                     if len(words.hashes) < group.size:
                         continue
-                    windows, members = group.find(window_fingerprints(sums, group.size))
+                    windows, members = group.find(sums.fingerprints(group.size))
                     docs_of = np.searchsorted(words.first, windows, "right") - 1
-                    inside = windows + group.size <= words.first[docs_of + 1]
-                    for start, member, doc in zip(windows[inside].tolist(), group.members[members[inside]].tolist(), docs_of[inside].tolist(), strict=True):
-                        end = min(start + len(hashes[member]), int(words.first[doc + 1]))
+                    members = group.members[members]
+                    ends = np.minimum(windows + lengths[members], words.first[docs_of + 1])
+                    kept = np.flatnonzero(windows + group.size <= words.first[docs_of + 1])
+                    kept = kept[bound.possible(words.hashes, windows[kept], ends[kept], lengths[members[kept]])] if len(kept) else kept
+                    for start, end, member, doc in zip(*(x[kept].tolist() for x in (windows, ends, members, docs_of)), strict=True):
                         alike = similarity(weights[member], weighted_shingles(words.hashes[start:end], width))
                         if alike >= threshold and alike > best.get((doc, member), (0.0,))[0]:
                             best[doc, member] = (alike, start, end)
