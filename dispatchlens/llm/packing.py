@@ -10,6 +10,7 @@ its shortest piece makes way for the two waiting pieces that fill the wider gap
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from dispatchlens.llm.tokens import word_slices
 GROUP_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
 _KEPT_WORDS = 400_000
+_MARKS = ".,;:!?"
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -75,13 +77,18 @@ class WordTokenizer:
     """Token ids of texts, encoding each distinct word once.
 
     Right for tokenizers that treat white space as nothing but a border between words and
-    ignore the case of ASCII letters.
+    ignore the case of ASCII letters. If they mark where a run of letters ends, they must also
+    split it from the ``_MARKS`` behind it.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.encoder.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)  # tokens that end a run of letters
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.border = next(((i, t.content) for i, t in self.encoder.get_added_tokens_decoder().items() if t.special), None)
         self._forget()
 
@@ -89,6 +96,13 @@ class WordTokenizer:
         self.slots: dict[int, int] = {}
         self.begins, self.sizes, self.pool, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32), 0
 
+    def _lettered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """As ``_encoded``, for words of letters only; None if their ends can't be told apart."""
+        runs = [" ".join(words[i:i + 2000]) for i in range(0, len(words), 2000)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.encoder.encode_batch_fast(runs, add_special_tokens=False)])
+        ends = np.flatnonzero(self.closing[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) and ends[-1] == len(ids) - 1 else None
+
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and how many each has.
 
@@ -104,7 +118,23 @@ class WordTokenizer:
         return np.array([i for e in encoded for i in e], np.uint32), np.array([len(e) for e in encoded], np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        ids, sizes = self._encoded(words)
+        """Encode new words: runs of letters once each, whatever marks follow them, then the others."""
+        stems = [w.rstrip(_MARKS) for w in words]
+        plain = [i for i, stem in enumerate(stems) if stem.isalpha()]
+        runs = {stem: n for n, stem in enumerate(dict.fromkeys(stems[i] for i in plain))}
+        if plain and (found := self._lettered(list(runs))):
+            tails = {"": 0}
+            parts = np.array([(runs[stems[i]], len(runs) + tails.setdefault(words[i][len(stems[i]):], len(tails))) for i in plain]).ravel()
+            marks = [self.encoder.encode(tail, add_special_tokens=False).ids for tail in tails]
+            pool = np.concatenate([found[0], np.array([i for ids in marks for i in ids], np.uint32)])
+            sizes = np.concatenate([found[1], [len(ids) for ids in marks]])
+            self._store([hashes[i] for i in plain], _joined(pool, (np.cumsum(sizes) - sizes)[parts], sizes[parts]), sizes[parts].reshape(-1, 2).sum(axis=1))
+            rest = [i for i, stem in enumerate(stems) if not stem.isalpha()]
+            hashes, words = [hashes[i] for i in rest], [words[i] for i in rest]
+        if words:
+            self._store(hashes, *self._encoded(words))
+
+    def _store(self, hashes: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
         known, first = len(self.slots), self.used
         self.slots.update(zip(hashes, range(known, known + len(hashes)), strict=True))
         self.begins = _with_room(self.begins, known + len(hashes))
@@ -127,12 +157,16 @@ class WordTokenizer:
                 self._learn([keys[i] for i in new], [data[words.starts[at[i]]:words.ends[at[i]]].decode() for i in new])
             slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
             sizes = self.sizes[slots]
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            ids = self.pool[np.repeat(self.begins[slots] - upto[:-1], sizes) + np.arange(upto[-1])]
-            edges = upto[words.first]
+            ids = _joined(self.pool, self.begins[slots], sizes)
+            edges = np.concatenate([[0], np.cumsum(sizes)])[words.first]
             yield from (ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True))
 
 
+def _joined(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``pool`` that begin at ``begins``, one after another."""
+    return pool[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def _with_room(array: np.ndarray, size: int) -> np.ndarray:
     return array if size <= len(array) else np.concatenate([array, np.zeros(max(size, 2 * len(array)) - len(array), array.dtype)])
 
