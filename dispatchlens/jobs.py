@@ -18,7 +18,7 @@ from dispatchlens.functions.text import sanitize_filename
 from dispatchlens.functions.time import DEFAULT_AS_OF, utc_date
 from dispatchlens.operators import attachments, attempts, campaigns, contacts, ledger, outcomes, runlog
 from dispatchlens.operators import schedules, senders, sendlog
-from dispatchlens.plans import batch
+from dispatchlens.plans import backlog, batch
 from dispatchlens.session import fresh_folder
 from dispatchlens.sources.files import read_exhausted_senders, read_send_log_csv, read_text_log, write_send_log_csv
 from dispatchlens.sources.tables import Tables, table_path
@@ -625,3 +625,63 @@ def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = streams.table_stream(spark, tables_dir, "outcomes", pattern="outcomes.parquet")
     return streams.stream_ledger(source, t.companies, t.ledger, VersionedStore(spark, root + "/out"),
                                  root + "/checkpoint")
+
+
+# --- follow-up, list care and backlog ---------------------------------------
+def followup_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow-ups per contact after its first successful send, by days since that send."""
+    return attempts.followup_attempts(Tables(spark, tables_dir).sent_emails)
+
+
+def industry_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt results per industry key, with the keywords that suit its messages."""
+    t = Tables(spark, tables_dir)
+    return attempts.industry_performance(t.companies, t.sent_emails)
+
+
+def sender_error_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per sender and day by kind of error: account trouble against bad addresses."""
+    return outcomes.sender_error_classes(Tables(spark, tables_dir).outcomes)
+
+
+def suppression_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses to stop mailing: the mailbox was refused and nothing got through since."""
+    t = Tables(spark, tables_dir)
+    return outcomes.suppression_list(t.outcomes, t.companies)
+
+
+def check_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the typed-in names of ``names_to_mark`` against the contacts before marking them."""
+    t = Tables(spark, tables_dir)
+    return contacts.check_names(t.names_to_mark, t.companies)
+
+
+def campaign_dossier(spark: SparkSession, tables_dir: str, name: str = "spring_drive_07") -> DataFrame:
+    """One campaign's record and statistics; writes all its attempts and failures as datasets."""
+    t = Tables(spark, tables_dir)
+    commit_tables(_store(spark, "dossier"), {"attempts": campaigns.campaign_emails(t.sent_emails, t.campaigns, name),
+                                             "failures": campaigns.failed_emails(t.sent_emails, t.campaigns, name)})
+    return campaigns.campaign_dossier(t.campaigns, t.sent_emails, name)
+
+
+def backlog_schedule(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, daily_limit: int = 500) -> DataFrame:
+    """When, and from which sender account, every pending contact will be mailed."""
+    t = Tables(spark, tables_dir)
+    return backlog.backlog_schedule(t.companies, t.sender_accounts, as_of, daily_limit)
+
+
+def refresh_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add new sheet rows to the contacts, keeping everyone's send state, as a new version.
+
+    A report of rows read, dropped, already known and added is published with it.
+    """
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "contacts")
+    version = store.next_version()
+    base = table_path(tables_dir, "companies")
+    path = store.append("companies", contacts.new_contacts(t.raw_contacts, t.companies).select(t.companies.columns), version, [base])
+    added = spark.read.parquet(path).count()
+    report = t.raw_contacts.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("company_name").isNull() | F.col("hr_email").isNull()).alias("dropped"))
+    store.write("refresh_report", report.withColumn("added", F.lit(added).cast("long")).withColumn("known", F.expr("rows_read - dropped - added")), version)
+    store.publish(version)
+    return store.read("companies", schema=t.companies.schema)

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.text import address_domain, normalize_key_nonempty
-from dispatchlens.functions.time import as_utc, day_start, utc_date, utc_hour, utc_weekday
+from dispatchlens.functions.text import address_domain, industry_key, normalize_key_nonempty
+from dispatchlens.functions.time import as_utc, day_start, utc_date, utc_hour, utc_weekday, whole_seconds_between
 from dispatchlens.operators.campaigns import outcome_aggs, rate
 
 
@@ -189,3 +189,56 @@ FROM a GROUP BY 1
 
 
 RECIPIENT_DOMAIN_OUTCOMES_SQL = _domain_sql()
+
+
+def followup_attempts(emails: DataFrame, salts: int = 8) -> DataFrame:
+    """Follow-ups after a contact's first successful send, by whole days since that send.
+
+    A contact's follow-ups are dealt over ``salts`` parts, so one that is mailed very often
+    does not end up in a single task.
+    """
+    dated = emails.where("company_id is not null and sent_date is not null")
+    first = dated.where("status = 'sent'").groupBy("company_id").agg(F.min("sent_date").alias("first_sent"))
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    later = dated.where("is_followup").select("company_id", "sent_date", "status", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int").alias("salt"))
+    days = F.floor(whole_seconds_between("sent_date", "first_sent") / 86_400).cast("long")
+    return (
+        later.join(first, ["company_id", "salt"]).where("sent_date > first_sent")
+        .groupBy("company_id", days.alias("days_since"))
+        .agg(F.min("first_sent").alias("first_sent"), F.count(F.lit(1)).alias("attempts"),
+             F.count_if(F.col("status") == "sent").alias("successful"), F.count_if(F.col("status") == "failed").alias("failed"))
+    )
+
+
+FOLLOWUP_ATTEMPTS_SQL = """
+WITH f AS (SELECT company_id, min(sent_date) AS first_sent FROM sent_emails WHERE status = 'sent' GROUP BY company_id)
+SELECT company_id, CAST(floor((epoch_us(sent_date) - epoch_us(first_sent)) / 86400000000) AS BIGINT) AS days_since,
+       timezone('UTC', any_value(first_sent)) AS first_sent, count(*) AS attempts,
+       count(*) FILTER (status = 'sent') AS successful, count(*) FILTER (status = 'failed') AS failed
+FROM sent_emails JOIN f USING (company_id) WHERE is_followup AND sent_date > first_sent GROUP BY 1, 2
+"""
+
+# Words that suit a message to each industry.
+INDUSTRY_KEYWORDS = {
+    "technology": "innovation, digital transformation, software development, tech stack, scalability",
+    "finance": "fintech, financial services, trading, investment, banking",
+    "healthcare": "patient care, medical technology, healthcare innovation, health outcomes",
+    "education": "learning, educational technology, student success, knowledge",
+    "retail": "customer experience, e-commerce, retail technology, shopping",
+    "manufacturing": "automation, efficiency, production, industrial",
+    "consulting": "strategy, consulting, business solutions, expertise",
+    "media": "content, digital media, entertainment, broadcasting",
+    "automotive": "automotive innovation, transportation, mobility",
+    "energy": "renewable energy, sustainability, clean tech, energy efficiency",
+}
+
+
+def industry_performance(contacts: DataFrame, emails: DataFrame) -> DataFrame:
+    """Contacts, attempts and success rate per industry key, with that industry's keywords."""
+    tried = emails.groupBy(F.col("company_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "sent").alias("ok"), F.count_if(F.col("status") == "failed").alias("bad"))
+    words = F.create_map(*[F.lit(x) for pair in INDUSTRY_KEYWORDS.items() for x in pair])
+    totals = contacts.select("id", industry_key("industry").alias("industry_key")).join(tried, "id", "left").groupBy("industry_key").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("n", "attempts"), ("ok", "successful"), ("bad", "failed"))])
+    return totals.withColumn("success_rate", rate(F.col("successful"), F.col("attempts"))).withColumn("keywords", F.try_element_at(words, F.col("industry_key")))

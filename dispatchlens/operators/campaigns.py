@@ -428,3 +428,25 @@ __all__ = [
     "run_progress", "track_emails", "campaign_report", "summary_report", "overall_summary",
     "export_attempts", "campaigns_newest_first",
 ]
+
+
+def campaign_dossier(campaigns: DataFrame, emails: DataFrame, name: str) -> DataFrame:
+    """The record of the campaign called exactly ``name``, with statistics from its attempts."""
+    record = campaigns.where(F.col("name") == F.lit(name)).select("id", "name", "start_date", "end_date", "total_companies", "status")
+    mine = emails.join(F.broadcast(record.select(F.col("id").alias("campaign_id"))), "campaign_id", "left_semi")
+    stats = mine.groupBy(F.col("campaign_id").alias("id")).agg(
+        *outcome_aggs("total_sent", "total_successful", "total_failed"), F.count_if("is_followup").alias("total_followups"),
+        F.count_distinct("company_id").alias("contacts"), F.min("sent_date").alias("first_attempt"), F.max("sent_date").alias("last_attempt"))
+    counts = ["total_sent", "total_successful", "total_failed", "total_followups", "contacts"]
+    return record.join(stats, "id", "left").fillna(0, counts).withColumn("success_rate", rate(F.col("total_successful"), F.col("total_sent")))
+
+
+CAMPAIGN_DOSSIER_SQL = """
+SELECT c.id, c.name, timezone('UTC', c.start_date) AS start_date, timezone('UTC', c.end_date) AS end_date, c.total_companies, c.status,
+       count(e.id) AS total_sent, count(e.id) FILTER (e.status = 'sent') AS total_successful, count(e.id) FILTER (e.status = 'failed') AS total_failed,
+       count(e.id) FILTER (e.is_followup) AS total_followups, count(DISTINCT e.company_id) AS contacts,
+       timezone('UTC', min(e.sent_date)) AS first_attempt, timezone('UTC', max(e.sent_date)) AS last_attempt,
+       coalesce(count(e.id) FILTER (e.status = 'sent') * 100.0 / nullif(count(e.id), 0), 0.0) AS success_rate
+FROM campaigns c LEFT JOIN sent_emails e ON e.campaign_id = c.id WHERE c.name = 'spring_drive_07'
+GROUP BY c.id, c.name, c.start_date, c.end_date, c.total_companies, c.status
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.text import WHITESPACE_CLASS, industry_key, is_valid_email, strip_ws
+from dispatchlens.functions.text import WHITESPACE_CLASS, industry_key, is_valid_email, normalize_key, strip_ws
 from dispatchlens.functions.time import as_utc, day_start, on_utc_day, utc_date
 from dispatchlens.operators.ordering import assign_dense_ids
 from dispatchlens.schemas import COMPANY_COLUMNS
@@ -435,3 +435,44 @@ FROM c, t
 
 
 MARK_SENT_THROUGH_SQL = mark_sent_through_sql()
+
+
+def check_names(names: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Typed-in company names against the contacts: exact and close matches, and repeats.
+
+    ``company_id`` is the lowest id among exact matches. A close match is equal only once outer
+    white space and case are ignored. Every entry keeps its row; NULL matches nothing.
+    """
+    exact = contacts.groupBy(F.col("company_name").alias("name")).agg(F.count(F.lit(1)).alias("matches"), F.min("id").alias("company_id"))
+    close = exact.groupBy(normalize_key("name").alias("name_key")).agg(F.sum("matches").alias("alike"))
+    entries = names.groupBy("name").agg(F.min("pos").alias("first_pos")).where("name is not null")
+    found = entries.join(exact, "name", "left").withColumn("name_key", normalize_key("name")).join(close, "name_key", "left")
+    matches = F.coalesce("matches", F.lit(0))
+    return names.join(found, "name", "left").select(
+        "pos", "name", matches.alias("matches"), "company_id", (F.coalesce("alike", F.lit(0)) - matches).alias("close_matches"),
+        F.coalesce("first_pos", "pos").alias("first_pos"))
+
+
+CHECK_NAMES_SQL = f"""
+WITH c AS (SELECT id, company_name, lower({strip_sql('company_name')}) AS k FROM companies),
+n AS (SELECT pos, name, lower({strip_sql('name')}) AS k FROM names_to_mark),
+e AS (SELECT company_name, count(*) AS matches, min(id) AS company_id FROM c GROUP BY 1),
+l AS (SELECT k, count(*) AS alike FROM c GROUP BY 1)
+SELECT pos, name, coalesce(matches, 0) AS matches, company_id, CAST(coalesce(alike, 0) - coalesce(matches, 0) AS BIGINT) AS close_matches,
+       CASE WHEN name IS NULL THEN pos ELSE min(pos) OVER (PARTITION BY name) END AS first_pos
+FROM n LEFT JOIN e ON name = company_name LEFT JOIN l USING (k)
+"""
+
+
+def new_contacts(raw: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Cleaned sheet rows of contacts not known yet, numbered after the largest known id.
+
+    Name and address decide, whatever their case and outer white space; of new rows that are
+    the same, the first in sheet order counts.
+    """
+    keys = [normalize_key("company_name").alias("name_key"), normalize_key("hr_email").alias("address_key")]
+    cleaned = load_contacts(raw)
+    fresh = cleaned.select("*", *keys).join(contacts.select(*keys), ["name_key", "address_key"], "left_anti")
+    firsts = fresh.groupBy("name_key", "address_key").agg(F.min_by(F.struct(*cleaned.columns), "id").alias("first")).select("first.*")
+    numbered = assign_dense_ids(firsts.withColumnRenamed("id", "sheet_order"), ["sheet_order"], base=contacts.agg(F.max("id")))
+    return numbered.select(cleaned.columns)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.outcomes import EXHAUSTION_PATTERN, error_label, is_exhausted
-from dispatchlens.functions.text import address_domain, provider_daily_cap
+from dispatchlens.functions.text import WHITESPACE_CLASS, address_domain, normalize_key_nonempty, provider_daily_cap
 from dispatchlens.functions.time import (
     MICROS_PER_SECOND, as_utc, utc_date, whole_seconds_between,
 )
@@ -321,3 +321,67 @@ __all__ = [
     "sender_cap_breaches", "send_gap_quantiles", "late_outcomes", "outcome_replays",
     "deciding_outcomes", "processed_outcomes", "distinct_outcomes",
 ]
+
+
+# Kinds of failure, first match wins, with the texts that mark them in a lower-cased error.
+ERROR_CLASSES = {
+    "quota": "user limit exceeded|quota|daily limit",
+    "rate_limit": "rate limit",
+    "suspicious_activity": "suspicious activity",
+    "mailbox_unavailable": "550",
+}
+
+
+def error_class() -> Column:
+    """The kind of failure that ``raw_error`` tells of; 'other' for the rest and for NULL."""
+    error = F.lower("raw_error")
+    return F.coalesce(*[F.when(error.rlike(pattern), F.lit(name)) for name, pattern in ERROR_CLASSES.items()], F.lit("other"))
+
+
+def sender_error_classes(outcomes: DataFrame) -> DataFrame:
+    """Failures per sender and UTC day by kind: account trouble against bad addresses."""
+    failures = outcomes.where(~F.col("success")).select("seq", "sender_email", utc_date("ts").alias("day"), error_class().alias("kind")).distinct()
+    return failures.groupBy("sender_email", "day").agg(
+        F.count(F.lit(1)).alias("failures"), *[F.count_if(F.col("kind") == name).alias(name) for name in [*ERROR_CLASSES, "other"]])
+
+
+SENDER_ERROR_CLASSES_SQL = """
+WITH o AS (SELECT DISTINCT seq, sender_email, CAST(timezone('UTC', ts) AS DATE) AS day, coalesce(lower(raw_error), '') AS e FROM outcomes WHERE NOT success),
+k AS (SELECT *, CASE WHEN contains(e, 'user limit exceeded') OR contains(e, 'quota') OR contains(e, 'daily limit') THEN 1
+                     WHEN contains(e, 'rate limit') THEN 2 WHEN contains(e, 'suspicious activity') THEN 3 WHEN contains(e, '550') THEN 4 ELSE 5 END AS c FROM o)
+SELECT sender_email, day, count(*) AS failures, count(*) FILTER (c = 1) AS quota, count(*) FILTER (c = 2) AS rate_limit,
+       count(*) FILTER (c = 3) AS suspicious_activity, count(*) FILTER (c = 4) AS mailbox_unavailable, count(*) FILTER (c = 5) AS other
+FROM k GROUP BY ALL
+"""
+
+
+def suppression_list(outcomes: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Addresses whose mailbox was refused and that no later message reached.
+
+    Outcomes are reduced to one row per contact before they meet the contacts, and those to
+    partial sums per address, so an address that many contacts share costs no more.
+    """
+    bounced = F.col("kind") == "mailbox_unavailable"
+    known = outcomes.select("seq", "ts", "company_id", "success", F.when(~F.col("success"), error_class()).alias("kind")).where(F.col("success") | bounced).distinct()
+    per_contact = known.groupBy(F.col("company_id").alias("id")).agg(
+        F.count_if(bounced).alias("n"), F.max(F.when(bounced, F.col("seq"))).alias("refused"),
+        F.max_by("ts", F.when(bounced, F.col("seq"))).alias("refused_at"), F.max(F.when(F.col("success"), F.col("seq"))).alias("reached"))
+    listed = contacts.select("id", "sent_timestamp", normalize_key_nonempty("hr_email").alias("address")).where("address is not null")
+    return (
+        listed.join(per_contact, "id", "left").groupBy("address")
+        .agg(F.sum("n").alias("bounces"), F.max_by("refused_at", "refused").alias("last_bounce"), F.count(F.lit(1)).alias("contacts"),
+             F.count_if(F.col("sent_timestamp").isNull()).alias("pending_contacts"), F.max("refused").alias("refused"), F.max("reached").alias("reached"))
+        .where("refused is not null and (reached is null or reached < refused)").drop("refused", "reached")
+    )
+
+
+SUPPRESSION_LIST_SQL = f"""
+WITH c AS (SELECT id, sent_timestamp, lower(regexp_replace(regexp_replace(hr_email, '^{WHITESPACE_CLASS}+', ''), '{WHITESPACE_CLASS}+$', '')) AS address FROM companies),
+o AS (SELECT DISTINCT seq, ts, success, address, NOT success AND contains(lower(raw_error), '550')
+      AND NOT regexp_matches(lower(raw_error), 'user limit exceeded|quota|daily limit|rate limit|suspicious activity') AS bounce
+      FROM outcomes JOIN c ON id = company_id WHERE address <> ''),
+b AS (SELECT address, count(*) AS bounces, max(seq) AS last, arg_max(ts, seq) AS refused_at FROM o WHERE bounce GROUP BY address)
+SELECT address, bounces, timezone('UTC', refused_at) AS last_bounce, (SELECT count(*) FROM c WHERE c.address = b.address) AS contacts,
+       (SELECT count(*) FROM c WHERE c.address = b.address AND sent_timestamp IS NULL) AS pending_contacts
+FROM b WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.address = b.address AND o.success AND o.seq > b.last)
+"""
