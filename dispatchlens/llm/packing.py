@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -120,17 +121,19 @@ class WordTokenizer:
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         """Encode new words: runs of letters once each, whatever marks follow them, then the others."""
         stems = [w.rstrip(_MARKS) for w in words]
-        plain = [i for i, stem in enumerate(stems) if stem.isalpha()]
-        runs = {stem: n for n, stem in enumerate(dict.fromkeys(stems[i] for i in plain))}
-        if plain and (found := self._lettered(list(runs))):
-            tails = {"": 0}
-            parts = np.array([(runs[stems[i]], len(runs) + tails.setdefault(words[i][len(stems[i]):], len(tails))) for i in plain]).ravel()
+        plain = list(map(str.isalpha, stems))
+        runs: dict[str, int] = {}
+        tails = {"": 0}
+        places = [runs.setdefault(stem, len(runs)) for stem in compress(stems, plain)]
+        if runs and (found := self._lettered(list(runs))):
+            ends = [tails.setdefault(w[len(stem):], len(tails)) for w, stem in compress(zip(words, stems, strict=True), plain)]
+            parts = np.column_stack([places, np.array(ends) + len(runs)]).ravel()
             marks = [self.encoder.encode(tail, add_special_tokens=False).ids for tail in tails]
             pool = np.concatenate([found[0], np.array([i for ids in marks for i in ids], np.uint32)])
             sizes = np.concatenate([found[1], [len(ids) for ids in marks]])
-            self._store([hashes[i] for i in plain], _joined(pool, (np.cumsum(sizes) - sizes)[parts], sizes[parts]), sizes[parts].reshape(-1, 2).sum(axis=1))
-            rest = [i for i, stem in enumerate(stems) if not stem.isalpha()]
-            hashes, words = [hashes[i] for i in rest], [words[i] for i in rest]
+            self._store(list(compress(hashes, plain)), _joined(pool, (np.cumsum(sizes) - sizes)[parts], sizes[parts]), sizes[parts].reshape(-1, 2).sum(axis=1))
+            others = [not p for p in plain]
+            hashes, words = list(compress(hashes, others)), list(compress(words, others))
         if words:
             self._store(hashes, *self._encoded(words))
 
@@ -153,8 +156,8 @@ class WordTokenizer:
             keys = distinct.tolist()
             new = [i for i, h in enumerate(keys) if h not in self.slots]
             if new:
-                data = words.data.tobytes()
-                self._learn([keys[i] for i in new], [data[words.starts[at[i]]:words.ends[at[i]]].decode() for i in new])
+                data, first = words.data.tobytes(), at[new]
+                self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)])
             slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
             sizes = self.sizes[slots]
             ids = _joined(self.pool, self.begins[slots], sizes)
