@@ -1,20 +1,16 @@
 """Benchmark items that leaked into training texts, as copies or near copies.
 
-Every window of an item's size gets a SimHash fingerprint: bit ``b`` is set when most of its
-words have bit ``b`` set in their hash. Running sums give all fingerprints of a text at once.
-Items of similar size share one window length, that of the shortest; their fingerprint covers
-so many of their first words. A fingerprint is cut into ``BLOCKS`` blocks: two that differ in at
-most ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS`` bits of some block, so a table of
-block values finds every such pair. Each find is then checked on the exact five-word shingles
-of the item and of as many words of the text, weighted by how often they occur.
+A passage is as many words of a text as the item has, or fewer where the text begins or ends.
+It is compared with the item on five-word shingles, weighted by how often they occur. A passage
+that is similar enough lacks only a few of the item's shingles, so it holds at least one of any
+larger choice of them. The index lists such a choice of each item, its rarest shingles; a text
+that holds none of them cannot match, and every other text is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,124 +19,72 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.tokens import Words, shingles, word_slices
 
-BLOCKS, RADIUS = 4, 11
-BLOCK_BITS = 64 // BLOCKS
-SIZE_RATIO = 1.25
 ITEMS_A_PASS = 20_000
 SLICE_BYTES = 1 << 17
-_NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)], dtype=np.int64)
-
-
-class ItemGroup:
-    """Items of similar size: fingerprints of their first ``size`` words, indexed by block."""
-
-    def __init__(self, size: int, members: list[int], fingerprints: np.ndarray):
-        self.size, self.members, self.fingerprints = size, np.array(members), fingerprints
-        self.index = []
-        for block in range(BLOCKS):
-            values = (fingerprints >> np.uint64(block * BLOCK_BITS)).astype(np.int64) & ((1 << BLOCK_BITS) - 1)
-            near = (values[:, None] ^ _NEAR).ravel()
-            order = np.argsort(near, kind="stable")
-            first = np.searchsorted(near[order], np.arange((1 << BLOCK_BITS) + 1))
-            listed = np.repeat(np.arange(len(members)), len(_NEAR))[order]
-            self.index.append((np.diff(first) > 0, first[:-1], np.diff(first), listed))
-
-    def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, member) of every pair within ``RADIUS`` bits."""
-        windows, members = [], []
-        for block, (used, first, sizes, listed) in enumerate(self.index):
-            values = (fingerprints >> np.uint64(block * BLOCK_BITS)).astype(np.uint16).astype(np.intp)
-            window = np.flatnonzero(used.take(values))
-            values = values.take(window)
-            size = sizes.take(values)
-            window = np.repeat(window, size)
-            member = listed.take(np.repeat(first.take(values) - np.cumsum(size) + size, size) + np.arange(len(window)))
-            near = np.flatnonzero(np.bitwise_count(fingerprints.take(window) ^ self.fingerprints.take(member)) <= RADIUS)
-            windows.append(window[near])
-            members.append(member[near])
-        pairs = np.unique(np.concatenate(windows) * len(self.members) + np.concatenate(members))
-        return pairs // len(self.members), pairs % len(self.members)
-
-
-class BitSums:
-    """Running sums of each bit of some hashes, several counters to a 64-bit lane.
-
-    Counters spill into their neighbours as they grow, but the difference of two lanes is right
-    as long as its own counters are: those of a window stay below half of a counter's range.
-    """
+_SLOTS = 20  # bits of a hash that the quick test looks at
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes, self.lanes = hashes, {}
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """SimHash of each run of ``size`` words."""
-        width = next(w for w in (8, 16, 32) if size < 1 << w - 1)
-        ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
-        if width not in self.lanes:
-            self.lanes[width] = np.zeros((width, len(self.hashes) + 1), dtype=np.uint64)
-            for bit, lane in enumerate(self.lanes[width]):
-                np.cumsum(self.hashes >> np.uint64(bit) & ones, out=lane[1:])
-        # With this added, a counter's top bit is set when most words of the window have the bit.
-        lift = ones * np.uint64((1 << width - 1) - 1 - size // 2)
-        top = ones << np.uint64(width - 1)
-        out = np.zeros(len(self.hashes) + 1 - size, dtype=np.uint64)
-        for bit, lane in enumerate(self.lanes[width]):
-            most = lane[size:] - lane[:-size]
-            most += lift
-            most &= top
-            most >>= np.uint64(width - 1 - bit)
-            out |= most
-        return out
-
-
-def group_items(items: list[np.ndarray]) -> list[ItemGroup]:
-    """Items, as word hashes, grouped by size; items without words are left out."""
-    order = [i for i in sorted(range(len(items)), key=lambda i: len(items[i])) if len(items[i])]
-    groups: list[list[int]] = []
-    for i in order:
-        if not groups or len(items[i]) > SIZE_RATIO * len(items[groups[-1][0]]):
-            groups.append([])
-        groups[-1].append(i)
-    sizes = [len(items[g[0]]) for g in groups]
-    return [ItemGroup(n, g, np.array([BitSums(items[i][:n]).fingerprints(n)[0] for i in g], dtype=np.uint64)) for n, g in zip(sizes, groups, strict=True)]
-
-
-def weighted_shingles(hashes: np.ndarray, width: int) -> Counter:
-    """How often each ``width``-word shingle occurs."""
-    none = np.zeros(0, np.int64)
-    return Counter(shingles(Words(0, np.array([0, len(hashes)]), hashes, none, none, none, none), width)[0].tolist())
-
-
-def similarity(a: Counter, b: Counter) -> float:
-    """Weighted Jaccard similarity."""
-    common = sum((a & b).values())
-    return common / max(1, a.total() + b.total() - common)
-
-
-class ShingleBound:
-    """A quick upper limit of the similarity of a passage to an item.
-
-    It counts the passage's shingles that any item holds, which are never fewer than those
-    that the one item shares with it.
-    """
 
-    def __init__(self, items: list[np.ndarray], width: int, threshold: float):
-        self.width, self.threshold = width, threshold
-        self.held = np.zeros(1 << 20, dtype=bool)
-        for item in items:
-            self.held[self._slots(item)] = True
+class Item:
+    """The distinct shingles of an item, ascending, and how often each occurs."""
 
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+    def __init__(self, hashes: np.ndarray, width: int):
         none = np.zeros(0, np.int64)
-        return (shingles(Words(0, np.array([0, len(hashes)]), hashes, none, none, none, none), self.width)[0] >> np.uint64(44)).astype(np.intp)
-
-    def possible(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, item_words: np.ndarray) -> np.ndarray:
-        """Which passages, from word ``start`` to ``end``, can reach the threshold."""
-        known = np.concatenate([[0], np.cumsum(self.held.take(self._slots(hashes)))])
-        own = end - start - self.width + 1
-        common = known[np.maximum(end - self.width + 1, start)] - known[start]
-        total = own + np.maximum(item_words - self.width + 1, 1)
-        return (own < 1) | (common * (1 + self.threshold) >= self.threshold * total - 1e-6)
+        self.words, self.width = len(hashes), min(width, len(hashes))
+        self.values, self.counts = np.unique(shingles(Words(0, np.array([0, len(hashes)]), hashes, none, none, none, none), width)[0], return_counts=True)
+        self.total = int(self.counts.sum())
+
+    def best_passage(self, text: np.ndarray, threshold: float) -> tuple[float, int, int] | None:
+        """Similarity, first word and end of the most similar passage, from the text's shingles."""
+        slot = np.minimum(np.searchsorted(self.values, text), len(self.values) - 1)
+        at = np.flatnonzero(self.values[slot] == text)
+        if not len(at) or len(at) < threshold * self.total - 1e-6:
+            return None
+        # Of equal shingles, a passage counts as many as the item has: one leaves a place to the next.
+        order = np.argsort(slot[at], kind="stable")
+        kind, place = slot[at][order], at[order]
+        earlier = np.arange(len(place)) - self.counts[kind]
+        taken = (earlier >= 0) & (kind[earlier] == kind)
+        since = np.maximum(np.where(taken, place[earlier], -self.total), place - self.total) + 1
+        lowest = int(at[0]) - self.total + 1
+        starts = np.arange(lowest, int(at[-1]) + 1)
+        change = np.bincount(since - lowest, minlength=len(starts) + 1) - np.bincount(place + 1 - lowest, minlength=len(starts) + 1)
+        common = np.cumsum(change)[:-1]
+        own = np.minimum(starts + self.total, len(text)) - np.maximum(starts, 0)
+        alike = common / (self.total + own - common)
+        best = int(alike.argmax())
+        start = int(starts[best])
+        return (float(alike[best]), max(start, 0), start + self.words) if alike[best] >= threshold else None
+
+
+class ItemIndex:
+    """Finds the items that a text may hold by their rarest shingles of ``width`` words."""
+
+    def __init__(self, items: list[Item], width: int, threshold: float):
+        self.width, self.members = width, [i for i, item in enumerate(items) if item.width == width]
+        mine = [items[i] for i in self.members]
+        values, spread = np.unique(np.concatenate([item.values for item in mine]), return_counts=True)
+        keys, owners = [], []
+        for i, item in zip(self.members, mine, strict=True):
+            order = np.argsort(spread[np.searchsorted(values, item.values)], kind="stable")
+            may_lack = item.total - threshold * item.total + 1e-6
+            enough = int(np.searchsorted(np.cumsum(item.counts[order]), may_lack, "right")) + 1
+            keys.append(item.values[order[:enough]])
+            owners.append(np.full(len(keys[-1]), i))
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        self.keys, self.owners = np.concatenate(keys)[order], np.concatenate(owners)[order]
+        self.used = np.zeros(1 << _SLOTS, dtype=bool)
+        self.used[self._slots(self.keys)] = True
+
+    @staticmethod
+    def _slots(values: np.ndarray) -> np.ndarray:
+        return (values >> np.uint64(64 - _SLOTS)).astype(np.intp)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position, item) of every listed shingle."""
+        at = np.flatnonzero(self.used.take(self._slots(hashes)))
+        low, high = (np.searchsorted(self.keys, hashes[at], side) for side in ("left", "right"))
+        size = high - low
+        return np.repeat(at, size), self.owners[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +92,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, wi
     """Texts that hold a benchmark item: id, item, similarity, and the passage's start and end.
 
     One row for each pair of a text and an item in it, with its most similar passage, the
-    first of equals; positions count characters, and the end is exclusive. Whole texts are searched. NULL and empty texts or
+    first of equals; positions count characters, and the end is exclusive. Every passage that
+    reaches the threshold is found. Whole texts are searched. NULL and empty texts or
     items match nothing; repeated rows repeat their finds. The benchmark is searched for in
     passes of about ``ITEMS_A_PASS`` items, so a task never holds more of them.
     """
@@ -160,34 +105,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, wi
 
 
 def _search(rows: DataFrame, items: list, threshold: float, width: int) -> DataFrame:
-    names = [r["item"] for r in items]
     hashes = [w.hashes[a:b] for w in word_slices(pa.array([r["text"] for r in items], pa.large_string())) for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-    groups, weights = group_items(hashes), [weighted_shingles(h, width) for h in hashes]
-    bound, lengths = ShingleBound(hashes, width, threshold), np.array([len(h) for h in hashes], dtype=np.int64)
+    names = [r["item"] for r, h in zip(items, hashes, strict=True) if len(h)]
+    known = [Item(h, width) for h in hashes if len(h)]
+    indexes = [ItemIndex(known, w, threshold) for w in sorted({item.width for item in known})]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for words in word_slices(batch["text"], SLICE_BYTES):
-                best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                sums = BitSums(words.hashes)
-                for group in groups:
-                    if len(words.hashes) < group.size:
-                        continue
-                    windows, members = group.find(sums.fingerprints(group.size))
-                    docs_of = np.searchsorted(words.first, windows, "right") - 1
-                    members = group.members[members]
-                    ends = np.minimum(windows + lengths[members], words.first[docs_of + 1])
-                    kept = np.flatnonzero(windows + group.size <= words.first[docs_of + 1])
-                    kept = kept[bound.possible(words.hashes, windows[kept], ends[kept], lengths[members[kept]])] if len(kept) else kept
-                    for start, end, member, doc in zip(*(x[kept].tolist() for x in (windows, ends, members, docs_of)), strict=True):
-                        alike = similarity(weights[member], weighted_shingles(words.hashes[start:end], width))
-                        if alike >= threshold and alike > best.get((doc, member), (0.0,))[0]:
-                            best[doc, member] = (alike, start, end)
-                for (doc, member), (alike, start, end) in best.items():
-                    origin = int(words.offsets[doc])
-                    first, last = (len(words.data[origin:p].tobytes().decode()) for p in (words.starts[start], words.ends[end - 1]))
-                    out.append({"id": batch["id"][words.row + doc].as_py(), "item": names[member], "similarity": alike, "start": first, "end": last})
+                for index in indexes:
+                    text, first = shingles(words, index.width)
+                    at, members = index.find(text)
+                    pairs = np.unique((np.searchsorted(first, at, "right") - 1) * len(known) + members)
+                    for doc, member in zip((pairs // len(known)).tolist(), (pairs % len(known)).tolist(), strict=True):
+                        best = known[member].best_passage(text[first[doc]:first[doc + 1]], threshold)
+                        if best is None:
+                            continue
+                        alike, start, end = best
+                        start, end, origin = words.first[doc] + start, min(words.first[doc] + end, words.first[doc + 1]), int(words.offsets[doc])
+                        opens, closes = (len(words.data[origin:p].tobytes().decode()) for p in (words.starts[start], words.ends[end - 1]))
+                        out.append({"id": batch["id"][words.row + doc].as_py(), "item": names[member], "similarity": alike, "start": opens, "end": closes})
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("id", pa.int64()), ("item", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
 
     return rows.mapInArrow(task, "id long, item long, similarity double, start long, end long")

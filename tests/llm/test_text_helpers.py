@@ -3,32 +3,47 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dispatchlens.llm.benchmark_leaks import BitSums, ShingleBound, similarity, weighted_shingles
+from dispatchlens.llm.benchmark_leaks import Item, ItemIndex
 from dispatchlens.llm.packing import WordTokenizer
-
-
-@pytest.mark.parametrize("size", [1, 2, 15, 127, 128, 300])
-def test_window_fingerprints_follow_the_majority_of_bits(size):
-    hashes = np.random.default_rng(size).integers(0, 1 << 64, 400, dtype=np.uint64)
-    bits = np.array([[int(h) >> b & 1 for b in range(64)] for h in hashes])
-    want = [sum(1 << b for b in range(64) if bits[i:i + size, b].sum() > size // 2) for i in range(401 - size)]
-    assert BitSums(hashes).fingerprints(size).tolist() == want
-
-
-def test_the_bound_never_rejects_a_similar_passage():
-    random = np.random.default_rng(1)
-    item = random.integers(0, 1 << 64, 40, dtype=np.uint64)
-    bound = ShingleBound([item], 5, 0.8)
-    for changed in range(6):
-        text = item.copy()
-        text[random.integers(0, 40, changed)] = 7
-        alike = similarity(weighted_shingles(item, 5), weighted_shingles(text, 5)) >= 0.8
-        assert bound.possible(text, np.array([0]), np.array([40]), np.array([40]))[0] or not alike
+from dispatchlens.llm.tokens import Words, shingles
+
+
+def _most_alike(item: list[int], text: list[int], width: int) -> float:
+    """Best weighted Jaccard similarity of the item and any passage of its size, cut at the text's ends."""
+    def bag(words: list[int]) -> Counter:
+        return Counter(tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1)))
+
+    best, own = 0.0, bag(item)
+    for start in range(1 - len(item), len(text)):
+        other = bag(text[max(0, start):start + len(item)])
+        best = max(best, (own & other).total() / (own | other).total())
+    return best
+
+
+@pytest.mark.parametrize("period", [7, 1000])  # a short one repeats shingles
+def test_every_similar_passage_is_found(period):
+    random, hits, kinds = np.random.default_rng(period), 0, 1000
+    hash_of = random.integers(0, 1 << 64, kinds, dtype=np.uint64)
+    for size in [1, 3, 5, 12, 50, 60] * 12:
+        item = np.resize(random.integers(0, kinds, period), size)
+        copy, cut = item.copy(), int(random.integers(0, size))
+        copy[cut:cut + int(random.integers(0, 1 + size // 8))] = 0  # neighbouring words replaced
+        copy = copy[int(random.integers(0, 1 + size // 8)):size - int(random.integers(0, 1 + size // 8))]
+        text = np.concatenate([random.integers(0, kinds, random.choice([0, 30])), copy, random.integers(0, kinds, random.choice([0, 30]))])
+        known, none = Item(hash_of[item], 5), np.zeros(0, np.int64)
+        index = ItemIndex([known], known.width, 0.8)
+        hashes = shingles(Words(0, np.array([0, len(text)]), hash_of[text], none, none, none, none), known.width)[0]
+        got = known.best_passage(hashes, 0.8) if len(index.find(hashes)[0]) else None
+        want = _most_alike(item.tolist(), text.tolist(), 5)
+        assert (got[0] if got else 0.0) == (pytest.approx(want) if want >= 0.8 else 0.0)
+        hits += got is not None
+    assert 10 < hits < 72
 
 
 def test_word_by_word_encoding_equals_whole_texts():

@@ -80,6 +80,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert got == {(0, 1): items[1].upper(), (1, 2): items[2], (2, 3): edited, (4, 0): items[0]}
 
 
+def test_leaks_at_the_ends_of_texts_are_found(spark):
+    items = [[f"q{i}x{j}" for j in range(n)] for i, n in enumerate((50, 2))]
+    texts = [items[0][:25] + items[0][26:], ["x"] * 30 + items[0][:42], items[0][8:] + ["x"] * 30, ["x"] * 30 + items[1]]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(_docs(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert got == {(0, 0), (1, 0), (2, 0), (3, 1)}
+
+
 def test_passages_shared_by_texts(spark):
     def own(tag: str, n: int) -> str:
         return " ".join(f"{tag}{i}" for i in range(n))
