@@ -88,6 +88,15 @@ def test_leaks_at_the_ends_of_texts_are_found(spark):
     assert got == {(0, 0), (1, 0), (2, 0), (3, 1)}
 
 
+def test_leaks_with_a_replaced_sentence_are_found(spark):
+    items = [[f"q{i}x{j}" for j in range(n)] for i, n in enumerate((200, 500))]
+    texts = [(i, item[:at] + [f"other{j}" for j in range(n)] + item[at + n:]) for i, (item, n) in enumerate(zip(items, (17, 45), strict=True))
+             for at in range(10, len(item) - n - 5, 20)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(_docs(spark, [" ".join(t) for _, t in texts]), benchmark).collect()}
+    assert got == {(row, i) for row, (i, _) in enumerate(texts)}
+
+
 def test_passages_shared_by_texts(spark):
     def own(tag: str, n: int) -> str:
         return " ".join(f"{tag}{i}" for i in range(n))
