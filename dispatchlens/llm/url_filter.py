@@ -3,7 +3,8 @@
 Every character of every rule is one bit of a state word that spans several 64-bit integers.
 A step of the Shift-And automaton shifts the state, keeps the bits whose character matches,
 and lets ``*`` hold its place. One step costs the same for one rule or thousands, and numpy
-takes it for all URLs of a batch together.
+takes it for all URLs of a batch together. What a rule says of the host is only sought in the
+host: paths often carry other addresses, as those of archives and redirects do.
 """
 
 from __future__ import annotations
@@ -34,11 +35,15 @@ class HostRule:
 
 
 class GlobSet:
-    """Glob patterns (``*`` any run, ``?`` one byte) over whole strings, packed into one state."""
+    """Glob patterns (``*`` any run, ``?`` one byte) over a host and its path, packed into one state.
+
+    Up to a pattern's first ``/``, ``*`` and ``?`` do not match ``/``, so that part fits the host
+    alone. A ``*`` at the end of a pattern takes all that follows.
+    """
 
     def __init__(self, globs: Sequence[str]):
         places: list[int | None] = []  # the byte of each bit; None for ?
-        starts, floating, held, self.last = [], [], [], []
+        starts, floating, held, host_held, host_any, self.last = [], [], [], [], [], []
         for glob in globs:
             body = glob.encode().lstrip(b"*")
             if not body:
@@ -46,17 +51,25 @@ class GlobSet:
             starts.append(len(places))
             if glob.startswith("*"):
                 floating.append(len(places))
-            for byte in body:
+            for i, byte in enumerate(body):
+                in_host = b"/" not in body[:i]
                 if byte == ord("*"):
                     held.append(len(places) - 1)
+                    if in_host and body[i:].strip(b"*"):
+                        host_held.append(len(places) - 1)
                 else:
+                    if in_host and byte == ord("?"):
+                        host_any.append(len(places))
                     places.append(None if byte == ord("?") else byte)
             self.last.append(len(places) - 1)
         self.width = max(1, -(-len(places) // 64))
-        self.starts, self.floating, self.held = (self._bits(x) for x in (starts, floating, held))
+        self.starts, self.floating = self._bits(starts), self._bits(floating)
+        self.held = np.tile(self._bits(held), (256, 1))
+        self.held[ord("/")] &= ~self._bits(host_held)
         self.masks = np.zeros((256, self.width), dtype=np.uint64)
         for byte in range(256):
             self.masks[byte] = self._bits([i for i, b in enumerate(places) if b is None or b == byte])
+        self.masks[ord("/")] &= ~self._bits(host_any)
 
     def _bits(self, places: list[int]) -> np.ndarray:
         words = np.zeros(self.width, dtype=np.uint64)
@@ -71,13 +84,16 @@ class GlobSet:
         data = np.frombuffer(b"".join(texts[i] for i in order), dtype=np.uint8)
         begins = np.cumsum(lengths) - lengths
         state = np.zeros((len(texts), self.width), dtype=np.uint64)
+        in_host = np.ones((len(texts), 1), dtype=bool)
         for step in range(int(lengths.max(initial=0))):
             active = int(np.searchsorted(-lengths, -step, "left"))  # longer texts come first
             now = state[:active]
             shifted = now << np.uint64(1)
             shifted[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            shifted = (shifted & ~self.starts) | (self.floating if step else self.starts)
-            state[:active] = (shifted & self.masks[data[begins[:active] + step]]) | (now & self.held)
+            shifted = (shifted & ~self.starts) | (np.where(in_host[:active], self.floating, np.uint64(0)) if step else self.starts)
+            read = data[begins[:active] + step]
+            state[:active] = (shifted & self.masks[read]) | (now & self.held[read])
+            in_host[:active, 0] &= read != ord("/")
         out = np.empty((len(texts), len(self.last)), dtype=bool)
         for column, place in enumerate(self.last):
             out[order, column] = (state[:, place // 64] >> np.uint64(place % 64) & np.uint64(1)).astype(bool)

@@ -167,6 +167,14 @@ def test_globs_and_host_rules(spark):
                    ("", "", None, "allow"), ("", "", None, "allow"), ("ads-1.example.org", "/", None, "block")]
 
 
+def test_host_rules_ignore_other_hosts_in_the_path(spark):
+    urls = ["https://example.com/go/www.shop.net/x", "https://bad.net/go/www.example.net/en/", "https://example.com/www.ads.example.org/", "https://porn/a.b/c",
+            "https://example.com/x.porn.org/", "https://www.ads.example.com/a/b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = [(r.rule, r.verdict) for r in filter_urls(pages, [HostRule("net/", "block"), HostRule("example.net/en/", "allow")]).orderBy("page_id").collect()]
+    assert got == [(None, "allow"), ("net/", "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "block")]
+
+
 def test_weak_credential_parts_need_a_partner(spark):
     key = "Ab3" * 14  # made up, like every value below
     texts = [f"é user: someone {key}", f"nothing but {key}", "password = 'hunter22' at https://db.example.com/x", "see https://example.com/x", "token: abc", *ODD]
