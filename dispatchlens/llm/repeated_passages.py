@@ -1,17 +1,16 @@
-"""Long passages that occur in several texts, by a sparse suffix array over words.
+"""Long passages that occur in several texts, found by hashes of all windows of their least length.
 
-A full suffix array holds every word position. This one keeps about one in nine: where the hash
-of the next ``SEED`` words is the smallest among ``SPAN`` neighbouring positions. The choice
-depends on content alone, so any passage of ``SEED + SPAN - 1`` words keeps the same position in
-every text that has it.
+Comparing the hashes of all windows of all texts would move far more data than the texts. So a
+window first gets a key that depends on its content alone: the smallest hash among its ``SPAN``
+runs of fewer words. Neighbouring windows mostly have the same key.
 
-1. Kept suffixes that begin with the same seed in different texts meet by a shuffle on it.
-2. They are sorted by the words that follow, and neighbours are compared: how many more words
-   do they share after the seed, and how many before it?
-3. The extended matches of a text are merged into passages.
+1. Keys that only one text has are dropped; a window that two texts share has its key in both.
+2. The windows with the remaining keys are hashed as a whole, and those hashes that two texts
+   have are kept.
+3. The kept windows of a text are merged into passages.
 
-A seed on a large share of all texts is dealt to several tasks, each with thousands of its
-suffixes, so each still has close neighbours.
+Keys and hashes are aggregated before they are shuffled, so one that most texts have costs
+little more than others.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import Words, as_long, mix, word_slices
 
 SPAN = 16
-_DEALT = 20_000  # suffixes of one seed to a task
 _BASE = 0xA0761D6478BD642F | 1
 
 
@@ -45,125 +43,78 @@ def seed_hashes(words: Words, seed: int) -> np.ndarray:
     return out
 
 
-def minimisers(hashes: np.ndarray) -> np.ndarray:
-    """Positions that are the smallest in some full run of ``SPAN`` valid positions."""
-    least, step = hashes, 1
-    most = hashes  # to see whether a run is full
-    while step < SPAN:
-        if len(least) <= step:
-            return np.zeros(0, np.int64)
-        least, most, step = np.minimum(least[:-step], least[step:]), np.maximum(most[:-step], most[step:]), 2 * step
-    least = np.where(most == np.iinfo(np.uint64).max, np.uint64(0), least)
-    cover = np.concatenate([np.zeros(SPAN - 1, np.uint64), least, np.zeros(SPAN - 1, np.uint64)])
-    step = 1
-    while step < SPAN:
-        cover, step = np.maximum(cover[:-step], cover[step:]), 2 * step
-    return np.flatnonzero(cover == hashes)
-
-
-def _kept_suffixes(docs: DataFrame, seed: int) -> DataFrame:
-    """key (hash of the seed), id and at (word position) of every kept suffix."""
+def hashed_windows(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, key and hash of each run of ``min_words`` words within a text."""
+    hashes = seed_hashes(words, min_words)
+    at = np.flatnonzero(hashes != np.iinfo(np.uint64).max)
+    keys, step = seed_hashes(words, min_words - SPAN + 1), 1
+    while step < SPAN and len(at):
+        keys, step = np.minimum(keys[:-step], keys[step:]), 2 * step
+    return at, as_long(keys[at]), as_long(hashes[at])
+
+
+def _keys(docs: DataFrame, min_words: int) -> DataFrame:
+    """key and id of every text's windows; a key is not repeated for neighbours."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for words in word_slices(batch["text"]):
-                hashes = seed_hashes(words, seed)
-                kept = minimisers(hashes)
-                row = np.searchsorted(words.first, kept, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(as_long(hashes[kept])), pa.array(ids[words.row + row]), pa.array((kept - words.first[row]).astype(np.int32))], names=["key", "id", "at"])
+                at, keys, _ = hashed_windows(words, min_words)
+                row = np.searchsorted(words.first, at, "right") - 1
+                new = np.ones(len(at), dtype=bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(ids[words.row + row[new]])], names=["key", "id"])
 
-    return docs.mapInArrow(task, "key long, id long, at int")
+    return docs.mapInArrow(task, "key long, id long")
 
 
-def _contexts(docs: DataFrame, seed: int) -> DataFrame:
-    """Adds to each shared suffix the ``SPAN`` words before (nearest first) and after its seed."""
+def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
+    """hash, id and start of the windows whose key is among the ``keys`` of their text."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = batch["marks"]
+            ids, wanted = batch["id"].to_numpy(), batch["keys"]
             for words in word_slices(batch["text"]):
-                hashes = seed_hashes(words, seed)
-                short = np.maximum(words.hashes >> np.uint64(48), np.uint64(1)).astype(">u2")  # 0: no word
-                padded = np.concatenate([np.zeros(SPAN, ">u2"), short, np.zeros(SPAN, ">u2")])
-                for row in range(len(words)):
-                    here = marks[words.row + row].values
-                    at, keys, deals = (here.field(n).to_numpy() for n in ("at", "key", "deals"))
-                    first, last = int(words.first[row]), int(words.first[row + 1])
-                    fits = at + seed <= last - first
-                    fits[fits] = as_long(hashes[first + at[fits]]) == keys[fits]  # rows may share an id
-                    at, keys, deals = at[fits], keys[fits], deals[fits]
-                    if not len(at):
-                        continue
-                    steps = np.arange(SPAN)
-                    before, after = first + at[:, None] - 1 - steps, first + at[:, None] + seed + steps
-                    left = np.where(before >= first, padded[before + SPAN], 0).astype(">u2")
-                    right = np.where(after < last, padded[np.minimum(after, last) + SPAN], 0).astype(">u2")
-                    doc = batch["id"][words.row + row].as_py()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), pa.array((np.abs(doc) % np.maximum(deals, 1)).astype(np.int32)), pa.array(np.full(len(at), doc)), pa.array(at),
-                         pa.array([r.tobytes() for r in right], pa.binary()), pa.array([r.tobytes() for r in left], pa.binary())],
-                        names=["key", "deal", "id", "at", "after", "before"])
-
-    return docs.select("id", "text", "marks").mapInArrow(task, "key long, deal int, id long, at int, after binary, before binary")
-
-
-def _extended(sorted_suffixes: DataFrame, seed: int) -> DataFrame:
-    """The matched words of each suffix, from comparing sorted neighbours: id, start, end."""
-    def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differs = (a != b) | (a == 0)
-        return np.where(differs.any(axis=1), differs.argmax(axis=1), SPAN)
+                at, keys, hashes = hashed_windows(words, min_words)
+                first = np.searchsorted(at, words.first)
+                kept = np.zeros(len(at), dtype=bool)
+                for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
+                    if a < b:
+                        listed = np.sort(wanted[words.row + row].values.to_numpy())
+                        kept[a:b] = listed[np.minimum(np.searchsorted(listed, keys[a:b]), len(listed) - 1)] == keys[a:b]
+                row = np.searchsorted(words.first, at[kept], "right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[kept]), pa.array(ids[words.row + row]), pa.array((at[kept] - words.first[row]).astype(np.int64))], names=["hash", "id", "start"])
+
+    return docs.select("id", "text", "keys").mapInArrow(task, "hash long, id long, start long")
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            now = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, now]) if held is not None else now
-            yield from matches(table, 0 if held is None or len(held) < 2 else 1, len(table) - 1)
-            held = table.slice(max(0, len(table) - 2)).combine_chunks()  # the last row still lacks its next one
-        if held is not None:
-            yield from matches(held, len(held) - 1, len(held))
-
-    def matches(table: pa.Table, first: int, last: int) -> Iterator[pa.RecordBatch]:
-        if last <= first:
-            return
-        keys = np.stack([table["key"].to_numpy(), table["deal"].to_numpy()])
-        after, before = (np.frombuffer(b"".join(table[c].to_pylist()), ">u2").reshape(-1, SPAN) for c in ("after", "before"))
-        same = (keys[:, 1:] == keys[:, :-1]).all(axis=0)
-        reach = np.zeros((2, len(table)), dtype=np.int64)
-        for side, words in enumerate((before, after)):
-            common = np.where(same, shared(words[1:], words[:-1]), 0)
-            reach[side, 1:], reach[side, :-1] = common, np.maximum(reach[side, :-1], common)
-            reach[side, 1:-1] = np.maximum(common[:-1], common[1:])
-        at = table["at"].to_numpy().astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(table["id"].to_numpy()[first:last]), pa.array((at - reach[0])[first:last]), pa.array((at + seed + reach[1])[first:last])], names=["id", "start", "end"])
-
-    return sorted_suffixes.mapInArrow(task, "id long, start long, end long")
+
+def _in_several_texts(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in ``column`` occurs with more than one id.
+
+    The values are written first: Spark splits a frequent one over several tasks only if it
+    shuffles both sides for the join alone.
+    """
+    spread = rows.groupBy(column).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    return rows.join(written(spread.select(column), f"shared_{column}"), column, "left_semi")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that also occur in other texts.
 
-    Returns id, start_word, end_word (exclusive) and n_words, one row a passage. Every passage
-    of that length that two texts share is found. Neighbouring matches that touch or overlap
-    are one passage, so its parts may come from different texts, each part at least
-    ``min_words - 15`` words long. A text that has a copy is one passage as a whole. NULL and
-    shorter texts have none; rows with a NULL id are left out; rows that share an id are one text.
+    Returns id, start_word, end_word (exclusive) and n_words, one row a passage. Every run of
+    ``min_words`` words that two texts share is found, and nothing else. Runs that touch or
+    overlap are one passage, so its parts may come from different texts. A text that has a copy
+    is one passage as a whole. NULL and shorter texts have none; rows with a NULL id are left
+    out; rows that share an id are one text.
     """
-    seed = min_words - SPAN + 1
-    if seed < 1:
+    if min_words < SPAN:
         raise ValueError(f"min_words must be {SPAN} or more")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    by_key = Window.partitionBy("key")
-    shared = (_kept_suffixes(docs, seed).withColumn("low", F.min("id").over(by_key)).withColumn("high", F.max("id").over(by_key))
-              .withColumn("members", F.count(F.lit(1)).over(by_key)).where("low <> high"))
-    mark = F.struct("at", "key", F.ceil(F.col("members") / _DEALT).cast("int").alias("deals"))
-    marks = written(shared.select("id", mark.alias("mark")), "shared_suffixes").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    suffixes = _contexts(docs.join(marks, "id"), seed)
-    matches = _extended(suffixes.repartition("key", "deal").sortWithinPartitions("key", "deal", "after", "id", "at"), seed)
-
-    by_start = Window.partitionBy("id").orderBy("start", "end")
-    upto = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (matches.distinct().withColumn("fresh", F.coalesce(F.col("start") > upto, F.lit(True)).cast("int"))
+    shared = _in_several_texts(written(_keys(docs, min_words), "window_keys"), "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    windows = _in_several_texts(written(_candidates(docs.join(shared, "id"), min_words), "shared_windows"), "hash")
+
+    by_start = Window.partitionBy("id").orderBy("start")
+    passages = (windows.select("id", "start").distinct()
+                .withColumn("fresh", F.coalesce(F.col("start") > F.lag("start").over(by_start) + min_words, F.lit(True)).cast("int"))
                 .withColumn("passage", F.sum("fresh").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word")))
-    return passages.withColumn("n_words", F.col("end_word") - F.col("start_word")).where(F.col("n_words") >= min_words).select(
-        F.col("id").alias(id_col), "start_word", "end_word", "n_words")
+                .groupBy("id", "passage").agg(F.min("start").alias("start_word"), (F.max("start") + min_words).alias("end_word")))
+    return passages.select(F.col("id").alias(id_col), "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"))

@@ -107,6 +107,26 @@ def test_passages_shared_by_texts(spark):
     assert got == [(0, 40, 110), (1, 5, 75)]
 
 
+def test_passages_around_a_frequent_line_equal_all_windows(spark):
+    def own(tag: str, n: int) -> list[str]:
+        return [f"{tag}{i}" for i in range(n)]
+
+    line = own("line", 42)
+    texts = [[*own(f"o{i}x", 20), *line, *own(f"p{i}x", 20)] for i in range(60)]
+    for i in range(20):
+        side, parts = own(f"side{i}x", 8), (own(f"u{i}x", 35), own(f"v{i}x", 35))
+        texts += [[*own(f"q{i}x{j}x", 20), *line, *side, *own(f"r{i}x{j}x", 20)] for j in range(2)]
+        texts += [[*own(f"s{i}x{j}x", 20), *side, *line, *own(f"t{i}x{j}x", 20)] for j in range(2)]
+        texts += [[*parts[0], *parts[1]], [*own(f"y{i}x", 30), *parts[0]], [*parts[1], *own(f"z{i}x", 30)]]  # no 50 words in common
+    owners = defaultdict(set)
+    for i, t in enumerate(texts):
+        for start in range(len(t) - 49):
+            owners[tuple(t[start:start + 50])].add(i)
+    want = {(i, start, start + 50) for i, t in enumerate(texts) for start in range(len(t) - 49) if len(owners[tuple(t[start:start + 50])]) > 1}
+    got = {(r.doc_id, r.start_word, r.end_word) for r in repeated_passages(_docs(spark, [" ".join(t) for t in texts])).collect()}
+    assert got == want and len(want) == 80
+
+
 def test_model_scores_known_counts_and_prefers_seen_order(spark):
     texts = ["the cat sat on the mat"] * 20 + ["mat the on sat cat the", "unseen words only", *ODD]
     docs = _docs(spark, texts)
