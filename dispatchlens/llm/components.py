@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from dispatchlens.llm.spark_io import written
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every id in ``links`` (a, b) with the smallest id of its component: id, label.
 
-    Each round, an id takes the smallest label among itself and its neighbours and then its
-    label's own label, which halves the distance that is left. Rounds end when no label
-    changes. A round's labels are written to the shared folder, so a lost executor costs at
-    most one round.
+    Each round, an id takes the smallest label among itself and its neighbours and passes it on
+    to the id that its old label names, so that all others with that label get it too. Then it
+    takes its label's own label. This about halves the distance that is left: a chain of 100,000
+    links takes fewer than 20 rounds. Rounds end when no label changes. A round's labels are
+    written to the shared folder, so a lost executor costs at most one round.
     """
     links = written(
         links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .where("a <> b").distinct(), "component_links")
     labels = links.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("label"))
-    for _ in range(max_rounds):
+    while True:
         near = links.join(labels, links.b == labels.id).groupBy("a").agg(F.min("label").alias("near"))
         stepped = labels.join(near, labels.id == near.a).select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("top"))
-        labels = written(stepped.join(parent, "label", "left").select("id", "old", F.least("label", "top").alias("label")), "component_labels")
-        if labels.where("label <> old").isEmpty():
-            return labels.select("id", "label")
+        passed_on = stepped.select(F.col("old").alias("id"), F.lit(None).cast("long").alias("old"), "label")
+        tops = written(stepped.unionByName(passed_on).groupBy("id").agg(F.max("old").alias("old"), F.min("label").alias("label")), "component_tops")
+        labels = written(tops.join(tops.select(F.col("id").alias("label"), F.col("label").alias("top")), "label").select("id", "old", F.col("top").alias("label")), "component_labels")
+        settled = labels.where("label <> old").isEmpty()
         labels = labels.select("id", "label")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        if settled:
+            return labels

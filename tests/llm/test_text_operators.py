@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.backoff_model import score_texts as score_by_model
 from dispatchlens.llm.benchmark_leaks import find_leaks
+from dispatchlens.llm.components import connected_components
 from dispatchlens.llm.credential_links import redacted, scan_documents
 from dispatchlens.llm.jaccard_join import jaccard_components
 from dispatchlens.llm.language_id import predict_languages, train_language_model
@@ -71,6 +72,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {i: (len(s), top(i)) for i, s in enumerate(sets)}
 
 
+def test_long_chains_are_one_component(spark):
+    chain = [0, *range(400, 0, -1)]  # the smallest id is at the end where the others are largest
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (1001, 1000)], "a long, b long")
+    got = {r.id: r.label for r in connected_components(links).collect()}
+    assert got == {i: 0 for i in chain} | {1000: 1000, 1001: 1000}
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     items = [" ".join(f"q{i}x{j}" for j in range(n)) for i, n in enumerate((3, 15, 30, 60))]
     edited = items[3].replace("q3x30", "other")
