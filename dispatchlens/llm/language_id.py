@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.llm.label_samples import distinct_texts, equal_shares, sample_texts
+
 FEATURES, ORDERS = 1 << 14, 3
 UNKNOWN = "und"
 
@@ -115,21 +117,21 @@ def fit_temperature(model: LanguageModel, counts: np.ndarray, labels: np.ndarray
 def train_language_model(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     """Fit a model to rows of text and lang; NULLs in either are left out.
 
-    Frequencies cover all rows, the weights at most ``sample_rows`` of them, picked by a hash of
-    the text. Without any row the model knows no language and answers ``und``.
+    Frequencies cover all rows, the weights about ``sample_rows`` distinct texts: an equal share
+    for each language, at least 20 texts or all it has, picked by a hash of the text. Without any row the model knows no language and answers ``und``.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [zlib.compress(gram_counts(t.as_py()).astype(np.uint32).tobytes(), 1) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch["lang"]], names=["counts", "lang"])
+            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch["lang"], batch["rank"]], names=["counts", "lang", "rank"])
 
     frequency, texts = document_frequencies(rows)
     idf = (np.log((1 + texts) / (1 + frequency)) + 1).astype(np.float32)
-    share = min(1.0, 1.3 * sample_rows / max(1, texts))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(sample_rows)
-    sample = picked.mapInArrow(featurize, "counts binary, lang string").collect()
+    sizes = distinct_texts(rows, "lang")
+    picked = sample_texts(rows, "lang", sizes, equal_shares(sizes, sample_rows))
+    sample = sorted(picked.mapInArrow(featurize, "counts binary, lang string, rank int").collect(), key=lambda r: (r["lang"], r["rank"]))
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return LanguageModel([UNKNOWN], idf, np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32))
@@ -137,8 +139,8 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000) -> Langua
     def unpacked(rows: list) -> tuple[np.ndarray, np.ndarray]:
         return np.stack([np.frombuffer(zlib.decompress(r["counts"]), np.uint32) for r in rows]), np.array([languages.index(r["lang"]) for r in rows])
 
-    model = LanguageModel(languages, idf, *fit_ftrl(*unpacked([r for i, r in enumerate(sample) if i % 5 < 4]), len(languages), idf))
-    if held := sample[4::5]:
+    model = LanguageModel(languages, idf, *fit_ftrl(*unpacked([r for r in sample if r["rank"] % 5]), len(languages), idf))
+    if held := [r for r in sample if r["rank"] % 5 == 0]:
         model.temperature = fit_temperature(model, *unpacked(held))
     return model
 

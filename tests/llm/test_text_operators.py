@@ -248,6 +248,21 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert sum((toxicity[i] >= 0.7) == bool(truth[i][3]) for i in range(200, 400)) >= 190 and 0 <= toxicity[900] < 0.7
 
 
+def test_rare_languages_are_learned(spark):
+    pick = random.Random(5)
+    sounds = {"aa": ["lo", "mi", "ra"], "bb": ["zk", "vrt", "ush"], "cc": ["qee", "xoo", "yuu"], "dd": ["pb", "dg", "kt"]}
+
+    def text(lang: str) -> str:
+        return " ".join("".join(pick.choices(sounds[lang], k=3)) for _ in range(30))
+
+    repeated = text("aa")
+    rows = [(text("aa"), "aa") for _ in range(2000)] + [(repeated, "aa")] * 1000 + [(text(lang), lang) for lang in ("bb", "cc", "dd") for _ in range(6)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    docs = [(i, text(lang), lang) for i, lang in enumerate(list(sounds) * 10)]
+    got = {r.doc_id: r.lang_pred for r in predict_languages(spark.createDataFrame(docs, "doc_id long, text string, lang string"), model).collect()}
+    assert got == {i: lang for i, _, lang in docs}
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, ["x"]).limit(0)
     assert jaccard_components(empty).count() == repeated_passages(empty).count() == scan_documents(empty).count() == 0
