@@ -14,7 +14,9 @@ from dispatchlens.llm.jaccard_join import jaccard_components
 from dispatchlens.llm.language_id import predict_languages, train_language_model
 from dispatchlens.llm.packing import pack_documents
 from dispatchlens.llm.repeated_passages import repeated_passages
+from dispatchlens.llm.source_divergence import source_divergence
 from dispatchlens.llm.spark_io import fold
+from dispatchlens.llm.token_counts import count_tokens
 from dispatchlens.llm.toxicity import score_texts, train_toxicity_model
 from dispatchlens.llm.url_filter import HostRule, filter_urls
 from dispatchlens.llm.vector_search import top_products
@@ -103,3 +105,19 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return repeated_passages(_read(spark, tables_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that stand out."""
+    return source_divergence(_read(spark, tables_dir, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names. ``cache`` names a folder of
+    counts that later runs can use again.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(_read(spark, tables_dir, "documents"), path, cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
