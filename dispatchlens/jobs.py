@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.text import sanitize_filename
 from dispatchlens.functions.time import DEFAULT_AS_OF, utc_date
 from dispatchlens.operators import attachments, attempts, campaigns, contacts, ledger, outcomes, runlog
-from dispatchlens.operators import schedules, senders, sendlog
-from dispatchlens.plans import backlog, batch
+from dispatchlens.operators import cooldowns, misspellings, schedules, senders, sendlog, trends
+from dispatchlens.plans import backlog, batch, capacity
 from dispatchlens.session import fresh_folder
 from dispatchlens.sources.files import read_exhausted_senders, read_send_log_csv, read_text_log, write_send_log_csv
 from dispatchlens.sources.tables import Tables, table_path
@@ -685,3 +685,29 @@ def refresh_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write("refresh_report", report.withColumn("added", F.lit(added).cast("long")).withColumn("known", F.expr("rows_read - dropped - added")), version)
     store.publish(version)
     return store.read("companies", schema=t.companies.schema)
+
+
+def sends_during_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages sent from an account while it should have rested after a quota-type failure."""
+    return cooldowns.sends_during_cooldown(Tables(spark, tables_dir).outcomes)
+
+
+def sender_capacity_plan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The whole backlog dealt to the sender accounts within each provider's daily cap."""
+    t = Tables(spark, tables_dir)
+    return capacity.sender_capacity_plan(t.companies, t.sender_accounts, as_of)
+
+
+def misspelt_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact names and addresses that differ by one or two typing errors."""
+    return misspellings.misspelt_contacts(Tables(spark, tables_dir).companies)
+
+
+def attempt_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt outcomes by campaign, template and day with all subtotals."""
+    return trends.attempt_cube(Tables(spark, tables_dir).sent_emails)
+
+
+def success_rate_shifts(spark: SparkSession, tables_dir: str, min_score: float = 20) -> DataFrame:
+    """Days on which a campaign's success rate changed for good, with the rate in each period."""
+    return trends.success_rate_shifts(Tables(spark, tables_dir).sent_emails, min_score)

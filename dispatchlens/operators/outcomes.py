@@ -82,6 +82,27 @@ SELECT CAST(coalesce(arg_max(company_id, seq), 0) AS BIGINT) AS last_processed_i
 """
 
 
+def exhaustion_buckets(outcomes: DataFrame, hold: dt.timedelta = COOLDOWN) -> DataFrame:
+    """Quota failures reduced to one row per sender and stretch of ``hold``: first, last and how many."""
+    hold_us = int(hold.total_seconds()) * MICROS_PER_SECOND
+    # A seq falls in exactly one bucket, so distinct counts per bucket add up per interval.
+    ex = outcomes.where(is_exhausted()).select("sender_email", "seq", F.unix_micros("ts").alias("_us"))
+    return ex.groupBy("sender_email", F.floor(F.col("_us") / F.lit(float(hold_us))).alias("_b")).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count_distinct("seq").alias("_n")
+    )
+
+
+def chained_intervals(buckets: DataFrame, hold: dt.timedelta = COOLDOWN) -> DataFrame:
+    """Buckets joined to intervals where no gap exceeds ``hold``: sender_email, _start, _end (last event) and events."""
+    w = Window.partitionBy("sender_email").orderBy("_b")
+    chained = buckets.withColumn(
+        "_new", F.coalesce(F.col("_first") - F.lag("_last").over(w) > F.lit(int(hold.total_seconds()) * MICROS_PER_SECOND), F.lit(True))
+    ).withColumn("_iv", F.sum(F.col("_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return chained.groupBy("sender_email", "_iv").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"), F.sum("_n").alias("events")
+    )
+
+
 def sender_cooldowns(outcomes: DataFrame, as_of: dt.datetime | None = None, hold: dt.timedelta = COOLDOWN) -> DataFrame:
     """Intervals in which each sender counts as exhausted.
 
@@ -93,18 +114,7 @@ def sender_cooldowns(outcomes: DataFrame, as_of: dt.datetime | None = None, hold
     """
     as_of = as_utc(as_of)
     hold_us = int(hold.total_seconds()) * MICROS_PER_SECOND
-    # A seq falls in exactly one bucket, so distinct counts per bucket add up per interval.
-    ex = outcomes.where(is_exhausted()).select("sender_email", "seq", F.unix_micros("ts").alias("_us"))
-    buckets = ex.groupBy("sender_email", F.floor(F.col("_us") / F.lit(float(hold_us))).alias("_b")).agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count_distinct("seq").alias("_n")
-    )
-    w = Window.partitionBy("sender_email").orderBy("_b")
-    chained = buckets.withColumn(
-        "_new", F.coalesce(F.col("_first") - F.lag("_last").over(w) > F.lit(hold_us), F.lit(True))
-    ).withColumn("_iv", F.sum(F.col("_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    intervals = chained.groupBy("sender_email", "_iv").agg(
-        F.min("_first").alias("_start"), F.max("_last").alias("_end"), F.sum("_n").alias("events")
-    )
+    intervals = chained_intervals(exhaustion_buckets(outcomes, hold), hold)
     start = F.timestamp_micros(F.col("_start"))
     end = F.timestamp_micros(F.col("_end") + F.lit(hold_us))
     return intervals.select(

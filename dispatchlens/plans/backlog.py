@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import DEFAULT_AS_OF, MICROS_PER_DAY, as_utc, from_wall_micros, wall_micros
@@ -15,23 +15,31 @@ from dispatchlens.operators.senders import enabled_accounts
 ZONE = "Asia/Kolkata"
 
 
-def backlog_schedule(contacts: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, daily_limit: int = 500) -> DataFrame:
-    """Pending contacts, in id order, dealt to weekday runs of ``daily_limit`` contacts.
+def later_run(first: Column, runs: Column) -> Column:
+    """Time of the weekday slot that is ``runs`` slots after the slot ``first``."""
+    wall = wall_micros(first, ZONE)
+    weekday = F.pmod(F.floor(wall / F.lit(float(MICROS_PER_DAY))).cast("long") + 3, F.lit(7))  # Monday is 0
+    days = runs + F.floor((weekday + runs) / 5).cast("long") * 2
+    return from_wall_micros(wall + days * MICROS_PER_DAY, ZONE)
+
+
+def dealt_to_runs(ranked: DataFrame, accounts: DataFrame, as_of: dt.datetime, daily_limit: int) -> DataFrame:
+    """Rows with a ``rank`` from 1 dealt to weekday runs of ``daily_limit``: run_no, run_at, place and sender_email replace it.
 
     Run 1 is at the first slot after ``as_of``. Enabled accounts take turns within a run;
     without any, the sender is NULL.
     """
     order = F.sort_array(F.collect_list(F.struct("pos", "sender_email")))  # a settings table of a few rows
-    settings = enabled_accounts(accounts).agg(order["sender_email"].alias("senders")).select(
-        "senders", wall_micros(next_run_at(F.lit(as_utc(as_of)), zone=ZONE), ZONE).alias("first_run"))
-    ranked = assign_dense_ids(contacts.where("sent_timestamp is null").select(F.col("id").alias("company_id")), ["company_id"], "rank")
-    placed = ranked.select("company_id", F.expr(f"(rank - 1) div {daily_limit}").alias("run"), ((F.col("rank") - 1) % daily_limit).alias("place"))
-    weekday = F.pmod(F.floor(F.col("first_run") / F.lit(float(MICROS_PER_DAY))).cast("long") + 3, F.lit(7))  # Monday is 0
-    days = F.col("run") + F.floor((weekday + F.col("run")) / 5).cast("long") * 2
+    settings = enabled_accounts(accounts).agg(order["sender_email"].alias("senders")).withColumn("first_run", next_run_at(F.lit(as_utc(as_of)), zone=ZONE))
+    placed = ranked.withColumns({"run": F.expr(f"(rank - 1) div {daily_limit}"), "place": (F.col("rank") - 1) % daily_limit}).crossJoin(F.broadcast(settings))
     sender = F.when(F.size("senders") > 0, F.get("senders", (F.col("place") % F.greatest(F.size("senders"), F.lit(1))).cast("int")))
-    return placed.crossJoin(F.broadcast(settings)).select(
-        "company_id", (F.col("run") + 1).alias("run_no"), from_wall_micros(F.col("first_run") + days * MICROS_PER_DAY, ZONE).alias("run_at"),
-        "place", sender.alias("sender_email"))
+    return placed.select(*(c for c in ranked.columns if c != "rank"), (F.col("run") + 1).alias("run_no"), later_run(F.col("first_run"), F.col("run")).alias("run_at"), "place", sender.alias("sender_email"))
+
+
+def backlog_schedule(contacts: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, daily_limit: int = 500) -> DataFrame:
+    """Pending contacts, in id order, dealt to weekday runs of ``daily_limit`` contacts."""
+    ranked = assign_dense_ids(contacts.where("sent_timestamp is null").select(F.col("id").alias("company_id")), ["company_id"], "rank")
+    return dealt_to_runs(ranked, accounts, as_of, daily_limit)
 
 
 BACKLOG_SCHEDULE_SQL = """

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.text import render
@@ -65,13 +65,31 @@ def available_senders(accounts: DataFrame, outcomes: DataFrame, as_of: dt.dateti
     return free.withColumn("_slot", (F.row_number().over(Window.orderBy("pos")) - 1).cast("long"))
 
 
+def chosen_template(templates: DataFrame, name: str) -> DataFrame:
+    """Subject and body of one template; fails if there is none of that name."""
+    chosen = templates.where(F.col("name") == F.lit(name)).select("subject", "body")
+    if chosen.isEmpty():
+        raise UnknownTemplateError(f"unknown template: {name}")
+    return chosen
+
+
+def rendered_message() -> list[Column]:
+    """subject and content of a message, for rows with the template and the contact's company_name and hr_email."""
+    subject_values = [("company_name", F.col("company_name")), ("position", F.lit(DEFAULT_POSITION))]
+    body_values = [
+        ("company_name", F.col("company_name")),
+        ("hr_email", F.col("hr_email")),
+        ("hr_name", F.lit(DEFAULT_HR_NAME)),
+        ("position", F.lit(DEFAULT_POSITION)),
+    ]
+    return [render(F.col("subject"), subject_values).alias("subject"), render(F.col("body"), body_values).alias("content")]
+
+
 def plan_daily_batch(contacts: DataFrame, outcomes: DataFrame, accounts: DataFrame, templates: DataFrame,
                      as_of: dt.datetime | None = None, daily_limit: int = 500, checkpoint: int = 0,
                      template: str = "default", exhausted: DataFrame | None = None) -> DataFrame:
     """Today's planned messages: one row per planned contact."""
-    chosen = templates.where(F.col("name") == F.lit(template)).select("subject", "body")
-    if chosen.isEmpty():
-        raise UnknownTemplateError(f"unknown template: {template}")
+    chosen = chosen_template(templates, template)
     batch = pick_batch(contacts, as_of, daily_limit, checkpoint)
     senders = available_senders(accounts, outcomes, as_of, exhausted)
     n = senders.agg(F.count(F.lit(1)).alias("_n"))
@@ -80,21 +98,13 @@ def plan_daily_batch(contacts: DataFrame, outcomes: DataFrame, accounts: DataFra
     )
     assigned = with_n.join(F.broadcast(senders.select("_slot", "sender_email")), "_slot", "left")
     rendered = assigned.crossJoin(F.broadcast(chosen))
-    body_values = [
-        ("company_name", F.col("company_name")),
-        ("hr_email", F.col("hr_email")),
-        ("hr_name", F.lit(DEFAULT_HR_NAME)),
-        ("position", F.lit(DEFAULT_POSITION)),
-    ]
-    subject_values = [("company_name", F.col("company_name")), ("position", F.lit(DEFAULT_POSITION))]
     return rendered.select(
         F.col("id").alias("company_id"),
         "seq_in_batch",
         F.col("hr_email").alias("to_email"),
         "company_name",
         "sender_email",
-        render(F.col("subject"), subject_values).alias("subject"),
-        render(F.col("body"), body_values).alias("content"),
+        *rendered_message(),
     )
 
 
