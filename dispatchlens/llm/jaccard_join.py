@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.components import connected_components
@@ -140,25 +140,6 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact sets are similar enough."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a long, b long")
-
-
 def _shingle_bytes(docs: DataFrame, width: int) -> DataFrame:
     """set_id and the set itself, for the rows of (id, set_id, text)."""
 
@@ -174,6 +155,39 @@ def _shingle_bytes(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(task, "set_id long, shingles binary")
 
 
+def _distance(x: str, y: str) -> Column:
+    """Bits in which the sketches of two rows differ."""
+    return sum((F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in _SKETCH), F.lit(0))
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar enough: they differ in no fewer shingles than their sketches do in bits."""
+    return _distance(x, y) * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose exact sets are similar enough. Only sets that occur in a pair are read."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch["left"], batch["right"], strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
+                both = np.concatenate([x, y])
+                both.sort()
+                common = int(np.count_nonzero(both[1:] == both[:-1]))
+                keep.append(100 * common >= percent * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = written(pairs, "possible_links")
+    named = profiles.select("set_id", "named").join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
+    known = written(_shingle_bytes(docs.join(named, F.col("id").eqNullSafe(F.col("named"))), width), "shingle_bytes")
+    left = known.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
+    right = known.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
+    # The side that is sent on comes first: many sets share a centre, and it stays where it is.
+    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a long, b long"), "jaccard_links")
+
+
 def _hubs(blocks: DataFrame) -> DataFrame:
     """Each set (a) with the best-connected other set (b) among those it shares a block with."""
     weight = blocks.groupBy("set_id").agg(F.sum("members").alias("weight"))
@@ -188,8 +202,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     """Group texts whose sets of ``width``-word shingles are similar, through any chain of links.
 
     Two texts link when ``100 * |A & B| >= percent * |A | B|``. Returns one row per input
-    row: id, n_shingles (size of its set), n_links (links confirmed from its set; not all
-    links of a group are checked) and component_id, the smallest id in its group.
+    row: id, n_shingles (size of its set) and component_id, the smallest id in its group.
 
     A text with fewer than ``width`` words is one shingle. A NULL text or one without words
     has an empty set and is a group of its own, also if its id repeats. Repeated rows link.
@@ -200,30 +213,25 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = written(_sets(docs, width), "shingle_sets")
     blocks = written(shared_blocks(docs, width, percent), "shared_blocks")
-    nodes = blocks.select("set_id").distinct()
-    named = sets.join(nodes, "set_id").groupBy("set_id").agg(F.min("id").alias("named"))
-    texts = docs.join(named, F.col("id").eqNullSafe(F.col("named")))
-    known = written(_shingle_bytes(texts, width), "shingle_bytes")
+    profiles = sets.groupBy("set_id").agg(F.min("id").alias("named"), *(F.max(c).alias(c) for c in ("n", *_SKETCH)))
+    profiles = written(profiles.join(blocks.select("set_id").distinct(), "set_id"), "set_profiles")
 
-    first = written(_confirmed(_hubs(blocks), known, percent), "links_to_centres")
+    x, y = profiles.alias("x"), profiles.alias("y")
+    hubs = _hubs(blocks).join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent)).select("a", "b")
+    first = _confirmed(hubs, docs, profiles, width, percent)
     up = first.select(F.col("a").alias("hub"), F.col("b").alias("top"))
     group = first.join(up, first.b == up.hub, "left").select(F.col("a").alias("set_id"), F.coalesce("top", "b").alias("in_group"))
     apart = blocks.select("key", "set_id").join(group, "set_id", "left").withColumn("in_group", F.coalesce("in_group", "set_id"))
     split = apart.groupBy("key").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low <> high").select("key")
-    profile = sets.select("set_id", "n", *_SKETCH).dropDuplicates(["set_id"])
-    apart = written(apart.join(split, "key", "left_semi").join(profile, "set_id"), "blocks_apart")
+    apart = written(apart.join(split, "key", "left_semi").join(profiles, "set_id"), "blocks_apart")
     x, y = apart.alias("x"), apart.alias("y")
-    distance = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH), F.lit(0))
-    near = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.in_group") != F.col("y.in_group")) & (
-        distance * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
+    near = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.in_group") != F.col("y.in_group")) & _may_link("x", "y", percent)
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    links = written(first.unionByName(_confirmed(pairs, known, percent)).distinct(), "jaccard_links")
+    links = first.unionByName(_confirmed(pairs, docs, profiles, width, percent)).distinct()
 
     labels = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
-    labelled = (sets.select("id", "n", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").join(degree, "set_id", "left")
-                .withColumn("label", F.coalesce("label", "set_id")))
+    labelled = sets.select("id", "n", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     smallest = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
     return labelled.join(smallest, "label", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from dispatchlens.session import fresh_folder
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a new folder under the session's shared folder and read them back.
 
-    This cuts lineage: later steps reread files that outlive a lost executor.
+    This cuts lineage: later steps reread files that outlive a lost executor. Nothing needs the
+    shuffle files behind the rows any more, so Spark is told to remove them at once.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = fresh_folder(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -134,11 +134,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str | None = None,
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
     digests = written(rows.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text_digests")
     # One text stands for all of a digest, so a text with very many copies moves once.
-    missing = written(digests.groupBy("digest").agg(F.min("id").alias("id")).join(stored(), "digest", "left_anti"), "missing_digests")
+    distinct = written(digests.groupBy("digest").agg(F.min("id").alias("id")), "distinct_digests")
+    missing = written(distinct.join(stored(), "digest", "left_anti"), "missing_digests")
     if not missing.isEmpty():
         wanted = missing.withColumnsRenamed({"id": "wanted_id", "digest": "wanted"})
         texts = rows.join(wanted, rows["id"].eqNullSafe(wanted["wanted_id"]) & (rows["digest"] == wanted["wanted"]), "left_semi")
         _encode(texts, definition, kind).withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
     # Written, so that the join below is between plain tables: then a digest with many rows is split.
-    counts = written(stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")).join(digests.select("digest"), "digest", "left_semi"), "token_counts_used")
+    counts = written(stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")).join(distinct.select("digest"), "digest", "left_semi"), "token_counts_used")
     return digests.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
