@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, one written stage after another.
 
 Each stage works on all documents that its predecessor kept. All but the last return the
-columns of ``documents``. Clean documents pass every stage unchanged.
+columns of ``documents``. Clean documents pass every stage unchanged. Rows that are equal in id
+and text are copies of each other, of which the second stage keeps one. Documents without an id,
+and different ones that share an id, are each judged by their own text. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,31 +22,32 @@ from dispatchlens.llm.spark_io import written
 from dispatchlens.sources.tables import table_path
 
 LEAST_LANGUAGE_SCORE = 0.4
+KEY = "_row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays unclear."""
-    found = predict_languages(docs, train_language_model(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return _only(docs, found)
+    known = predict_languages(_keyed(docs), train_language_model(docs), KEY).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return _keyed(docs).join(known.select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _only(docs, jaccard_components(docs).where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies."""
+    kept = jaccard_components(_keyed(docs), id_col=KEY).where(F.col(KEY) == F.col("component_id"))
+    return _keyed(docs).join(kept.select(KEY), KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(_keyed(docs), spark.read.parquet(table_path(tables_dir, "benchmark")), id_col=KEY)
+    return _keyed(docs).join(leaks.select(KEY).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret by a mark; ``n_chars`` follows the new text."""
-    masked = scan_documents(docs).where(F.size("spans") > 0).select("doc_id", redacted(F.col("text"), F.col("spans")).alias("masked")).dropDuplicates(["doc_id"])
-    changed = docs.join(masked, "doc_id", "left")
-    values = {"text": F.coalesce("masked", "text"), "n_chars": F.coalesce(F.length("masked").cast("long"), "n_chars")}
-    return changed.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
+    masked = scan_documents(_keyed(docs), KEY).where(F.size("spans") > 0).select(KEY, redacted(F.col("text"), F.col("spans")).alias("_masked")).dropDuplicates([KEY])
+    values = {"text": F.coalesce("_masked", "text"), "n_chars": F.coalesce(F.length("_masked").cast("long"), "n_chars")}
+    return _keyed(docs).join(masked, KEY, "left").select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,9 +55,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key made of id and text, so that a missing or repeated id joins no strangers."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
 STAGES = [
