@@ -94,7 +94,7 @@ def _count(table: pa.Table) -> pa.Table:
     grams = np.zeros((len(data), 8), dtype=np.uint8)
     grams[:, :_KEPT] = data
     distinct, which = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(which, np.frombuffer(b"".join(v.as_py() for v in table["counts"]), np.uint32), minlength=len(distinct)).astype(np.uint32)
+    totals = np.bincount(which, np.frombuffer(b"".join(v.as_py() for v in table["counts"]), np.uint32), minlength=len(distinct)).astype(np.uint64)
     back, cuts = totals[which], np.concatenate([[0], np.cumsum(sizes)])
     facts = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     n = len(table)
@@ -133,7 +133,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                 parts = sorted(batch["counts"][row].as_py(), key=lambda p: p["part"])
                 seen = []
                 for order, grams in enumerate(_grams(words), start=1):
-                    totals = np.frombuffer(b"".join(p["totals"] for p in parts if p["order"] == order), np.uint32)
+                    totals = np.frombuffer(b"".join(p["totals"] for p in parts if p["order"] == order), np.uint64)
                     seen.append(totals[np.unique(grams, return_inverse=True)[1]].astype(np.float64))
                 word, pair = seen
                 ends = word[first[1:] - 1].max(initial=0.0)  # the state in which every text begins

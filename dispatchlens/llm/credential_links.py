@@ -4,7 +4,7 @@ A credential has three parts: an identifier (who), a secret (proof) and an endpo
 Key assignments, cloud access keys and long hexadecimal runs are reported wherever they
 stand. User names, bare base64 runs and endpoint addresses are far too common for that: they
 are reported only when an interval join finds a complementary part within ``SCOPE``
-characters. All of it runs as DataFrame expressions.
+characters that doesn't overlap them, so an address is no partner of its own path. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ CERTAIN = (
     ("access", "identifier", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", "secret", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Weak candidates: kind, part and pattern, as above.
+#: Weak candidates: kind, part and pattern, as above. Random keys of 40 characters have digits and letters in both cases; paths hardly do.
 WEAK = (
     ("user", "identifier", r"""(?i:user_?name|user|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 1, 3),
-    ("blob", "secret", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{39,}[A-Za-z0-9+/=](?![A-Za-z0-9+/])", 0, 40),
+    ("blob", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{39,}[A-Za-z0-9+/=](?![A-Za-z0-9+/])", 0, 40),
     ("endpoint", "endpoint", r"""(?:https?|s3|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp)://[^\s"'<>]+""", 0, 8),
 )
 #: A text can only hold a finding if it has one of these in lower case, or a run of key characters.
@@ -71,11 +71,12 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Each part of a pair starts within ``scope`` of the other, so their cells touch.
     cell = F.floor(F.col("start") / F.lit(scope))
-    parts = spans.select("id", "text_hash", F.col("part").alias("other_part"), F.col("start").alias("other_start"), cell.alias("cell"))
+    parts = spans.select("id", "text_hash", F.col("part").alias("other_part"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), cell.alias("cell"))
     weak = spans.where("not certain").withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     linked = weak.join(parts, weak["id"].eqNullSafe(parts["id"]) & (weak["text_hash"] == parts["text_hash"]) & (weak["cell"] == parts["cell"])
                        & (F.col("part") != F.col("other_part")) & ((F.col("part") == "secret") | (F.col("other_part") == "secret"))
-                       & (F.abs(F.col("start") - F.col("other_start")) <= scope), "left_semi").drop("cell").distinct()
+                       & (F.abs(F.col("start") - F.col("other_start")) <= scope)
+                       & ((F.col("other_end") <= F.col("start")) | (F.col("other_start") >= F.col("end"))), "left_semi").drop("cell").distinct()
     return spans.where("certain").unionByName(linked).select("id", "text_hash", F.element_at(F.array(*map(F.lit, _KINDS)), F.col("kind") + 1).alias("kind"),
                                                               F.col("kind").alias("kind_order"), "start", "end", "certain")
 

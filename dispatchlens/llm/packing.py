@@ -17,6 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,9 @@ class WordTokenizer:
         vocabulary = self.encoder.get_vocab()
         self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)  # tokens that end a run of letters
         self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.border = next(((i, t.content) for i, t in self.encoder.get_added_tokens_decoder().items() if t.special), None)
+        added = self.encoder.get_added_tokens_decoder()
+        self.border = next(((i, t.content) for i, t in added.items() if t.special), None)
+        self.marks = [t.content for t in added.values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -149,6 +152,14 @@ class WordTokenizer:
         self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text. Added tokens respect case, so texts that may hold one are encoded whole."""
+        whole = np.zeros(len(texts), dtype=bool)
+        for mark in self.marks:
+            whole |= pc.match_substring(texts, mark, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
+        for row, ids in enumerate(self._encode_by_words(texts)):
+            yield np.array(self.encoder.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32) if whole[row] else ids
+
+    def _encode_by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for words in word_slices(texts, SLICE_BYTES):
             if len(self.slots) > _KEPT_WORDS:
                 self._forget()

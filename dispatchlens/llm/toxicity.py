@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.llm.label_samples import distinct_texts, sample_texts
 from dispatchlens.llm.tokens import Words, word_slices
 
 BUCKETS, GRAMS, BAG_WORDS = 1 << 16, (3, 4, 5), 8
@@ -132,21 +133,19 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, size: int = 6, steps: int
     return ToxicityModel((embedding @ softmax).astype(np.float32), float(bias[0]))
 
 
-def train_toxicity_model(labelled: DataFrame, sample_rows: int = 1500) -> ToxicityModel:
+def train_toxicity_model(labelled: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000) -> ToxicityModel:
     """Fit a model to rows of text and toxic (0 or 1); NULLs in either are left out.
 
-    At most ``sample_rows`` texts of each label are used, picked by a hash of the text. With
-    only one label the model gives every text the same score.
+    At most ``sample_rows`` distinct texts of each label are used, picked by a hash of the text, so
+    a text with many copies counts once. Texts of more than ``sample_chars`` characters are
+    not learned from, which bounds what the sample takes. With only one label the model gives every text the same score.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).where(F.length("text") <= sample_chars)
+    sizes = distinct_texts(rows, "toxic")
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 5.0 if sizes.get(1) else -5.0)
-    sample = []
-    for label, n in sorted(sizes.items()):
-        share = min(1.0, 1.3 * sample_rows / n)
-        picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-        sample += rows.where((F.col("toxic") == label) & picked).limit(sample_rows).collect()
+    picked = sample_texts(rows, "toxic", sizes, {label: min(n, sample_rows) for label, n in sizes.items()}).collect()
+    sample = sorted(picked, key=lambda r: (r["toxic"], r["rank"]))
     return fit_toxicity([r["text"] for r in sample], np.array([r["toxic"] for r in sample], dtype=np.float64))
 
 

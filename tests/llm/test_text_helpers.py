@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dispatchlens.llm.backoff_model import _count
 from dispatchlens.llm.benchmark_leaks import Item, ItemIndex
 from dispatchlens.llm.packing import WordTokenizer
 from dispatchlens.llm.tokens import Words, shingles
@@ -52,3 +53,20 @@ def test_word_by_word_encoding_equals_whole_texts():
     texts = ["", "One two, TWO! two?", "don't. it's; a.b, c?! ...", "Ünï\tcafé\n\nİstanbul, 12.5 x2", "<|endoftext|> end.", "long" * 40 + "!", None]
     for text, ids in zip(texts, tokenizer.encode(pa.array(texts, pa.large_string())), strict=True):
         assert ids.tolist() == tokenizer.encoder.encode(text or "", add_special_tokens=False).ids
+
+
+def test_added_tokens_respect_case_whatever_came_before():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    for texts in (["a <|ENDOFTEXT|> b", "<|endoftext|>"], ["<|endoftext|>", "a <|ENDOFTEXT|> b", "plain"]):
+        tokenizer = WordTokenizer(definition)
+        for text, ids in zip(texts, tokenizer.encode(pa.array(texts)), strict=True):
+            assert ids.tolist() == tokenizer.encoder.encode(text, add_special_tokens=False).ids
+
+
+def test_counts_of_very_frequent_words_do_not_wrap():
+    gram, count = np.zeros(6, np.uint8).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
+    rows = pa.table({"block": [0, 1], "part": [0, 0], "order": [1, 1], "grams": [gram, gram], "counts": [count, count]})
+    out = _count(rows)
+    assert [np.frombuffer(v.as_py(), np.uint64).tolist() for v in out["totals"]] == [[6_000_000_000]] * 2
+    assert out["tokens"].to_pylist() == [6_000_000_000, 0]

@@ -213,6 +213,12 @@ def test_weak_credential_parts_need_a_partner(spark):
     assert all(got[i] == ([], texts[i] or "") for i in (1, 3, *range(4, len(texts))))
 
 
+def test_long_addresses_and_paths_are_no_secrets(spark):
+    texts = ["https://example.com/articles/technology/programming/languages/python", "see /usr/share/applications/configuration/defaults/system/network",
+             "https://example.com/Articles/2024/Technology/Programming/Languages/Python3", "user: someone read /home/someone/documents/reports/quarterly/finance/summary"]
+    assert [r.spans for r in scan_documents(_docs(spark, texts)).collect()] == [[]] * (len(texts) + 1)
+
+
 def test_top_products_equal_brute_force(spark):
     random_rows = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(random_rows.integers(-9, 9, (300, 6)) * random_rows.integers(0, 20, (300, 1)))]
