@@ -673,7 +673,7 @@ def backlog_schedule(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 def refresh_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add new sheet rows to the contacts, keeping everyone's send state, as a new version.
 
-    A report of rows read, dropped, already known and added is published with it.
+    A report of rows read, dropped, already known, added and repeated within the sheets is published with it.
     """
     t = Tables(spark, tables_dir)
     store = _store(spark, "contacts")
@@ -682,7 +682,9 @@ def refresh_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = store.append("companies", contacts.new_contacts(t.raw_contacts, t.companies).select(t.companies.columns), version, [base])
     added = spark.read.parquet(path).count()
     report = t.raw_contacts.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("company_name").isNull() | F.col("hr_email").isNull()).alias("dropped"))
-    store.write("refresh_report", report.withColumn("added", F.lit(added).cast("long")).withColumn("known", F.expr("rows_read - dropped - added")), version)
+    known = contacts.known_rows(t.raw_contacts, t.companies).agg(F.count(F.lit(1)).alias("known"))
+    report = report.crossJoin(known).withColumn("added", F.lit(added).cast("long"))
+    store.write("refresh_report", report.withColumn("repeated", F.expr("rows_read - dropped - known - added")), version)
     store.publish(version)
     return store.read("companies", schema=t.companies.schema)
 

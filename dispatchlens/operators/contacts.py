@@ -464,6 +464,14 @@ FROM n LEFT JOIN e ON name = company_name LEFT JOIN l USING (k)
 """
 
 
+def known_rows(raw: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Sheet rows whose name and address belong to a contact already."""
+    def keys() -> list:
+        return [normalize_key("company_name").alias("name_key"), normalize_key("hr_email").alias("address_key")]
+
+    return raw.select("*", *keys()).join(contacts.select(*keys()).distinct(), ["name_key", "address_key"], "left_semi").drop("name_key", "address_key")
+
+
 def new_contacts(raw: DataFrame, contacts: DataFrame) -> DataFrame:
     """Cleaned sheet rows of contacts not known yet, numbered after the largest known id.
 

@@ -8,8 +8,10 @@ propagation with pointer jumping:
 
 1. every key takes the smallest label of its contacts (a partial-aggregated min);
 2. every contact takes the smallest label of its keys;
-3. every contact follows its label's own label (pointer jumping), which halves the
-   remaining distance each round.
+3. the contact that the old label names takes the smaller label too, so that all others with
+   the old label get it;
+4. every contact follows its label's own label (pointer jumping). This about halves the
+   remaining distance each round, also along chains of many contacts.
 
 Only keys shared by two or more contacts can link anything, so the rounds run on
 those edges alone; every other contact is a cluster of one. Rounds repeat until no
@@ -23,6 +25,8 @@ a join of two plain tables, but not in a join to an aggregate on the same key.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +52,7 @@ def _remove(spark, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> DataFrame:
+def contact_identity_clusters(contacts: DataFrame) -> DataFrame:
     """One row per contact: id, cluster_id (smallest id of its component), cluster_size."""
     spark = contacts.sparkSession
     work = fresh_folder(spark, "identity_clusters")
@@ -56,8 +60,8 @@ def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> Dat
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
     edges = _materialize(keys.join(shared, "key", "left_semi"), f"{work}/edges")
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    previous = None
-    for round_no in range(max_rounds):
+    previous: list[str] = []
+    for round_no in count():
         # Written, so the join below is between plain tables: only then is a hot key split.
         key_label = _materialize(
             edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label")), f"{work}/keys={round_no}")
@@ -66,24 +70,18 @@ def contact_identity_clusters(contacts: DataFrame, max_rounds: int = 200) -> Dat
             "id", F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
         )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        path = f"{work}/round={round_no}"
-        jumped = _materialize(
-            stepped.join(parent, "label", "left").select(
-                "id", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-            ),
-            path,
-        )
-        if previous is not None:
-            _remove(spark, previous)
-        previous = path
+        passed_on = stepped.select(F.col("old").alias("id"), F.lit(None).cast("long").alias("old"), "label")
+        tops = _materialize(stepped.unionByName(passed_on).groupBy("id").agg(F.max("old").alias("old"), F.min("label").alias("label")), f"{work}/tops={round_no}")
+        parent = tops.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        jumped = _materialize(tops.join(parent, "label").select("id", "old", F.col("grand").alias("label")), f"{work}/round={round_no}")
+        for path in previous:
+            _remove(spark, path)
+        previous = [f"{work}/{table}={round_no}" for table in ("keys", "tops", "round")]
         # The previous label rides along, so the change test reads this round's files only.
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = _materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size")), f"{work}/sizes")
     linked = labels.join(sizes, "label")
     return contacts.select("id").join(linked, "id", "left").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens import jobs, schemas
 from dispatchlens.operators import attempts, contacts, outcomes
+from dispatchlens.operators.identity import contact_identity_clusters
 from dispatchlens.sources.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
@@ -53,6 +54,7 @@ def test_refresh_adds_only_unknown_contacts(spark):
     added = contacts.new_contacts(raw, known)
     assert sorted((r.id, r.company_name) for r in added.collect()) == [(6, "Birch"), (7, "Cedar")]
     assert contacts.new_contacts(raw, known.union(added)).isEmpty()
+    assert [r.src_row for r in contacts.known_rows(raw, known).collect()] == [2]
 
 
 def test_refreshed_table_keeps_every_known_contact(spark, sf0001):
@@ -69,3 +71,10 @@ def test_industry_job_counts_every_contact(spark, sf0001):
     rows = jobs.industry_performance(spark, sf0001).collect()
     assert sum(r.contacts for r in rows) == Tables(spark, sf0001).companies.count()
     assert all((r.keywords is None) == (r.industry_key == "default") for r in rows)
+
+
+def test_long_chains_are_one_cluster(spark):
+    """Neighbours share a name or an address; the smallest id is at the end where the others are largest."""
+    order = [0, *range(400, 0, -1)]
+    people = spark.createDataFrame([_contact(i, f"n{k // 2}", f"a{(k + 1) // 2}") for k, i in enumerate(order)], schemas.COMPANIES)
+    assert {(r.cluster_id, r.cluster_size) for r in contact_identity_clusters(people).collect()} == {(0, 401)}
