@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from dispatchlens.llm.backoff_model import _count
-from dispatchlens.llm.benchmark_leaks import Item, ItemIndex
+from dispatchlens.llm.benchmark_leaks import WINDOW, Item, ItemIndex, WindowIndex, fingerprints
 from dispatchlens.llm.packing import WordTokenizer
 from dispatchlens.llm.tokens import Words, shingles
 
@@ -41,6 +41,8 @@ def test_every_similar_passage_is_found(period):
         index = ItemIndex([known], known.width, 0.8)
         hashes = shingles(Words(0, np.array([0, len(text)]), hash_of[text], none, none, none, none), known.width)[0]
         got = known.best_passage(hashes, 0.8) if len(index.find(hashes)[0]) else None
+        if size >= WINDOW and got:
+            assert len(WindowIndex({0: hash_of[item]}).find(hash_of[text])[0])
         want = _most_alike(item.tolist(), text.tolist(), 5)
         assert (got[0] if got else 0.0) == (pytest.approx(want) if want >= 0.8 else 0.0)
         hits += got is not None
@@ -70,3 +72,20 @@ def test_counts_of_very_frequent_words_do_not_wrap():
     out = _count(rows)
     assert [np.frombuffer(v.as_py(), np.uint64).tolist() for v in out["totals"]] == [[6_000_000_000]] * 2
     assert out["tokens"].to_pylist() == [6_000_000_000, 0]
+
+
+def test_fingerprints_have_the_bits_of_most_words():
+    words = np.random.default_rng(1).integers(0, 1 << 63, 50, dtype=np.uint64)
+    want = [sum(1 << b for b in range(64) if sum(int(w) >> b & 1 for w in words[i:i + 8]) > 4) for i in range(43)]
+    assert fingerprints(words).tolist() == want
+
+
+def test_windows_within_the_radius_are_found():
+    random = np.random.default_rng(2)
+    item = random.integers(0, 1 << 63, 8, dtype=np.uint64)
+    index = WindowIndex({7: item, 8: item[:3]})
+    assert index.left_out == [8]
+    for bit in range(64):
+        index.prints = fingerprints(item) ^ np.uint64(1 << bit)
+        index.blocks = WindowIndex.blocks_of(index.prints)
+        assert index.find(item)[1].tolist().count(7) == 1
