@@ -23,7 +23,7 @@ a pair are below 1e-9.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +141,7 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _shingle_bytes(docs: DataFrame, width: int) -> DataFrame:
-    """set_id and the set itself, for the rows of (id, set_id, text)."""
+    """set_id, a wide sketch and the set itself, for the rows of (id, set_id, text)."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,9 +150,11 @@ def _shingle_bytes(docs: DataFrame, width: int) -> DataFrame:
                 sets, first = shingle_sets(words, width)
                 ids = as_long(_set_ids(sets, first))
                 rows = [r for r in range(len(ids)) if ids[r] == wanted[words.row + r]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array([sets[first[r]:first[r + 1]].tobytes() for r in rows], pa.binary())], names=["set_id", "shingles"])
+                some = [sets[first[r]:first[r + 1]] for r in rows]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array([_wide_sketch(s) for s in some], pa.binary()), pa.array([s.tobytes() for s in some], pa.binary())],
+                                                 names=["set_id", "sketch", "shingles"])
 
-    return docs.select("set_id", "text").mapInArrow(task, "set_id long, shingles binary")
+    return docs.select("set_id", "text").mapInArrow(task, "set_id long, sketch binary, shingles binary")
 
 
 def _distance(x: str, y: str) -> Column:
@@ -165,27 +167,50 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return _distance(x, y) * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact sets are similar enough. Only sets that occur in a pair are read."""
+def _passing(pairs: DataFrame, known: DataFrame, column: str, test: Callable[[pa.Buffer, pa.Buffer], bool], purpose: str) -> DataFrame:
+    """The pairs (a, b) for whose values in ``column`` the test holds."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
+            keep = [test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch["left"], batch["right"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    left, right = (known.select(F.col("set_id").alias(key), F.col(column).alias(side)) for key, side in (("a", "left"), ("b", "right")))
+    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a long, b long"), purpose)
+
+
+def _wide_sketch(shingles: np.ndarray) -> bytes:
+    """A set's size and its parity sketch with at least as many bits as it has shingles."""
+    bits = max(SKETCH_BITS, 1 << int(len(shingles) - 1).bit_length())
+    parity = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(parity.astype(np.uint8)).tobytes()
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose exact sets are similar enough.
+
+    Only sets that occur in a pair are read. The short sketches say little about large sets, so
+    wide ones are compared before any set is sent to another.
+    """
+
+    def may_link(left: pa.Buffer, right: pa.Buffer) -> bool:
+        x, y = (np.frombuffer(v, dtype=np.uint8, offset=8) for v in (left, right))
+        sizes = sum(int.from_bytes(v[:8], "little") for v in (left.to_pybytes(), right.to_pybytes()))
+        while len(x) != len(y):  # the wider one is folded
+            x, y = (x, y) if len(x) > len(y) else (y, x)
+            x = x[:len(x) // 2] ^ x[len(x) // 2:]
+        return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= sizes * (100 - percent)
+
+    def links(left: pa.Buffer, right: pa.Buffer) -> bool:
+        both = np.concatenate([np.frombuffer(v, dtype=np.uint64) for v in (left, right)])
+        both.sort()
+        common = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * common >= percent * (len(both) - common)
+
     pairs = written(pairs, "possible_links")
     named = profiles.select("set_id", "named").join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
     known = written(_shingle_bytes(docs.join(named, F.col("id").eqNullSafe(F.col("named"))), width), "shingle_bytes")
-    left = known.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = known.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    # The side that is sent on comes first: many sets share a centre, and it stays where it is.
-    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a long, b long"), "jaccard_links")
+    return _passing(_passing(pairs, known, "sketch", may_link, "likely_links"), known, "shingles", links, "jaccard_links")
 
 
 def _hubs(blocks: DataFrame) -> DataFrame:
