@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import DEFAULT_AS_OF, day_start, on_utc_day
 from dispatchlens.operators import alignment, history, ledger, outcomes, restore, trends
-from dispatchlens.plans import batch, followups
+from dispatchlens.plans import batch, followups, launches
 from dispatchlens.sources.files import read_sender_accounts, write_send_log_csv
 from dispatchlens.sources.runs import Runs
 from dispatchlens.sources.tables import Tables, table_path
@@ -101,6 +101,26 @@ def plan_followups(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DE
     return plan
 
 
+def launch_due_schedules(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Start every scheduled campaign whose time has come, give it contacts of its own and plan its messages.
+
+    Campaigns that an earlier run under ``store_root`` launched are not launched again, and their
+    contacts stay theirs. Nothing is kept of a run that fails, for example on an unknown template.
+    """
+    given = Tables(spark, tables_dir)
+    runs = Runs(spark, "launches", store_root)
+    earlier = [table_path(folder, "planned_messages") for folder in runs.labelled("")]
+    campaigns = Tables(spark, runs.latest() or tables_dir).campaigns
+    free = given.companies
+    if earlier:
+        free = free.join(spark.read.parquet(*earlier).select(F.col("company_id").alias("id")), "id", "left_anti")
+    due = runs.write("due_schedules", launches.due_schedules(given.schedule_requests, campaigns, as_of))
+    plan = runs.write("planned_messages", launches.plan_launches(due, free, given.sender_accounts, given.templates))
+    runs.write("campaigns", launches.launched_campaigns(campaigns, due, plan, as_of))
+    runs.complete()
+    return plan
+
+
 def restore_from_send_log(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Restore from the send log who was already mailed, and complete the ledger; return the contacts."""
     given = Tables(spark, tables_dir)

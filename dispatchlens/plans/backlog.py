@@ -23,17 +23,26 @@ def later_run(first: Column, runs: Column) -> Column:
     return from_wall_micros(wall + days * MICROS_PER_DAY, ZONE)
 
 
+def account_order(accounts: DataFrame) -> DataFrame:
+    """One row with ``senders``: the enabled accounts in the order in which they take turns."""
+    order = F.sort_array(F.collect_list(F.struct("pos", "sender_email")))  # a settings table of a few rows
+    return enabled_accounts(accounts).agg(order["sender_email"].alias("senders"))
+
+
+def account_at(place: str) -> Column:
+    """The account in ``senders`` whose turn it is at a place from 0; NULL without any account."""
+    return F.when(F.size("senders") > 0, F.get("senders", (F.col(place) % F.greatest(F.size("senders"), F.lit(1))).cast("int")))
+
+
 def dealt_to_runs(ranked: DataFrame, accounts: DataFrame, as_of: dt.datetime, daily_limit: int) -> DataFrame:
     """Rows with a ``rank`` from 1 dealt to weekday runs of ``daily_limit``: run_no, run_at, place and sender_email replace it.
 
     Run 1 is at the first slot after ``as_of``. Enabled accounts take turns within a run;
     without any, the sender is NULL.
     """
-    order = F.sort_array(F.collect_list(F.struct("pos", "sender_email")))  # a settings table of a few rows
-    settings = enabled_accounts(accounts).agg(order["sender_email"].alias("senders")).withColumn("first_run", next_run_at(F.lit(as_utc(as_of)), zone=ZONE))
+    settings = account_order(accounts).withColumn("first_run", next_run_at(F.lit(as_utc(as_of)), zone=ZONE))
     placed = ranked.withColumns({"run": F.expr(f"(rank - 1) div {daily_limit}"), "place": (F.col("rank") - 1) % daily_limit}).crossJoin(F.broadcast(settings))
-    sender = F.when(F.size("senders") > 0, F.get("senders", (F.col("place") % F.greatest(F.size("senders"), F.lit(1))).cast("int")))
-    return placed.select(*(c for c in ranked.columns if c != "rank"), (F.col("run") + 1).alias("run_no"), later_run(F.col("first_run"), F.col("run")).alias("run_at"), "place", sender.alias("sender_email"))
+    return placed.select(*(c for c in ranked.columns if c != "rank"), (F.col("run") + 1).alias("run_no"), later_run(F.col("first_run"), F.col("run")).alias("run_at"), "place", account_at("place").alias("sender_email"))
 
 
 def backlog_schedule(contacts: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, daily_limit: int = 500) -> DataFrame:

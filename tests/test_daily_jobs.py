@@ -171,6 +171,38 @@ def test_due_followups_by_hand(spark):
     assert sorted((r.run_no, r.place, r.company_id, r.sender_email, r.subject) for r in plan.collect()) == [(1, 0, 2, "x", "Again, c2"), (1, 1, 1, "y", "Again, c1"), (2, 0, 6, "x", "Again, c6")]
 
 
+def test_due_schedules_take_contacts_by_turns(spark, tmp_path):
+    def request(i: int, name: str, day: int, **more) -> tuple:
+        return i, T0, json.dumps({"name": name, "scheduled_time": f"2024-03-{day}T10:00:00", **more})
+
+    requests = [request(1, "late", 30, daily_limit=10 ** 18), request(2, "known", 1, daily_limit=3), request(3, "early", 10, daily_limit=2, template="short"), request(4, "none", 12, daily_limit=0),
+                request(5, "early", 9, daily_limit=9), request(6, "next", 31, daily_limit="7"), request(7, "tie", 30, daily_limit=1.5), (8, T0, "{")]
+    people = [_contact(i, f"c{i}", sent=T0 if i == 2 else None) for i in range(1, 7)]
+    folder = _tables(
+        spark, str(tmp_path / "tables"), companies=people, schedule_requests=requests, campaigns=[(7, "known", "default", T0, None, 5, 0, 0, 0.0, "active")],
+        templates=[("default", "Hi {company_name}", "", False, None), ("short", "Hi", "", False, None)],
+        sender_accounts=[(i, None, None, None, s, None, None, None, None, None) for i, s in enumerate(["s@x.io", "t@x.io"])])
+    root = str(tmp_path / "store")
+
+    def launch(day: int) -> list[tuple]:
+        plan = daily_jobs.launch_due_schedules(spark, folder, dt.datetime(2024, 3, day, 12, tzinfo=UTC), root)
+        return sorted((r.company_id, r.campaign_name, r.place, r.sender_email, r.subject) for r in plan.collect())
+
+    assert launch(15) == [(1, "early", 0, "s@x.io", "Hi"), (3, "early", 1, "t@x.io", "Hi")]
+    assert launch(15) == []
+    assert launch(30) == [(i, "late", k, "st"[k % 2] + "@x.io", f"Hi c{i}") for k, i in enumerate([4, 5, 6])]
+    now = Tables(spark, Runs(spark, "launches", root).latest()).campaigns
+    assert sorted((r.id, r.name, r.total_companies) for r in now.collect()) == [(7, "known", 5), (8, "early", 2), (9, "none", 0), (10, "late", 3), (11, "tie", 0)]
+
+
+def test_launching_with_an_unknown_template_changes_nothing(spark, tmp_path):
+    request = json.dumps({"name": "a", "scheduled_time": "2024-03-01", "template": "missing"})
+    folder = _tables(spark, str(tmp_path / "tables"), companies=[_contact(1)], schedule_requests=[(1, T0, request)], campaigns=[], templates=[], sender_accounts=[])
+    with pytest.raises(UnknownTemplateError):
+        daily_jobs.launch_due_schedules(spark, folder, store_root=str(tmp_path / "store"))
+    assert Runs(spark, "launches", str(tmp_path / "store")).latest() is None
+
+
 def test_restored_contacts_by_hand(spark):
     people = spark.createDataFrame([_contact(1, "Acme ", "HR@a.io"), _contact(2, "acme", "hr@a.io", T0, "sent"), _contact(3, "b", ""), _contact(4, None, "c@c.io"), _contact(5, "d", "d@d.io")], schemas.COMPANIES)
     lines = [(1, "s", "hr@a.io", "2024-01-02 00:00:00", "failed", "ACME"), (2, "s", "hr@a.io", "2024-01-02 00:00:00", "Success", "acme"), (3, "s", "hr@a.io", "2024-02-30 00:00:00", "failed", "acme"),
