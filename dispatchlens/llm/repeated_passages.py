@@ -1,16 +1,19 @@
-"""Long passages that occur in several texts, found by hashes of all windows of their least length.
-
-Comparing the hashes of all windows of all texts would move far more data than the texts. So a
-window first gets a key that depends on its content alone: the smallest hash among its ``SPAN``
-runs of fewer words. Neighbouring windows mostly have the same key.
-
-1. Keys that only one text has are dropped; a window that two texts share has its key in both.
-2. The windows with the remaining keys are hashed as a whole, and those hashes that two texts
-   have are kept.
-3. The kept windows of a text are merged into passages.
-
-Keys and hashes are aggregated before they are shuffled, so one that most texts have costs
-little more than others.
+"""Long passages that occur in several texts, found with a sparse suffix array.
+
+A suffix is a text from one of its words on. Keeping all of them would move far more data than the
+texts, so only those at positions that the content itself selects are kept: in each window of the
+least passage length, where the hash of the next ``min_words - SPAN + 1`` words is smallest. Texts that
+share a window select the same place in it.
+
+1. The kept suffixes are sorted, so that those which begin alike become neighbours. Each is
+   compared with the one before and after it. A match is two neighbours from different texts
+   that begin with the same words.
+2. Matches are extended to the left and right: every window round a matched place is kept if
+   another text has the same whole window there, and kept windows that touch are one passage.
+
+Suffixes travel as two hashes: of their first words, which two texts must share to match, and of
+their first ``min_words``. Ties are sorted by text, so a passage that most texts have is spread over
+as many tasks as its size needs.
 """
 
 from __future__ import annotations
@@ -43,58 +46,85 @@ def seed_hashes(words: Words, seed: int) -> np.ndarray:
     return out
 
 
-def hashed_windows(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, key and hash of each run of ``min_words`` words within a text."""
-    hashes = seed_hashes(words, min_words)
-    at = np.flatnonzero(hashes != np.iinfo(np.uint64).max)
-    keys, step = seed_hashes(words, min_words - SPAN + 1), 1
+def hashed_windows(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each run of ``min_words`` words within a text: first word, selected place, and the hashes of the suffix there.
+
+    The suffix has a hash of its first ``min_words - SPAN + 1`` words and one of its first ``min_words``.
+    """
+    whole, heads = seed_hashes(words, min_words), seed_hashes(words, min_words - SPAN + 1)
+    at = np.flatnonzero(whole != np.iinfo(np.uint64).max)
+    places, step = np.arange(len(heads)), 1
     while step < SPAN and len(at):
-        keys, step = np.minimum(keys[:-step], keys[step:]), 2 * step
-    return at, as_long(keys[at]), as_long(hashes[at])
+        left, right = places[:-step], places[step:]
+        places, step = np.where(heads[left] <= heads[right], left, right), 2 * step
+    places = places[at]
+    return at, as_long(heads[places]), as_long(whole[places]), as_long(whole[at])
 
 
-def _keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """key and id of every text's windows; a key is not repeated for neighbours."""
+def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
+    """head, whole and id of every text's suffixes at selected places; a head is not repeated for neighbours."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for words in word_slices(batch["text"]):
-                at, keys, _ = hashed_windows(words, min_words)
+                at, heads, wholes, _ = hashed_windows(words, min_words)
                 row = np.searchsorted(words.first, at, "right") - 1
                 new = np.ones(len(at), dtype=bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(ids[words.row + row[new]])], names=["key", "id"])
+                new[1:] = (heads[1:] != heads[:-1]) | (row[1:] != row[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(heads[new]), pa.array(wholes[new]), pa.array(ids[words.row + row[new]])], names=["head", "whole", "id"])
+
+    return docs.mapInArrow(task, "head long, whole long, id long")
+
+
+def _matches(suffixes: DataFrame) -> DataFrame:
+    """head and id of the suffixes that begin like a neighbour from another text.
+
+    The first and last suffix of a task have a neighbour that the task doesn't see. They count as
+    matches; extending them shows whether they are.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, ids, matched = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+        for batch in batches:
+            if batch.num_rows:
+                heads, ids = np.append(heads, batch["head"].to_numpy()), np.append(ids, batch["id"].to_numpy())
+                alike = (heads[1:] == heads[:-1]) & (ids[1:] != ids[:-1])
+                kept = np.append(matched, alike)
+                kept[:-1] |= alike
+                yield pa.RecordBatch.from_arrays([pa.array(heads[:-1][kept[:-1]]), pa.array(ids[:-1][kept[:-1]])], names=["head", "id"])
+                heads, ids, matched = heads[-1:], ids[-1:], kept[-1]  # its right neighbour comes with the next batch
+        yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(ids)], names=["head", "id"])
 
-    return docs.mapInArrow(task, "key long, id long")
+    order = ["head", "whole", "id"]
+    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(task, "head long, id long")
 
 
 def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
-    """hash, id and start of the windows whose key is among the ``keys`` of their text."""
+    """hash, id and start of the windows round the matched places of their text, whose ``heads`` are listed."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch["id"].to_numpy(), batch["keys"]
+            ids, wanted = batch["id"].to_numpy(), batch["heads"]
             for words in word_slices(batch["text"]):
-                at, keys, hashes = hashed_windows(words, min_words)
+                at, heads, _, hashes = hashed_windows(words, min_words)
                 first = np.searchsorted(at, words.first)
                 kept = np.zeros(len(at), dtype=bool)
                 for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
                     if a < b:
                         listed = np.sort(wanted[words.row + row].values.to_numpy())
-                        kept[a:b] = listed[np.minimum(np.searchsorted(listed, keys[a:b]), len(listed) - 1)] == keys[a:b]
+                        kept[a:b] = listed[np.minimum(np.searchsorted(listed, heads[a:b]), len(listed) - 1)] == heads[a:b]
                 row = np.searchsorted(words.first, at[kept], "right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[kept]), pa.array(ids[words.row + row]), pa.array((at[kept] - words.first[row]).astype(np.int64))], names=["hash", "id", "start"])
 
-    return docs.select("id", "text", "keys").mapInArrow(task, "hash long, id long, start long")
+    return docs.select("id", "text", "heads").mapInArrow(task, "hash long, id long, start long")
 
 
-def _in_several_texts(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in ``column`` occurs with more than one id.
+def _in_several_texts(windows: DataFrame) -> DataFrame:
+    """The windows whose hash occurs with more than one id.
 
-    The values are written first: Spark splits a frequent one over several tasks only if it
+    The hashes are written first: Spark splits a frequent one over several tasks only if it
     shuffles both sides for the join alone.
     """
-    spread = rows.groupBy(column).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    return rows.join(written(spread.select(column), f"shared_{column}"), column, "left_semi")
+    spread = windows.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    return windows.join(written(spread.select("hash"), "shared_hashes"), "hash", "left_semi")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,8 +139,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     if min_words < SPAN:
         raise ValueError(f"min_words must be {SPAN} or more")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    shared = _in_several_texts(written(_keys(docs, min_words), "window_keys"), "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
-    windows = _in_several_texts(written(_candidates(docs.join(shared, "id"), min_words), "shared_windows"), "hash")
+    matched = _matches(written(_suffixes(docs, min_words), "sparse_suffixes")).groupBy("id").agg(F.collect_set("head").alias("heads"))
+    windows = _in_several_texts(written(_candidates(docs.join(matched, "id"), min_words), "extended_matches"))
 
     by_start = Window.partitionBy("id").orderBy("start")
     passages = (windows.select("id", "start").distinct()
