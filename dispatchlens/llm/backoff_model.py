@@ -1,14 +1,15 @@
 """Language-model scores from a weighted backoff automaton over words.
 
-The model is a bigram automaton. Its states are the words of the training texts and a root.
-From a word's state, an arc for each word that followed it in training carries that word's
-smoothed probability. The failure arc to the root carries the weight left for all other words,
-and the root knows every single word, with a share for unknown ones. A text is read from left
-to right: each word takes an arc, or the failure arc and then the root's, adds the logarithm of
-its probability, and the state moves to that word.
+The model is a trigram automaton. Its states are the pairs of neighbouring words in the training
+texts, the single words, and a root. From each state, an arc for every word that followed there in
+training carries that word's smoothed probability. A failure arc leads to the state of one word
+less, and carries the weight left for all other words: the more often a state was seen, the less.
+The root knows every single word, with a share for unknown ones. A text is read from left to right:
+each word takes an arc, or failure arcs until a state has one, adds the logarithms of their weights,
+and the state moves on to the last two words.
 
 The automaton grows with the corpus, so no task holds all of it. Texts are packed into blocks.
-Each block sends its distinct words and word pairs, with their training counts, to counting
+Each block sends its distinct words, pairs and triples, with their training counts, to counting
 groups, and gets back their counts over the whole corpus: the part of the automaton that its
 texts can reach. Both ways, a block's n-grams travel as packed arrays.
 """
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import mix, word_slices
 
-BLOCK_BYTES, GROUP_GRAMS = 2 << 20, 3_000_000
+BLOCK_BYTES, GROUP_GRAMS = 4 << 20, 3_000_000
+ORDERS = 3
 _END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word, and before its first
-_PAIR = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_KEPT = 6  # bytes of a hash that travel; its first bits are known from the group
+_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93))
+_KEPT = (6, 5, 5)  # bytes of a hash that travel, by order; its first bits are known from the group, whose size is bounded
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,10 +42,22 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *parts]), np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
 
 
-def _grams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each token and of it with the one before; an end token comes before the first."""
+def _grams(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Hashes of each token, of it with the one before, and with the two before; end tokens come before a text."""
     before = np.concatenate([[_END], tokens[:-1]])
-    return tokens, mix(before * _PAIR[0] + tokens * _PAIR[1])
+    earlier = np.concatenate([[_END], before[:-1]])
+    earlier[first[:-1]] = _END
+    return [tokens, mix(before * _FACTORS[0] + tokens * _FACTORS[1]), mix(mix(earlier * _FACTORS[2] + before * _FACTORS[0]) + tokens * _FACTORS[1])]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: small numbers compress well that way."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -72,16 +86,16 @@ def _requests(blocks: DataFrame, groups: int) -> DataFrame:
             for row in range(batch.num_rows):
                 tokens, first = _tokens(batch["texts"][row].values)
                 learned = np.repeat(np.array(batch["learn"][row].as_py(), dtype=bool), np.diff(first))
-                for order, grams in enumerate(_grams(tokens), start=1):
+                for order, grams in enumerate(_grams(tokens, first), start=1):
                     distinct, which = np.unique(grams, return_inverse=True)
                     counts = np.bincount(which[learned], minlength=len(distinct)).astype(np.uint32)
                     group = ((distinct >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
                     cuts = np.searchsorted(group, np.arange(groups + 1))
-                    packed = distinct.view(np.uint8).reshape(-1, 8)[:, :_KEPT]
+                    packed = distinct.view(np.uint8).reshape(-1, 8)[:, :_KEPT[order - 1]]
                     used = np.flatnonzero(np.diff(cuts))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((used * 2 + order - 1).astype(np.int32)), pa.array([order] * len(used), pa.int32()), pa.array([batch["block"][row].as_py()] * len(used), pa.int64()),
-                         pa.array([packed[cuts[g]:cuts[g + 1]].tobytes() for g in used], pa.binary()), pa.array([counts[cuts[g]:cuts[g + 1]].tobytes() for g in used], pa.binary())],
+                        [pa.array((used * ORDERS + order - 1).astype(np.int32)), pa.array([order] * len(used), pa.int32()), pa.array([batch["block"][row].as_py()] * len(used), pa.int64()),
+                         pa.array([packed[cuts[g]:cuts[g + 1]].tobytes() for g in used], pa.binary()), pa.array([_planes(counts[cuts[g]:cuts[g + 1]]) for g in used], pa.binary())],
                         names=["part", "order", "block", "grams", "counts"])
 
     return blocks.select("block", "learn", "texts").mapInArrow(task, "part int, order int, block long, grams binary, counts binary")
@@ -89,26 +103,29 @@ def _requests(blocks: DataFrame, groups: int) -> DataFrame:
 
 def _count(table: pa.Table) -> pa.Table:
     """Corpus counts for the n-grams of every block in one part, and the part's own totals."""
-    sizes = [len(v.as_buffer()) // _KEPT for v in table["grams"]]
-    data = np.frombuffer(b"".join(v.as_py() for v in table["grams"]), np.uint8).reshape(-1, _KEPT)
+    kept = _KEPT[table["order"][0].as_py() - 1]  # a part has n-grams of one order
+    sizes = [len(v.as_buffer()) // kept for v in table["grams"]]
+    data = np.frombuffer(b"".join(v.as_py() for v in table["grams"]), np.uint8).reshape(-1, kept)
     grams = np.zeros((len(data), 8), dtype=np.uint8)
-    grams[:, :_KEPT] = data
+    grams[:, :kept] = data
     distinct, which = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(which, np.frombuffer(b"".join(v.as_py() for v in table["counts"]), np.uint32), minlength=len(distinct)).astype(np.uint64)
+    counts = np.concatenate([_from_planes(v.as_py(), np.uint32) for v in table["counts"]])
+    totals = np.bincount(which, counts, minlength=len(distinct)).astype(np.uint64)
     back, cuts = totals[which], np.concatenate([[0], np.cumsum(sizes)])
     facts = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     n = len(table)
     return pa.Table.from_arrays(
-        [table["block"], table["part"], table["order"], pa.array([back[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+        [table["block"], table["part"], table["order"], pa.array([_planes(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
          *(pa.array([f] + [0] * (n - 1), pa.int64()) for f in facts)], names=["block", "part", "order", "totals", "tokens", "types", "once", "twice"])
 
 
-def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", trust_after: tuple[float, float] = (30.0, 3.0)) -> DataFrame:
     """Score whole texts by a model learned from the rows where ``learn`` holds.
 
     Returns one row per input row: id, n_tokens (words and one end), n_known (tokens that occur
     in training), train_tokens, base_score (log10 probability under single words with half a
-    count added) and score (log10 probability under the backoff automaton).
+    count added) and score (log10 probability under the backoff automaton). ``trust_after`` says how
+    often a word and a pair must have been seen until half of their state's weight is on its own arcs.
 
     NULL and empty texts are one end token. Without any training text every token is unknown.
     A NULL ``learn`` counts as false. Repeated rows are learned and scored as often as they occur.
@@ -124,7 +141,6 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
         return rows.select(F.col("id").alias(id_col), *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")), *(F.lit(0.0).alias(c) for c in ("base_score", "score")))
     tokens, types = facts[1]["tokens"], facts[1]["types"]
     discount = facts[1]["once"] / max(1, facts[1]["once"] + 2 * facts[1]["twice"]) or 0.5
-    fail = min(0.95, max(0.05, facts[2]["once"] / max(1, facts[2]["tokens"])))  # how often a pair is new
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,14 +148,16 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                 words, first = _tokens(batch["texts"][row].values)
                 parts = sorted(batch["counts"][row].as_py(), key=lambda p: p["part"])
                 seen = []
-                for order, grams in enumerate(_grams(words), start=1):
-                    totals = np.frombuffer(b"".join(p["totals"] for p in parts if p["order"] == order), np.uint64)
+                for order, grams in enumerate(_grams(words, first), start=1):
+                    totals = np.concatenate([np.zeros(0, np.uint64), *(_from_planes(p["totals"], np.uint64) for p in parts if p["order"] == order)])
                     seen.append(totals[np.unique(grams, return_inverse=True)[1]].astype(np.float64))
-                word, pair = seen
-                ends = word[first[1:] - 1].max(initial=0.0)  # the state in which every text begins
-                state = np.concatenate([[ends], word[:-1]])
-                root = np.where(word > 0, word - discount, discount * types if types else 1.0) / max(1, tokens)
-                arc = np.where(state > 0, (1 - fail) * pair / np.maximum(state, 1) + fail * root, root)
+                word, pair, triple = seen
+                ends = word[first[1:] - 1].max(initial=0.0)  # every text begins in the state after two end tokens
+                one, two = np.concatenate([[ends], word[:-1]]), np.concatenate([[ends], pair[:-1]])
+                two[first[:-1]] = ends
+                arc = np.where(word > 0, word - discount, discount * types if types else 1.0) / max(1, tokens)
+                for state, taken, half in ((one, pair, trust_after[0]), (two, triple, trust_after[1])):
+                    arc = (taken + half * arc) / (state + half)  # half / (state + half) is the weight of the failure arc
                 base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
                 sums = [np.add.reduceat(x, first[:-1]) for x in ((word > 0).astype(np.int64), base, np.log10(arc))]
                 yield pa.RecordBatch.from_arrays([batch["ids"][row].values, pa.array(np.diff(first)), pa.array(sums[0]), pa.array(np.full(len(first) - 1, tokens)), pa.array(sums[1]), pa.array(sums[2])],

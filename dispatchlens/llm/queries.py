@@ -30,7 +30,7 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: page_id, host, path, rule, verdict."""
+    """Allow or block every page by its URL: page_id, host, path, rule, verdict, category."""
     return filter_urls(_read(spark, tables_dir, "pages"), URL_RULES)
 
 

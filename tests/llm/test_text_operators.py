@@ -24,7 +24,7 @@ from dispatchlens.llm.language_id import predict_languages, train_language_model
 from dispatchlens.llm.packing import best_two_fit, pack_documents
 from dispatchlens.llm.repeated_passages import repeated_passages
 from dispatchlens.llm.toxicity import score_texts, train_toxicity_model
-from dispatchlens.llm.url_filter import GlobSet, HostRule, filter_urls
+from dispatchlens.llm.url_filter import GlobSet, HostRule, filter_urls, rules_from_table
 from dispatchlens.llm.vector_search import top_products
 
 SCHEMA = "doc_id long, text string, key string, id string, set_id int"  # the last three clash with inner names
@@ -149,6 +149,37 @@ def test_model_scores_known_counts_and_prefers_seen_order(spark):
     assert got[0].score > got[20].score > got[21].score - 20 and got[0].score > got[0].base_score
 
 
+def test_scores_equal_a_walk_through_the_automaton(spark):
+    texts = [*_random_texts(4, 80), "the cat sat on the mat", "the cat sat on the hat", "the cat sat", *ODD]
+    learned = range(60, len(texts) - 4)
+    got = {r.doc_id: r.score for r in score_by_model(_docs(spark, texts[:-1]), F.col("doc_id").between(learned[0], learned[-1])).collect()}
+    counts: dict[tuple, Counter] = defaultdict(Counter)  # what followed each state; None stands for an end
+    for i in learned:
+        state = (None, None)
+        for word in [*_words(texts[i]), None]:
+            for cut in range(3):
+                counts[state[cut:]][word] += 1
+            state = (*state, word)[-2:]
+    words = counts[()]
+    once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+
+    def weight(state: tuple, word) -> float:
+        """Weight of the arc for a word, or of the failure arcs up to a state that has one."""
+        if not state:
+            return (words[word] - discount if words[word] else discount * len([w for w in words if words[w]])) / words.total()
+        half, total = {1: 30.0, 2: 3.0}[len(state)], counts[state].total() if state in counts else 0
+        fail = half / (total + half)
+        return (counts[state][word] / (total + half) if total else 0) + fail * weight(state[1:], word)
+
+    for i, text in enumerate(texts[:-1]):
+        state, total = (None, None), 0.0
+        for word in [*_words(text), None]:
+            total += math.log10(weight(state, word))
+            state = (*state, word)[-2:]
+        assert got[i] == pytest.approx(total)
+
+
 def _first_fit_decreasing(lengths: list[int], capacity: int) -> int:
     room: list[int] = []
     for n in sorted(lengths, reverse=True):
@@ -203,6 +234,19 @@ def test_host_rules_ignore_other_hosts_in_the_path(spark):
     assert got == [(None, "allow"), ("net/", "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "block")]
 
 
+def test_hosts_that_say_what_they_are_for(spark):
+    hosts = ["ads.shop.example", "big-casino-club.example", "essex.example", "www.bet-now.example", "better.example", "cheap.pills.example", "casinos.example", "uploads.example"]
+    pages = spark.createDataFrame([(i, f"https://{host}/casino/ads") for i, host in enumerate(hosts)], "page_id long, url string")
+    got = [r.category for r in filter_urls(pages, []).orderBy("page_id").collect()]
+    assert got == ["adverts", "gambling", None, "gambling", None, "spam", None, None]
+    table = spark.createDataFrame([("*^pills^*", "health"), ("*/casino/*", None), (None, "x")], "glob string, category string")
+    rows = filter_urls(pages, [HostRule("essex.example/", "allow")], rules_from_table(table)).orderBy("page_id").collect()
+    assert [(r.verdict, r.category) for r in rows] == [("allow", None) if i == 2 else ("block", "health" if i == 5 else "listed") for i in range(8)]
+    assert all(r.verdict == "allow" for r in filter_urls(pages, [], []).collect())
+    with pytest.raises(ValueError):
+        rules_from_table(table, most=1)
+
+
 def test_weak_credential_parts_need_a_partner(spark):
     key = "Ab3" * 14  # made up, like every value below
     texts = [f"é user: someone {key}", f"nothing but {key}", "password = 'hunter22' at https://db.example.com/x", "see https://example.com/x", "token: abc", *ODD]
