@@ -119,7 +119,7 @@ def _count(table: pa.Table) -> pa.Table:
          *(pa.array([f] + [0] * (n - 1), pa.int64()) for f in facts)], names=["block", "part", "order", "totals", "tokens", "types", "once", "twice"])
 
 
-def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", trust_after: tuple[float, float] = (30.0, 3.0)) -> DataFrame:
+def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", trust_after: tuple[float, float] = (100.0, 10.0)) -> DataFrame:
     """Score whole texts by a model learned from the rows where ``learn`` holds.
 
     Returns one row per input row: id, n_tokens (words and one end), n_known (tokens that occur

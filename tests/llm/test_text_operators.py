@@ -168,7 +168,7 @@ def test_scores_equal_a_walk_through_the_automaton(spark):
         """Weight of the arc for a word, or of the failure arcs up to a state that has one."""
         if not state:
             return (words[word] - discount if words[word] else discount * len([w for w in words if words[w]])) / words.total()
-        half, total = {1: 30.0, 2: 3.0}[len(state)], counts[state].total() if state in counts else 0
+        half, total = {1: 100.0, 2: 10.0}[len(state)], counts[state].total() if state in counts else 0
         fail = half / (total + half)
         return (counts[state][word] / (total + half) if total else 0) + fail * weight(state[1:], word)
 
