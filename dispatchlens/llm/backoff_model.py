@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import mix, word_slices
 
-BLOCK_BYTES, GROUP_GRAMS = 4 << 20, 3_000_000
+BLOCK_BYTES, GROUP_GRAMS = 2 << 20, 2_000_000
 ORDERS = 3
 _END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word, and before its first
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93))
-_KEPT = (6, 5, 5)  # bytes of a hash that travel, by order; its first bits are known from the group, whose size is bounded
+_BITS = (48, 40, 40)  # of a hash that travel, by order, after those that give the group; groups have a bounded size
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,14 +50,15 @@ def _grams(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [tokens, mix(before * _FACTORS[0] + tokens * _FACTORS[1]), mix(mix(earlier * _FACTORS[2] + before * _FACTORS[0]) + tokens * _FACTORS[1])]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: small numbers compress well that way."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed by planes: all first bytes, then all second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -79,8 +80,11 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return written(rows.mapInArrow(task, "block long, ids array<long>, learn array<boolean>, texts array<string>"), "text_blocks")
 
 
-def _requests(blocks: DataFrame, groups: int) -> DataFrame:
-    """Each block's distinct n-grams of each order, ascending, dealt to groups by hash range."""
+def _requests(blocks: DataFrame, group_bits: int) -> DataFrame:
+    """Each block's distinct n-grams of each order, ascending, dealt to 2 ** ``group_bits`` groups by hash range.
+
+    They travel as the differences between neighbours, which are small.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -89,34 +93,33 @@ def _requests(blocks: DataFrame, groups: int) -> DataFrame:
                 for order, grams in enumerate(_grams(tokens, first), start=1):
                     distinct, which = np.unique(grams, return_inverse=True)
                     counts = np.bincount(which[learned], minlength=len(distinct)).astype(np.uint32)
-                    group = ((distinct >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-                    cuts = np.searchsorted(group, np.arange(groups + 1))
-                    packed = distinct.view(np.uint8).reshape(-1, 8)[:, :_KEPT[order - 1]]
+                    group = (distinct >> np.uint64(32) >> np.uint64(32 - group_bits)).astype(np.int64)
+                    cuts = np.searchsorted(group, np.arange((1 << group_bits) + 1))
+                    places = distinct << np.uint64(group_bits) >> np.uint64(64 - _BITS[order - 1])
                     used = np.flatnonzero(np.diff(cuts))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array((used * ORDERS + order - 1).astype(np.int32)), pa.array([order] * len(used), pa.int32()), pa.array([batch["block"][row].as_py()] * len(used), pa.int64()),
-                         pa.array([packed[cuts[g]:cuts[g + 1]].tobytes() for g in used], pa.binary()), pa.array([_planes(counts[cuts[g]:cuts[g + 1]]) for g in used], pa.binary())],
-                        names=["part", "order", "block", "grams", "counts"])
+                         pa.array(np.diff(cuts)[used].astype(np.int32)), pa.array([_packed(np.diff(places[cuts[g]:cuts[g + 1]], prepend=np.uint64(0))) for g in used], pa.binary()),
+                         pa.array([_packed(counts[cuts[g]:cuts[g + 1]]) for g in used], pa.binary())],
+                        names=["part", "order", "block", "size", "grams", "counts"])
 
-    return blocks.select("block", "learn", "texts").mapInArrow(task, "part int, order int, block long, grams binary, counts binary")
+    return blocks.select("block", "learn", "texts").mapInArrow(task, "part int, order int, block long, size int, grams binary, counts binary")
 
 
 def _count(table: pa.Table) -> pa.Table:
     """Corpus counts for the n-grams of every block in one part, and the part's own totals."""
-    kept = _KEPT[table["order"][0].as_py() - 1]  # a part has n-grams of one order
-    sizes = [len(v.as_buffer()) // kept for v in table["grams"]]
-    data = np.frombuffer(b"".join(v.as_py() for v in table["grams"]), np.uint8).reshape(-1, kept)
-    grams = np.zeros((len(data), 8), dtype=np.uint8)
-    grams[:, :kept] = data
-    distinct, which = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
-    counts = np.concatenate([_from_planes(v.as_py(), np.uint32) for v in table["counts"]])
+    sizes = table["size"].to_pylist()
+    grams = np.concatenate([np.cumsum(_unpacked(v.as_py(), n, np.uint64)) for v, n in zip(table["grams"], sizes, strict=True)])
+    distinct, which = np.unique(grams, return_inverse=True)
+    del grams  # a part fills much of a worker's memory
+    counts = np.concatenate([_unpacked(v.as_py(), n, np.uint32) for v, n in zip(table["counts"], sizes, strict=True)])
     totals = np.bincount(which, counts, minlength=len(distinct)).astype(np.uint64)
     back, cuts = totals[which], np.concatenate([[0], np.cumsum(sizes)])
     facts = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     n = len(table)
     return pa.Table.from_arrays(
-        [table["block"], table["part"], table["order"], pa.array([_planes(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
-         *(pa.array([f] + [0] * (n - 1), pa.int64()) for f in facts)], names=["block", "part", "order", "totals", "tokens", "types", "once", "twice"])
+        [table["block"], table["part"], table["order"], table["size"], pa.array([_packed(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+         *(pa.array([f] + [0] * (n - 1), pa.int64()) for f in facts)], names=["block", "part", "order", "size", "totals", "tokens", "types", "once", "twice"])
 
 
 def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", trust_after: tuple[float, float] = (100.0, 10.0)) -> DataFrame:
@@ -133,9 +136,9 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     blocks = _blocks(rows)
     size = blocks.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda a, t: a + F.octet_length(t)))).first()[0] or 0
-    groups = 1 + size // 6 // GROUP_GRAMS
-    counted = written(_requests(blocks, groups).groupBy("part").applyInArrow(
-        _count, "block long, part int, order int, totals binary, tokens long, types long, once long, twice long"), "corpus_counts")
+    group_bits = (size // 6 // GROUP_GRAMS).bit_length()
+    counted = written(_requests(blocks, group_bits).groupBy("part").applyInArrow(
+        _count, "block long, part int, order int, size int, totals binary, tokens long, types long, once long, twice long"), "corpus_counts")
     facts = {r["order"]: r for r in counted.groupBy("order").agg(*(F.sum(c).alias(c) for c in ("tokens", "types", "once", "twice"))).collect()}
     if not facts:
         return rows.select(F.col("id").alias(id_col), *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")), *(F.lit(0.0).alias(c) for c in ("base_score", "score")))
@@ -149,7 +152,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                 parts = sorted(batch["counts"][row].as_py(), key=lambda p: p["part"])
                 seen = []
                 for order, grams in enumerate(_grams(words, first), start=1):
-                    totals = np.concatenate([np.zeros(0, np.uint64), *(_from_planes(p["totals"], np.uint64) for p in parts if p["order"] == order)])
+                    totals = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(p["totals"], p["size"], np.uint64) for p in parts if p["order"] == order)])
                     seen.append(totals[np.unique(grams, return_inverse=True)[1]].astype(np.float64))
                 word, pair, triple = seen
                 ends = word[first[1:] - 1].max(initial=0.0)  # every text begins in the state after two end tokens
@@ -163,6 +166,6 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays([batch["ids"][row].values, pa.array(np.diff(first)), pa.array(sums[0]), pa.array(np.full(len(first) - 1, tokens)), pa.array(sums[1]), pa.array(sums[2])],
                                                  names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    replies = counted.groupBy("block").agg(F.collect_list(F.struct("part", "order", "totals")).alias("counts"))
+    replies = counted.groupBy("block").agg(F.collect_list(F.struct("part", "order", "size", "totals")).alias("counts"))
     return blocks.select("block", "ids", "texts").join(replies, "block").select("ids", "texts", "counts").mapInArrow(
         task, f"`{id_col}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dispatchlens.llm.backoff_model import _count
+from dispatchlens.llm.backoff_model import _count, _packed, _unpacked
 from dispatchlens.llm.benchmark_leaks import WINDOW, Item, ItemIndex, WindowIndex, fingerprints
 from dispatchlens.llm.packing import WordTokenizer
 from dispatchlens.llm.tokens import Words, shingles
@@ -67,10 +67,10 @@ def test_added_tokens_respect_case_whatever_came_before():
 
 
 def test_counts_of_very_frequent_words_do_not_wrap():
-    gram, count = np.zeros(6, np.uint8).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
-    rows = pa.table({"block": [0, 1], "part": [0, 0], "order": [1, 1], "grams": [gram, gram], "counts": [count, count]})
+    gram, count = _packed(np.array([5], np.uint64)), _packed(np.array([3_000_000_000], np.uint32))
+    rows = pa.table({"block": [0, 1], "part": [0, 0], "order": [1, 1], "size": [1, 1], "grams": [gram, gram], "counts": [count, count]})
     out = _count(rows)
-    assert [np.frombuffer(v.as_py(), np.uint64).tolist() for v in out["totals"]] == [[6_000_000_000]] * 2
+    assert [_unpacked(v.as_py(), 1, np.uint64).tolist() for v in out["totals"]] == [[6_000_000_000]] * 2
     assert out["tokens"].to_pylist() == [6_000_000_000, 0]
 
 
