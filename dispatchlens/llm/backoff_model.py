@@ -11,7 +11,8 @@ and the state moves on to the last two words.
 The automaton grows with the corpus, so no task holds all of it. Texts are packed into blocks.
 Each block sends its distinct words, pairs and triples, with their training counts, to counting
 groups, and gets back their counts over the whole corpus: the part of the automaton that its
-texts can reach. Both ways, a block's n-grams travel as packed arrays.
+texts can reach. Both ways, a block's n-grams travel as packed arrays. A block is a row of
+megabytes, so every step that reads blocks takes only a few at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import mix, word_slices
 
 BLOCK_BYTES, GROUP_GRAMS = 2 << 20, 2_000_000
+BLOCKS_AT_ONCE = 8
 ORDERS = 3
 _END = np.uint64(0x5851F42D4C957F2D)  # the token after a text's last word, and before its first
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93))
@@ -138,7 +140,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     size = blocks.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda a, t: a + F.octet_length(t)))).first()[0] or 0
     group_bits = (size // 6 // GROUP_GRAMS).bit_length()
     counted = written(_requests(blocks, group_bits).groupBy("part").applyInArrow(
-        _count, "block long, part int, order int, size int, totals binary, tokens long, types long, once long, twice long"), "corpus_counts")
+        _count, "block long, part int, order int, size int, totals binary, tokens long, types long, once long, twice long"), "corpus_counts", BLOCKS_AT_ONCE)
     facts = {r["order"]: r for r in counted.groupBy("order").agg(*(F.sum(c).alias(c) for c in ("tokens", "types", "once", "twice"))).collect()}
     if not facts:
         return rows.select(F.col("id").alias(id_col), *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")), *(F.lit(0.0).alias(c) for c in ("base_score", "score")))
@@ -167,5 +169,6 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                                                  names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     replies = counted.groupBy("block").agg(F.collect_list(F.struct("part", "order", "size", "totals")).alias("counts"))
-    return blocks.select("block", "ids", "texts").join(replies, "block").select("ids", "texts", "counts").mapInArrow(
+    scores = blocks.select("block", "ids", "texts").join(replies, "block").select("ids", "texts", "counts").mapInArrow(
         task, f"`{id_col}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return written(scores, "text_scores", BLOCKS_AT_ONCE)

@@ -12,6 +12,7 @@ import pytest
 from dispatchlens.llm.backoff_model import _count, _packed, _unpacked
 from dispatchlens.llm.benchmark_leaks import WINDOW, Item, ItemIndex, WindowIndex, fingerprints
 from dispatchlens.llm.packing import WordTokenizer
+from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import Words, shingles
 
 
@@ -89,3 +90,15 @@ def test_windows_within_the_radius_are_found():
         index.prints = fingerprints(item) ^ np.uint64(1 << bit)
         index.blocks = WindowIndex.blocks_of(index.prints)
         assert index.find(item)[1].tolist().count(7) == 1
+
+
+def test_large_rows_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["size"])
+
+    rows = written(spark.range(0, 100, 1, 1).selectExpr("id", "repeat('x', 1000) text"), "rows")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    taken = [r["size"] for r in written(rows.mapInArrow(sizes, "size long"), "sizes", 8).collect()]
+    assert sum(taken) == 100 and max(taken) == 8
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
