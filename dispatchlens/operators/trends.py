@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.text import normalize_key_nonempty
@@ -16,6 +16,7 @@ from dispatchlens.functions.time import utc_date
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors don't need this package
 
+TASK_ATTEMPTS = 100_000  # how many attempts a task sorts, about
 SKETCH_BITS = 14  # a standard error of about 0.7 %
 
 
@@ -23,18 +24,26 @@ def attempt_cube(attempts: DataFrame) -> DataFrame:
     """Outcome counts for every combination of campaign, template and day, with all subtotals.
 
     A summed-over column is NULL and flagged; a NULL without a flag is a value of its own. The
-    attempts are first reduced to one row per combination and contact, and the grouping sets keep
-    the contact, so distinct contacts are counted without gathering any group in one task.
+    attempts are first reduced to one row per combination and contact. Of a contact's rows in a
+    group, one is marked for each of the eight kinds of group, so distinct contacts are a sum of
+    marks. Three sort orders of each contact's rows find them all. Larger logs are dealt to more
+    tasks, so a task's memory doesn't grow with the log.
     """
     keys = ["campaign_id", "template", "date"]
     counts = [F.count(F.lit(1)).alias("total_sent"), F.count_if(F.coalesce(F.col("status") == "sent", F.lit(False))).alias("successful"),
               F.count_if(F.coalesce(F.col("status") == "failed", F.lit(False))).alias("failed")]
     sums = [F.sum(c).alias(c) for c in ("total_sent", "successful", "failed")]
     base = attempts.select("campaign_id", F.col("template_used").alias("template"), utc_date("sent_date").alias("date"), "company_id", "status").groupBy(*keys, "company_id").agg(*counts)
-    sets = [[F.col(k) for i, k in enumerate(keys) if kept >> i & 1] + [F.col("company_id")] for kept in range(8)]
+    marked, marks = base.repartition(attempts.count() // TASK_ATTEMPTS + 1, "company_id").withColumn("first_0", F.col("company_id").isNotNull().cast("long")), {0: "first_0"}
+    for order, depths in ((keys, (0, 1, 2)), (["template", "date", "campaign_id"], (1, 2)), (["date", "campaign_id", "template"], (1, 2))):
+        for depth in depths:
+            summed_over = sum(4 >> keys.index(k) for k in order[depth:])  # as grouping_id() numbers the groups
+            marks[summed_over] = f"first_{summed_over}"
+            rows = Window.partitionBy("company_id", *order[:depth]).orderBy(*order[depth:])
+            marked = marked.withColumn(marks[summed_over], (F.col("company_id").isNotNull() & (F.row_number().over(rows) == 1)).cast("long"))
+    contacts = F.element_at(F.array(*(F.sum(marks[i]) for i in range(8))), (F.grouping_id() + 1).cast("int"))
     flags = {"all_campaigns": "campaign_id", "all_templates": "template", "all_dates": "date"}
-    by_contact = base.groupingSets(sets, *keys, "company_id").agg(*sums, *(F.grouping(k).cast("boolean").alias(flag) for flag, k in flags.items()))
-    return by_contact.groupBy(*keys, *flags).agg(*sums, F.count("company_id").alias("contacts")).select(
+    return marked.cube(*keys).agg(*(F.grouping(k).cast("boolean").alias(flag) for flag, k in flags.items()), *sums, contacts.alias("contacts")).select(
         *keys, *flags, "total_sent", "successful", "failed", "contacts", (F.col("successful") / F.col("total_sent") * 100).alias("success_rate"))
 
 

@@ -53,6 +53,22 @@ def test_subtotals_equal_the_separate_reports(spark, sf0001):
     assert [r.total_sent for r in without] == [t.sent_emails.where("campaign_id is null").count()]
 
 
+def test_cube_counts_contacts_without_a_row_for_each_subtotal(spark, monkeypatch):
+    monkeypatch.setattr(trends, "TASK_ATTEMPTS", 50)
+    pick = random.Random(5)
+    rows = [(i, pick.choice([1, 2, None]), pick.choice([None, *range(9)]), "a", "a", pick.choice(["x", "y", None]), T0 + dt.timedelta(days=pick.randint(0, 2)), "sent", None, False) for i in range(300)]
+    cube = trends.attempt_cube(spark.createDataFrame(rows, schemas.ATTEMPTS))
+    want = {}
+    for _, campaign, contact, _, _, template, sent, *_ in rows:
+        for kept in range(8):
+            group = tuple((v, False) if kept >> i & 1 else (None, True) for i, v in enumerate((campaign, template, sent.date())))
+            want.setdefault(group, set()).update({contact} - {None})
+    got = {((r.campaign_id, r.all_campaigns), (r.template, r.all_templates), (r.date, r.all_dates)): r.contacts for r in cube.collect()}
+    assert got == {group: len(contacts) for group, contacts in want.items()}
+    expanded = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("company_id" in line for line in expanded)
+
+
 def _periods(days: list[tuple[int, int]], least: float) -> list[tuple]:
     """Plain form of the cuts: every likelihood anew from all days."""
     def fit(part: list) -> float:
