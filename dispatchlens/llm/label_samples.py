@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Rows with a ``hash`` of their text, unless they have it already."""
+    return rows if "hash" in rows.columns else rows.withColumn("hash", F.xxhash64("text"))
+
+
 def distinct_texts(rows: DataFrame, label: str) -> dict:
-    """How many distinct texts each label has."""
-    texts = rows.select(label, F.xxhash64("text").alias("hash")).distinct()
+    """How many distinct texts each label has. Rows have a text or its hash."""
+    texts = _hashed(rows).select(label, "hash").distinct()
     return {r[label]: r["texts"] for r in texts.groupBy(label).agg(F.count(F.lit(1)).alias("texts")).collect()}
 
 
@@ -25,11 +30,11 @@ def equal_shares(sizes: dict, most: int, least: int = 20) -> dict:
 
 
 def sample_texts(rows: DataFrame, label: str, sizes: dict, shares: dict) -> DataFrame:
-    """Of each label, the distinct texts with the smallest hashes: label, text and rank from 1."""
+    """Of each label, one row for each of the distinct texts with the smallest hashes, with its rank from 1."""
     kind = rows.schema[label].dataType.simpleString()
     # Hashes are spread evenly, so a limit with ample room leaves few rows to rank.
     limits = [(k, n, int(min(1.0, (n + 8 * n**0.5 + 20) / sizes[k]) * (2**64 - 2**12)) - 2**63 + 2**12 - 1) for k, n in shares.items()]
     limits = rows.sparkSession.createDataFrame(limits, f"`{label}` {kind}, share long, highest long")
-    near = rows.select(label, "text", F.xxhash64("text").alias("hash")).join(F.broadcast(limits), label).where("hash <= highest")
+    near = _hashed(rows).join(F.broadcast(limits), label).where("hash <= highest")
     ranked = near.dropDuplicates([label, "hash"]).withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy("hash")))
-    return ranked.where("rank <= share").select(label, "text", "rank")
+    return ranked.where("rank <= share").drop("share", "highest")

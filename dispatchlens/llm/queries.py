@@ -85,7 +85,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
     held_out = fold(parts=3) == 1
     labels = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity_model(docs.select("doc_id", "text"), labels=labels)
     return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -133,19 +133,27 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, size: int = 6, steps: int
     return ToxicityModel((embedding @ softmax).astype(np.float32), float(bias[0]))
 
 
-def train_toxicity_model(labelled: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(labelled: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000, labels: DataFrame | None = None, id_col: str = "doc_id") -> ToxicityModel:
     """Fit a model to rows of text and toxic (0 or 1); NULLs in either are left out.
 
+    ``toxic`` may instead be in a table of its own, ``labels``, with the same ``id_col``. Then only hashes of the
+    texts are joined to it, and whole texts are read for the sample alone.
+
     At most ``sample_rows`` distinct texts of each label are used, picked by a hash of the text, so
     a text with many copies counts once. Texts of more than ``sample_chars`` characters are
     not learned from, which bounds what the sample takes. With only one label the model gives every text the same score.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).where(F.length("text") <= sample_chars)
+    texts = labelled.where("text is not null").where(F.length("text") <= sample_chars).withColumn("hash", F.xxhash64("text"))
+    toxic = F.col("toxic").cast("int").alias("toxic")
+    rows = texts.select("hash", "text", toxic) if labels is None else texts.select(id_col, "hash").join(labels.where("toxic in (0, 1)").select(id_col, toxic), id_col)
+    rows = rows.where("toxic in (0, 1)")
     sizes = distinct_texts(rows, "toxic")
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 5.0 if sizes.get(1) else -5.0)
-    picked = sample_texts(rows, "toxic", sizes, {label: min(n, sample_rows) for label, n in sizes.items()}).collect()
-    sample = sorted(picked, key=lambda r: (r["toxic"], r["rank"]))
+    picked = sample_texts(rows, "toxic", sizes, {label: min(n, sample_rows) for label, n in sizes.items()})
+    if labels is not None:
+        picked = texts.select(id_col, "hash", "text").join(F.broadcast(picked), [id_col, "hash"]).dropDuplicates(["toxic", "rank"])
+    sample = sorted(picked.select("toxic", "rank", "text").collect(), key=lambda r: (r["toxic"], r["rank"]))
     return fit_toxicity([r["text"] for r in sample], np.array([r["toxic"] for r in sample], dtype=np.float64))
 
 

@@ -313,6 +313,13 @@ def test_rare_languages_are_learned(spark):
     assert got == {i: lang for i, _, lang in docs}
 
 
+def test_toxicity_labels_may_be_in_their_own_table(spark):
+    docs = _docs(spark, [f"{'vile awful' if i % 3 == 0 else 'kind calm'} words {i % 40}" for i in range(120)] + [None, "", "kind"]).select("doc_id", "text")
+    labels = spark.createDataFrame([*((i, int(i % 3 == 0)) for i in range(120)), (3, 1), (120, 1), (121, 0), (122, None), (None, 1), (999, 1)], "doc_id long, toxic int")
+    joined, apart = train_toxicity_model(docs.join(labels, "doc_id"), 30), train_toxicity_model(docs, 30, labels=labels)
+    assert apart.bias == joined.bias and (apart.grams == joined.grams).all() and joined.grams.any()
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, ["x"]).limit(0)
     assert jaccard_components(empty).count() == repeated_passages(empty).count() == scan_documents(empty).count() == 0
