@@ -38,6 +38,7 @@ BAND_RATIO, DEALS, SURE = 1.4, 6, 24
 SKETCH_BITS = 512
 _SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+FILTER_BITS, _PART_BITS = 1 << 25, 1 << 15  # of the filter for texts to read again, and of Spark's bitmaps
 
 
 def _bands(largest: int) -> np.ndarray:
@@ -140,21 +141,41 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _shingle_bytes(docs: DataFrame, width: int) -> DataFrame:
-    """set_id, a wide sketch and the set itself, for the rows of (id, set_id, text)."""
+def _id_bit(column: str) -> Column:
+    """An id's place in the filter; NULL has one too."""
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size in which every id's place is set."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    places = ids.select(_id_bit(column).alias("bit")).groupBy(F.floor(F.col("bit") / _PART_BITS).alias("part"))
+    for row in places.agg(F.bitmap_construct_agg(F.col("bit") % _PART_BITS).alias("bits")).toLocalIterator():
+        bits[row["part"] * _PART_BITS // 8:][:_PART_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def _shingle_bytes(docs: DataFrame, named: DataFrame, width: int) -> DataFrame:
+    """set_id, a wide sketch and the set itself, for the sets of ``named`` (set_id, named: the id of a text that has it).
+
+    Texts stay where they are: a small filter of ids goes to them, and only the sets of those that
+    pass are joined to ``named``. That join also drops the few that pass by chance.
+    """
+    wanted = id_filter(named, "named")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch["set_id"].to_numpy()
-            for words in word_slices(batch["text"]):
+            bit = batch["bit"].to_numpy()
+            some = batch.filter(pa.array((wanted[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+            for words in word_slices(some["text"]):
                 sets, first = shingle_sets(words, width)
-                ids = as_long(_set_ids(sets, first))
-                rows = [r for r in range(len(ids)) if ids[r] == wanted[words.row + r]]
-                some = [sets[first[r]:first[r + 1]] for r in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array([_wide_sketch(s) for s in some], pa.binary()), pa.array([s.tobytes() for s in some], pa.binary())],
-                                                 names=["set_id", "sketch", "shingles"])
+                rows = [sets[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [some["id"].slice(words.row, len(rows)), pa.array(as_long(_set_ids(sets, first))), pa.array([_wide_sketch(r) for r in rows], pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary())],
+                    names=["id", "found", "sketch", "shingles"])
 
-    return docs.select("set_id", "text").mapInArrow(task, "set_id long, sketch binary, shingles binary")
+    found = docs.select("id", "text", _id_bit("id").alias("bit")).mapInArrow(task, "id long, found long, sketch binary, shingles binary")
+    return found.join(named, F.col("id").eqNullSafe(F.col("named")) & (F.col("found") == F.col("set_id"))).select("set_id", "sketch", "shingles")
 
 
 def _distance(x: str, y: str) -> Column:
@@ -209,7 +230,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: in
 
     pairs = written(pairs, "possible_links")
     named = profiles.select("set_id", "named").join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
-    known = written(_shingle_bytes(docs.join(named, F.col("id").eqNullSafe(F.col("named"))), width), "shingle_bytes")
+    known = written(_shingle_bytes(docs, written(named, "named_sets"), width), "shingle_bytes")
     return _passing(_passing(pairs, known, "sketch", may_link, "likely_links"), known, "shingles", links, "jaccard_links")
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from dispatchlens.llm.backoff_model import _count, _packed, _unpacked
 from dispatchlens.llm.benchmark_leaks import WINDOW, Item, ItemIndex, WindowIndex, fingerprints
+from dispatchlens.llm.jaccard_join import id_filter
 from dispatchlens.llm.packing import WordTokenizer
 from dispatchlens.llm.spark_io import written
 from dispatchlens.llm.tokens import Words, shingles
@@ -102,3 +103,11 @@ def test_large_rows_reach_python_a_few_at_a_time(spark):
     taken = [r["size"] for r in written(rows.mapInArrow(sizes, "size long"), "sizes", 8).collect()]
     assert sum(taken) == 100 and max(taken) == 8
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_id_filter_sets_one_place_for_each_id(spark):
+    ids = spark.range(0, 5000, 1, 4).selectExpr("if(id = 7, null, id * 1000003) id")
+    once = np.bitwise_count(id_filter(ids, "id")).sum()
+    assert 4990 <= once <= 5000
+    assert np.bitwise_count(id_filter(ids.union(ids), "id")).sum() == once
+    assert not id_filter(ids.limit(0), "id").any()
