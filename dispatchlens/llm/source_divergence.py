@@ -26,7 +26,7 @@ from dispatchlens.llm.tokens import text_slices
 
 GROUP_BLOCK, TERM_BLOCK = 64, 4096
 SCALE = 1_000_000_000
-_HELD_ROWS = 1 << 20
+_HELD_ROWS, _SENT_ROWS = 1 << 19, 1 << 14  # counts that a task holds, and sends at once
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -53,28 +53,51 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarra
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term in a batch's texts, and how many texts have it, by lang and source."""
-    keys = ["lang", "source", "term"]
+    """Occurrences of each term in a task's texts, and how many texts have it, by lang and source.
 
-    def summed(held: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("texts", "sum")]).rename_columns([*keys, "n", "texts"])
+    Terms and groups are numbers while they are counted. Once a task holds many counts it sends
+    them on and starts again, so its memory does not grow with the texts; a term can then come
+    more than once.
+    """
+    groups: dict[tuple[bytes, bytes], int] = {}
+    terms: dict[bytes, int] = {}
+    held: list[np.ndarray] = []
+
+    def summed() -> np.ndarray:
+        keys, *counts = np.concatenate(held, axis=1)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return np.stack([keys[first], *(np.add.reduceat(c[order], first) for c in counts)])
+
+    def named(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        lang, source, term = (pa.array(names, pa.binary()).view(pa.string()) for names in (*zip(*groups, strict=True), list(terms)))
+        for at in range(0, counts.shape[1], _SENT_ROWS):
+            keys, n, texts = counts[:, at:at + _SENT_ROWS]
+            group = pa.array(keys >> 32)
+            yield pa.RecordBatch.from_arrays([lang.take(group), source.take(group), term.take(pa.array(keys & 0xFFFFFFFF)), pa.array(n), pa.array(texts)],
+                                             names=["lang", "source", "term", "n", "texts"])
 
     for batch in batches:
-        held: list[pa.Table] = []
         for row, data, offsets in text_slices(batch["text"]):
-            terms, owner = terms_of(data, offsets)
-            if not len(terms):
+            found, owner = terms_of(data, offsets)
+            if not len(found):
                 continue
-            coded = terms.dictionary_encode()
+            names = zip(*(batch[c].slice(row, len(offsets) - 1).cast(pa.binary()).to_pylist() for c in ("lang", "source")), strict=True)
+            group = np.array([groups.setdefault(name, len(groups)) for name in names], np.int64)
+            coded = found.cast(pa.binary()).dictionary_encode()
             kinds = len(coded.dictionary)
-            pairs, counts = np.unique(owner * kinds + coded.indices.to_numpy(), return_counts=True)
-            rows = pa.array(pairs // kinds + row)
-            held.append(pa.table({"lang": batch["lang"].take(rows), "source": batch["source"].take(rows), "term": coded.dictionary.take(pa.array(pairs % kinds)),
-                                  "n": pa.array(counts.astype(np.int64)), "texts": pa.array(np.ones(len(pairs), np.int64))}))
-            if sum(map(len, held)) > _HELD_ROWS:
-                held = [summed(held)]
-        if held:
-            yield from summed(held).to_batches()
+            pairs, n = np.unique(owner * kinds + coded.indices.to_numpy(), return_counts=True)
+            numbers = np.array([terms.setdefault(term, len(terms)) for term in coded.dictionary.to_pylist()], np.int64)
+            held.append(np.stack([group[pairs // kinds] << 32 | numbers[pairs % kinds], n, np.ones_like(n)]))
+            if sum(h.shape[1] for h in held) > _HELD_ROWS:
+                held = [summed()]
+                if held[0].shape[1] > _HELD_ROWS // 2:
+                    yield from named(held.pop())
+                    groups.clear()
+                    terms.clear()
+    if held:
+        yield from named(summed())
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import dispatchlens.llm.source_divergence as source_divergence_module
 from dispatchlens.llm.conversation_repair import conversation_digests, repair_conversations
 from dispatchlens.llm.source_divergence import SOURCE_DIVERGENCE_SQL, source_divergence
 from dispatchlens.llm.token_counts import CACHE_SCHEMA, count_tokens
@@ -45,6 +48,25 @@ def test_more_sources_than_one_block_holds(spark):
     assert _check_sources(spark, rows) >= 70 * 69
 
 
+def test_many_terms_are_counted_piece_by_piece(monkeypatch):
+    """Whether a task keeps its counts or sends them on early, they add up, and none of its batches is large."""
+    texts = [" ".join(f"w{'abcdefghij'[i % 10]}{chr(0x4E00 + i % 4001)}" for i in range(first, first + 4000)) for first in range(0, 80_000, 2000)]
+    batch = pa.record_batch({"lang": ["en", "de"] * 20, "source": ["a", "b", "c", "d"] * 10, "text": texts})
+    want: Counter = Counter()
+    for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
+        words = Counter(text.split())
+        want.update({(lang, source, w, "n"): n for w, n in words.items()})
+        want.update({(lang, source, w, "texts"): 1 for w in words})
+    for most in (source_divergence_module._HELD_ROWS, 10_000):
+        monkeypatch.setattr(source_divergence_module, "_HELD_ROWS", most)
+        got: Counter = Counter()
+        for part in source_divergence_module._count_terms(iter([batch, batch.slice(0, 0)])):
+            assert part.num_rows <= 1 << 14
+            for row in part.to_pylist():
+                got.update({(row["lang"], row["source"], row["term"], c): row[c] for c in ("n", "texts")})
+        assert got == want
+
+
 def test_no_sources_give_no_rows(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -111,3 +111,16 @@ def test_id_filter_sets_one_place_for_each_id(spark):
     assert 4990 <= once <= 5000
     assert np.bitwise_count(id_filter(ids.union(ids), "id")).sum() == once
     assert not id_filter(ids.limit(0), "id").any()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    """3,000 texts of 10 kB, which would fit one batch by their number."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    texts = spark.range(0, 3000, numPartitions=1).selectExpr("repeat(cast(id % 10 as string), 10000) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    got = [r["size"] for r in written(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(got) > 30_000_000 and max(got) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
