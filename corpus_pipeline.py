@@ -28,7 +28,7 @@ KEY = "_row_key"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays unclear."""
     known = predict_languages(_keyed(docs), train_language_model(docs), KEY).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return _keyed(docs).join(known.select(KEY), KEY, "left_semi").select(docs.columns)
+    return _keyed(docs).join(written(known.select(KEY), "known_languages"), KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

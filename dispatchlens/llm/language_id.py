@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.label_samples import distinct_texts, equal_shares, sample_texts
+from dispatchlens.llm.spark_io import small_batches
 
 FEATURES, ORDERS = 1 << 14, 3
 UNKNOWN = "und"
@@ -69,7 +70,8 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
                 texts += 1
         yield pa.RecordBatch.from_pydict({"gram": pa.array(np.arange(-1, FEATURES)), "texts": pa.array(np.concatenate([[texts], seen]))})
 
-    rows = docs.select("text").mapInArrow(task, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect()
+    with small_batches(docs.sparkSession):
+        rows = docs.select("text").mapInArrow(task, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect()
     out = np.zeros(FEATURES + 1, dtype=np.int64)
     for row in rows:  # one row a feature, however many texts
         out[row["gram"] + 1] = row["texts"]

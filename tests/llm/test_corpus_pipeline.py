@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -61,3 +62,19 @@ def test_stages_keep_the_columns(spark, tmp_path, name):
     docs = spark.createDataFrame([(1, "tona melo sari", "aa", "x", 14)], SCHEMA)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_languages_are_predicted_in_small_batches(spark, tmp_path, monkeypatch):
+    """A stand-in for the prediction knows no language in batches over 5 MB; 3,000 texts of 10 kB would make one of 30 MB."""
+    def predicted(docs, model, key):
+        def task(batches):
+            for batch in batches:
+                score = 1.0 if batch.nbytes < 5_000_000 else 0.0
+                yield pa.record_batch({key: batch[key], "lang_pred": pa.array(["aa"] * batch.num_rows), "score": pa.array([score] * batch.num_rows)})
+
+        return docs.mapInArrow(task, f"{key} long, lang_pred string, score double")
+
+    monkeypatch.setattr(corpus_pipeline, "train_language_model", lambda docs: None)
+    monkeypatch.setattr(corpus_pipeline, "predict_languages", predicted)
+    docs = spark.range(0, 3000, numPartitions=1).selectExpr("id AS doc_id", "repeat(cast(id % 10 as string), 10000) AS text")
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 3000
