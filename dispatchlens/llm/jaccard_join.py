@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.components import connected_components
-from dispatchlens.llm.spark_io import written
+from dispatchlens.llm.spark_io import tidy, written
 from dispatchlens.llm.tokens import as_long, mix, shingle_sets, word_slices
 
 BAND_RATIO, DEALS, SURE = 1.4, 6, 24
@@ -109,7 +109,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                     [batch["id"].slice(words.row, rows), pa.array(np.diff(first)), pa.array(as_long(_set_ids(sets, first))), *(pa.array(np.ascontiguousarray(c)) for c in sketch.T)],
                     names=["id", "n", "set_id", *_SKETCH])
 
-    return docs.mapInArrow(task, "id long, n long, set_id long, " + ", ".join(f"{c} long" for c in _SKETCH))
+    return docs.mapInArrow(tidy(task), "id long, n long, set_id long, " + ", ".join(f"{c} long" for c in _SKETCH))
 
 
 def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -132,7 +132,7 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     by_key = Window.partitionBy("key")
     return (
-        docs.mapInArrow(task, "key long, set_id long")
+        docs.mapInArrow(tidy(task), "key long, set_id long")
         .withColumn("before", F.lag("set_id").over(by_key.orderBy("set_id")))
         .withColumn("least", F.min("set_id").over(by_key)).withColumn("most", F.max("set_id").over(by_key))
         .withColumn("members", F.count(F.lit(1)).over(by_key))
@@ -174,7 +174,7 @@ def _shingle_bytes(docs: DataFrame, named: DataFrame, width: int) -> DataFrame:
                     [some["id"].slice(words.row, len(rows)), pa.array(as_long(_set_ids(sets, first))), pa.array([_wide_sketch(r) for r in rows], pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary())],
                     names=["id", "found", "sketch", "shingles"])
 
-    found = docs.select("id", "text", _id_bit("id").alias("bit")).mapInArrow(task, "id long, found long, sketch binary, shingles binary")
+    found = docs.select("id", "text", _id_bit("id").alias("bit")).mapInArrow(tidy(task), "id long, found long, sketch binary, shingles binary")
     return found.join(named, F.col("id").eqNullSafe(F.col("named")) & (F.col("found") == F.col("set_id"))).select("set_id", "sketch", "shingles")
 
 
@@ -197,7 +197,7 @@ def _passing(pairs: DataFrame, known: DataFrame, column: str, test: Callable[[pa
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left, right = (known.select(F.col("set_id").alias(key), F.col(column).alias(side)) for key, side in (("a", "left"), ("b", "right")))
-    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(task, "a long, b long"), purpose)
+    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(tidy(task), "a long, b long"), purpose)
 
 
 def _wide_sketch(shingles: np.ndarray) -> bytes:

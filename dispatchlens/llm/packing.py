@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.llm.spark_io import tidy
 from dispatchlens.llm.tokens import word_slices
 
 GROUP_BYTES = 24 << 20
-SLICE_BYTES = 2 << 20
 _KEPT_WORDS = 400_000
 _MARKS = ".,;:!?"
 
@@ -160,7 +160,7 @@ class WordTokenizer:
             yield np.array(self.encoder.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32) if whole[row] else ids
 
     def _encode_by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for words in word_slices(texts, SLICE_BYTES):
+        for words in word_slices(texts):
             if len(self.slots) > _KEPT_WORDS:
                 self._forget()
             distinct, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -231,4 +231,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(columns)],
                                           names=[id_col, "piece", "start", "length", "ids", "sequence_id", "offset"])
 
-    return rows.repartition(groups).mapInArrow(task, f"`{id_col}` long, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    return rows.repartition(groups).mapInArrow(tidy(task), f"`{id_col}` long, piece int, start long, length long, ids binary, sequence_id long, offset long")

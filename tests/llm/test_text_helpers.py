@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dispatchlens.llm import jaccard_join, packing
 from dispatchlens.llm.backoff_model import _count, _packed, _unpacked
 from dispatchlens.llm.benchmark_leaks import WINDOW, Item, ItemIndex, WindowIndex, fingerprints
 from dispatchlens.llm.jaccard_join import id_filter
 from dispatchlens.llm.packing import WordTokenizer
-from dispatchlens.llm.spark_io import written
+from dispatchlens.llm.spark_io import free_memory, tidy, written
 from dispatchlens.llm.tokens import Words, shingles
 
 
@@ -124,3 +125,36 @@ def test_texts_reach_python_in_small_batches(spark):
     got = [r["size"] for r in written(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
     assert sum(got) > 30_000_000 and max(got) < 5_000_000
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_a_task_leaves_no_memory_behind():
+    """100 MB in small pieces, of which the last stays in use: the C library alone would keep all of it."""
+    def held():
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    last = []
+
+    def task(batches):
+        pieces = [bytearray(2000) for _ in range(50_000)]
+        last.append(pieces[-1])
+        used.append(held())
+        yield from batches
+
+    free_memory()  # of earlier tests
+    used = []
+    batch = pa.record_batch({"id": pa.array([1])})
+    assert list(tidy(task)(iter([batch]))) == [batch]
+    assert used[0] - held() > 80_000_000
+
+
+def test_packing_and_grouping_tasks_free_their_memory(spark, monkeypatch, tmp_path):
+    ended = []
+    for module in (jaccard_join, packing):
+        monkeypatch.setattr(module, "tidy", lambda task, module=module: ended.append(module) or tidy(task))
+    docs = spark.createDataFrame([(1, "tona melo sari")], "id long, text string")
+    (tmp_path / "tokenizer.json").write_text("{}")
+    packing.pack_documents(docs, str(tmp_path / "tokenizer.json"), id_col="id")
+    jaccard_join._sets(docs, 5)
+    jaccard_join.shared_blocks(docs, 5, 80)
+    assert ended == [packing, jaccard_join, jaccard_join]
